@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.text import _c, ustrip
 
-# A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-INTEGER_PART = r"^[+-]?[0-9]+"
+# A decimal number: optional sign, digits, optional fraction; group 1 is its integer part.
+DECIMAL_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 
 # Thousands separators found in published reports: comma, narrow and plain no-break space.
 THOUSANDS_SEPARATORS = ",  "
@@ -25,7 +24,8 @@ EMPTY_COUNT_TOKENS = ("", "nan", "None")
 def truncate_decimal(text_col) -> Column:
     """Integer part of decimal text (truncation toward zero), or null if not a number."""
     t = _c(text_col)
-    return F.when(t.rlike(DECIMAL_PATTERN), F.regexp_extract(t, INTEGER_PART, 0).try_cast("bigint"))
+    # regexp_extract gives '' when the text is not a decimal number, and '' casts to null.
+    return F.regexp_extract(t, DECIMAL_PATTERN, 1).try_cast("bigint")
 
 
 def count_text(col) -> Column:

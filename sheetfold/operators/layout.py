@@ -1,18 +1,21 @@
 """Header and layout inference for many sheets in one pass.
 
-Only the top rows of a sheet carry its header, so every detector works on the
-``header_band`` (a ``row_idx`` filter Spark pushes into the Parquet scan) and
-aggregates it per row and per sheet. The result is one ``layouts`` row per
-(workbook, sheet, stream) with the header rows, first data column, label depth
-and the sheet's period columns as a small array (bounded by the sheet width).
+Only the top rows of a sheet carry its header, so inference works on the
+``header_band`` (a ``row_idx`` filter Spark pushes into the Parquet scan). The band
+is aggregated twice: per sheet row (year and month counts and the row's cells) and
+then per sheet into an array of at most twelve row summaries. Every layout rule
+(year row offsets, the level search, the annual year run, fixed flat headers and
+the merged-year fill of monthly headers) is then a higher-order expression over
+that small per-sheet array, so the whole inference costs two exchanges of the band
+and no joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions import header_year, is_blank, is_year, month_number, year_month
+from sheetfold.functions import header_year, is_year, month_number, ustrip, year_month
 from sheetfold.sources.cells import SHEET_KEYS
 
 # Rows scanned for a header.
@@ -26,13 +29,13 @@ OFFSET_RULES = {"pr": (5, 2, 0), "asylum": (3, 1, 2)}
 # Level layout: year cells needed on the year row, month cells on the month row.
 SEARCH_MIN_YEARS, SEARCH_MIN_MONTHS = 4, 6
 
-# Annual layout: adjacent year cells needed, smallest and largest-but-one start column.
+# Annual layout: adjacent year cells needed, smallest start column, start limit (exclusive).
 RUN_MIN_YEARS, RUN_MIN_START, RUN_START_LIMIT = 5, 2, 8
 
 # Flat layout: fixed header positions.
 FLAT_YEAR_ROW, FLAT_MONTH_ROW, FLAT_FIRST_DATA_COL = 2, 4, 1
 
-# Label columns of the two-level layouts.
+# Label columns of the two-level layouts, and their first data column.
 TWO_LEVEL_DEPTH = 2
 LEVEL_FIRST_DATA_COL = 2
 
@@ -40,244 +43,192 @@ MONTHLY_STREAMS = ("hc", "pr", "asylum", "study")
 ANNUAL_STREAMS = ("imp", "tfw")
 MAX_DEPTH = 4
 
+PERIOD_TYPE = "array<struct<col_idx:int,year:int,month:int,year_month:string>>"
+
 
 def header_band(cells: DataFrame, rows: int = HEADER_SCAN_ROWS) -> DataFrame:
     """Cells in the top ``rows`` rows, where headers are searched."""
     return cells.filter(F.col("row_idx") < rows)
 
 
-def row_header_stats(band: DataFrame) -> DataFrame:
-    """Per sheet row: number of year cells, first year column and number of month cells."""
+def sheet_header_rows(band: DataFrame) -> DataFrame:
+    """Per sheet: its band rows in order, each with year and month cell counts, first
+    year column, year cells and all cells (both sorted by column)."""
     y = is_year("text")
-    return band.groupBy(*SHEET_KEYS, "row_idx").agg(
+    per_row = band.groupBy(*SHEET_KEYS, "row_idx").agg(
         F.count_if(y).alias("n_years"),
         F.min(F.when(y, F.col("col_idx"))).alias("first_year_col"),
         F.count_if(month_number("text").isNotNull()).alias("n_months"),
+        F.array_sort(F.array_distinct(F.collect_list(
+            F.when(y, F.struct(F.col("col_idx"), header_year("text").alias("year")))))).alias("years"),
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("col_idx", "text")))).alias("cells"),
+    )
+    return per_row.groupBy(*SHEET_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("row_idx", "n_years", "first_year_col", "n_months", "years", "cells")))
+        .alias("rows")
     )
 
 
-def _by_stream(values: dict, idx: int):
-    expr = None
-    for s, v in values.items():
-        expr = F.when(F.col("stream") == s, F.lit(v[idx])) if expr is None else expr.when(
-            F.col("stream") == s, F.lit(v[idx])
-        )
-    return expr
+def _first(arr: Column) -> Column:
+    return F.try_element_at(arr, F.lit(1))
 
 
-def detect_header_offset(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Year row, month row and first data column of monthly hierarchy and office sheets.
+def _row(rows: Column, row_idx: Column) -> Column:
+    return _first(F.filter(rows, lambda r: r["row_idx"] == row_idx))
 
-    The year row is the first of the top rows holding enough year cells; the month
-    row sits a fixed number of rows below; data starts at the row's first year cell.
-    """
-    streams = list(OFFSET_RULES)
-    stats = row_header_stats(band.filter(F.col("stream").isin(*streams)))
-    found = stats.filter(F.col("n_years") >= _by_stream(OFFSET_RULES, 0)).groupBy(*SHEET_KEYS).agg(
-        F.min(F.struct("row_idx", "first_year_col")).alias("h")
-    )
-    out = sheets.filter(F.col("stream").isin(*streams)).join(found, SHEET_KEYS, "left")
-    return out.select(
-        *SHEET_KEYS,
-        F.col("h.row_idx").alias("year_row"),
-        (F.col("h.row_idx") + _by_stream(OFFSET_RULES, 1)).alias("month_row"),
-        F.greatest(F.col("h.first_year_col"), _by_stream(OFFSET_RULES, 2)).alias("first_data_col"),
-    )
 
+def _offset_header(rows: Column, stream: str):
+    n, off, min_col = OFFSET_RULES[stream]
+    hit = _first(F.filter(rows, lambda r: (r["row_idx"] < HEADER_SCAN_ROWS) & (r["n_years"] >= n)))
+    yr = hit["row_idx"]
+    return yr, yr + off, F.greatest(hit["first_year_col"], F.lit(min_col))
 
-def detect_header_search(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Year row and the following month row of level sheets, within the top ten rows."""
-    stats = row_header_stats(
-        band.filter((F.col("stream") == "study") & (F.col("row_idx") < STUDY_SCAN_ROWS))
-    )
-    w = Window.partitionBy(*SHEET_KEYS)
-    stats = stats.withColumn(
-        "year_row", F.min(F.when(F.col("n_years") >= SEARCH_MIN_YEARS, F.col("row_idx"))).over(w)
-    )
-    found = stats.groupBy(*SHEET_KEYS).agg(
-        F.first("year_row").alias("year_row"),
-        F.min(
-            F.when(
-                (F.col("row_idx") > F.col("year_row")) & (F.col("n_months") >= SEARCH_MIN_MONTHS),
-                F.col("row_idx"),
-            )
-        ).alias("month_row"),
-    )
-    return sheets.filter(F.col("stream") == "study").join(found, SHEET_KEYS, "left").select(
-        *SHEET_KEYS, "year_row", "month_row"
-    )
 
+def _search_header(rows: Column):
+    hit = _first(F.filter(rows, lambda r: (r["row_idx"] < STUDY_SCAN_ROWS) & (r["n_years"] >= SEARCH_MIN_YEARS)))
+    yr = hit["row_idx"]
+    mhit = _first(F.filter(rows, lambda r: (r["row_idx"] > yr) & (r["row_idx"] < STUDY_SCAN_ROWS)
+                           & (r["n_months"] >= SEARCH_MIN_MONTHS)))
+    return yr, mhit["row_idx"]
 
-def detect_header_run(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Header row and run of adjacent year columns of annual sheets.
 
-    Year cells of a row are grouped into islands of adjacent columns (gaps and
-    islands on ``col_idx - row_number``). A run may start at any year column from 2
-    up to 7 and needs five cells, so the earliest start in an island is
-    ``max(island start, 2)``. The first (row, start) wins.
-    """
-    yc = band.filter(F.col("stream").isin(*ANNUAL_STREAMS) & is_year("text")).select(
-        *SHEET_KEYS, "row_idx", "col_idx", header_year("text").alias("year")
-    ).dropDuplicates([*SHEET_KEYS, "row_idx", "col_idx"])
-    w = Window.partitionBy(*SHEET_KEYS, "row_idx").orderBy("col_idx")
-    islands = yc.withColumn("island", F.col("col_idx") - F.row_number().over(w)).groupBy(
-        *SHEET_KEYS, "row_idx", "island"
-    ).agg(
-        F.min("col_idx").alias("a"),
-        F.max("col_idx").alias("b"),
-        F.array_sort(F.collect_list(F.struct("col_idx", "year"))).alias("cells"),
-    )
-    start = F.greatest(F.col("a"), F.lit(RUN_MIN_START))
-    cand = islands.withColumn("start", start).filter(
-        (F.col("start") <= F.col("b") - (RUN_MIN_YEARS - 1)) & (F.col("start") < RUN_START_LIMIT)
-    )
-    best = cand.groupBy(*SHEET_KEYS).agg(F.min(F.struct("row_idx", "start", "cells")).alias("h"))
-    years = F.transform(
-        F.filter(F.col("h.cells"), lambda e: e["col_idx"] >= F.col("h.start")), lambda e: e["year"]
-    )
-    return sheets.filter(F.col("stream").isin(*ANNUAL_STREAMS)).join(best, SHEET_KEYS, "left").select(
-        *SHEET_KEYS,
-        F.col("h.row_idx").alias("header_row"),
-        F.col("h.start").alias("first_year_col"),
-        F.when(F.col("h.row_idx").isNotNull(), years).alias("years"),
+def _run_start(years: Column) -> Column:
+    """First start column (2 to 7) from which RUN_MIN_YEARS adjacent year cells follow."""
+    cols = F.transform(years, lambda y: y["col_idx"])
+    starts = F.filter(
+        F.sequence(F.lit(RUN_MIN_START), F.lit(RUN_START_LIMIT - 1)),
+        lambda s: F.forall(F.sequence(s, s + (RUN_MIN_YEARS - 1)), lambda c: F.array_contains(cols, c)),
     )
+    return F.array_min(starts)
 
 
-def monthly_headers(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """year_row, month_row and first_data_col of every monthly sheet (flat, hierarchy, office, level)."""
-    flat = sheets.filter(F.col("stream") == "hc").select(
-        *SHEET_KEYS,
-        F.lit(FLAT_YEAR_ROW).alias("year_row"),
-        F.lit(FLAT_MONTH_ROW).alias("month_row"),
-        F.lit(FLAT_FIRST_DATA_COL).alias("first_data_col"),
-    )
-    level = detect_header_search(band, sheets).withColumn(
-        "first_data_col", F.when(F.col("year_row").isNotNull(), F.lit(LEVEL_FIRST_DATA_COL))
-    )
-    out = flat.unionByName(detect_header_offset(band, sheets)).unionByName(level)
-    # A header needs both its year row and its month row.
-    found = F.col("year_row").isNotNull() & F.col("month_row").isNotNull()
-    return out.select(
-        *SHEET_KEYS,
-        *[F.when(found, F.col(c)).alias(c) for c in ("year_row", "month_row", "first_data_col")],
+def _annual_header(rows: Column):
+    cand = F.transform(
+        F.filter(rows, lambda r: r["row_idx"] < HEADER_SCAN_ROWS),
+        lambda r: F.struct(r["row_idx"].alias("row_idx"), _run_start(r["years"]).alias("start"),
+                           r["years"].alias("years")),
     )
+    hit = _first(F.filter(cand, lambda c: c["start"].isNotNull()))
+    start = hit["start"]
+    cols = F.transform(hit["years"], lambda y: y["col_idx"])
+    end = F.array_min(F.filter(F.sequence(start, start + F.size(cols)), lambda c: ~F.array_contains(cols, c)))
+    run = F.filter(hit["years"], lambda y: (y["col_idx"] >= start) & (y["col_idx"] < end))
+    periods = F.transform(run, lambda y: F.struct(
+        y["col_idx"].alias("col_idx"), y["year"].alias("year"),
+        F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("year_month")))
+    return hit["row_idx"], start, periods
 
 
-def header_cells(band: DataFrame, headers: DataFrame) -> DataFrame:
-    """Year-row and month-row cells right of the first data column."""
-    return band.join(headers.filter(F.col("year_row").isNotNull()), SHEET_KEYS).filter(
-        (F.col("col_idx") >= F.col("first_data_col"))
-        & ((F.col("row_idx") == F.col("year_row")) | (F.col("row_idx") == F.col("month_row")))
-    )
+def _year_cells(rows: Column, year_row: Column, first_col: Column) -> Column:
+    """Non-blank year-row cells at or right of the first data column."""
+    cells = F.coalesce(_row(rows, year_row)["cells"], F.array().cast("array<struct<col_idx:int,text:string>>"))
+    return F.filter(cells, lambda c: (c["col_idx"] >= first_col) & c["text"].isNotNull() & (ustrip(c["text"]) != ""))
 
 
-def fill_header_years(band: DataFrame, headers: DataFrame, widths: DataFrame) -> DataFrame:
-    """Year of every column right of the first data column, carried across merged cells.
-
-    The raw text of the nearest non-blank year-row cell at or left of the column is
-    read loosely as a year ('2019', '2019.0', '2019 Total').
-    """
-    hdr = header_cells(band, headers)
-    years = hdr.filter((F.col("row_idx") == F.col("year_row")) & ~is_blank("text")).select(
-        *SHEET_KEYS, "col_idx", F.col("text").alias("year_text")
-    )
-    cols = headers.filter(F.col("year_row").isNotNull()).join(widths, ["workbook", "sheet"]).select(
-        *SHEET_KEYS,
-        F.explode(F.sequence(F.col("first_data_col"), F.greatest(F.col("max_col"), F.col("first_data_col")))).alias(
-            "col_idx"
-        ),
-    )
-    joined = cols.join(years, [*SHEET_KEYS, "col_idx"], "left")
-    w = Window.partitionBy(*SHEET_KEYS).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        *SHEET_KEYS, "col_idx", header_year(F.last("year_text", ignorenulls=True).over(w)).alias("year")
-    )
+def _year_at(year_cells: Column, col: Column) -> Column:
+    """Loose year of the nearest year-row cell at or left of ``col``."""
+    return header_year(F.try_element_at(F.filter(year_cells, lambda y: y["col_idx"] <= col), F.lit(-1))["text"])
 
 
-def select_month_columns(band: DataFrame, headers: DataFrame) -> DataFrame:
-    """Monthly columns of each sheet with year, month and YYYY-MM; total columns drop out.
-
-    Year-row and month-row cells are merged in column order (a year cell before a
-    month cell of the same column) and the last year text is carried forward.
-    """
-    hdr = header_cells(band, headers)
-    years = hdr.filter((F.col("row_idx") == F.col("year_row")) & ~is_blank("text")).select(
-        *SHEET_KEYS, "col_idx", F.lit(0).alias("kind"), F.col("text").alias("year_text"),
-        F.lit(None).cast("int").alias("month"),
+def _month_periods(rows: Column, year_row: Column, month_row: Column, first_col: Column) -> Column:
+    """Month columns with their carried year; quarter and year total columns drop out."""
+    ycells = _year_cells(rows, year_row, first_col)
+    mcells = F.coalesce(_row(rows, month_row)["cells"], F.array().cast("array<struct<col_idx:int,text:string>>"))
+    months = F.filter(
+        F.transform(mcells, lambda c: F.struct(c["col_idx"].alias("col_idx"), month_number(c["text"]).alias("month"))),
+        lambda m: (m["col_idx"] >= first_col) & m["month"].isNotNull(),
     )
-    months = hdr.filter(F.col("row_idx") == F.col("month_row")).select(
-        *SHEET_KEYS, "col_idx", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("year_text"),
-        month_number("text").alias("month"),
-    ).filter(F.col("month").isNotNull())
-    w = Window.partitionBy(*SHEET_KEYS).orderBy("col_idx", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    merged = years.unionByName(months).withColumn(
-        "year", header_year(F.last("year_text", ignorenulls=True).over(w))
-    )
-    return merged.filter((F.col("kind") == 1) & F.col("year").isNotNull()).select(
-        *SHEET_KEYS, "col_idx", "year", "month", year_month("year", "month").alias("year_month")
-    ).dropDuplicates([*SHEET_KEYS, "col_idx"])
+    with_year = F.transform(months, lambda m: F.struct(
+        m["col_idx"].alias("col_idx"), _year_at(ycells, m["col_idx"]).alias("year"), m["month"].alias("month")))
+    kept = F.filter(with_year, lambda p: p["year"].isNotNull())
+    return F.transform(kept, lambda p: F.struct(
+        p["col_idx"].alias("col_idx"), p["year"].alias("year"), p["month"].alias("month"),
+        year_month(p["year"], p["month"]).alias("year_month")))
 
 
 def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
     """One layout row per (workbook, sheet, stream) of ``sheets``.
 
-    Columns: year_row, month_row, header_row (last header row), first_data_col, depth,
-    periods (array of struct col_idx, year, month, year_month in column order),
-    n_periods, first_year, last_year and reason ('no_header', 'bad_depth',
-    'no_periods' or null when the sheet can be extracted).
+    Columns: year_row, month_row, header_row (last header row), first_data_col,
+    depth, periods (struct col_idx, year, month, year_month in column order),
+    n_periods, first_year, last_year, year_cells (non-blank year-row cells of monthly
+    sheets) and reason ('no_header', 'bad_depth', 'no_periods' or null when the sheet
+    can be extracted).
     """
-    headers = monthly_headers(band, sheets)
-    months = select_month_columns(band, headers)
-    mperiods = months.groupBy(*SHEET_KEYS).agg(
-        F.array_sort(F.collect_list(F.struct("col_idx", "year", "month", "year_month"))).alias("periods")
-    )
-    monthly = headers.join(mperiods, SHEET_KEYS, "left").select(
-        *SHEET_KEYS,
-        "year_row",
-        "month_row",
-        F.col("month_row").alias("header_row"),
-        "first_data_col",
-        F.when(F.col("year_row").isNotNull(),
-               F.when(F.col("stream") == "hc", F.lit(1))
-               .when(F.col("stream") == "pr", F.col("first_data_col"))
-               .otherwise(F.lit(TWO_LEVEL_DEPTH))).alias("depth"),
-        "periods",
+    hdr = sheets.join(sheet_header_rows(band), SHEET_KEYS, "left")
+    rows = F.coalesce(F.col("rows"), F.array().cast(hdr.schema["rows"].dataType.simpleString()))
+    s = F.col("stream")
+    pr_y, pr_m, pr_c = _offset_header(rows, "pr")
+    as_y, as_m, as_c = _offset_header(rows, "asylum")
+    st_y, st_m = _search_header(rows)
+    an_y, an_c, an_p = _annual_header(rows)
+    st_found = st_y.isNotNull() & st_m.isNotNull()
+    year_row = (F.when(s == "hc", F.lit(FLAT_YEAR_ROW)).when(s == "pr", pr_y).when(s == "asylum", as_y)
+                .when(s == "study", F.when(st_found, st_y)).when(s.isin(*ANNUAL_STREAMS), an_y))
+    month_row = (F.when(s == "hc", F.lit(FLAT_MONTH_ROW)).when(s == "pr", pr_m).when(s == "asylum", as_m)
+                 .when(s == "study", F.when(st_found, st_m)))
+    first_col = (F.when(s == "hc", F.lit(FLAT_FIRST_DATA_COL)).when(s == "pr", pr_c).when(s == "asylum", as_c)
+                 .when(s == "study", F.when(st_found, F.lit(LEVEL_FIRST_DATA_COL))).when(s.isin(*ANNUAL_STREAMS), an_c))
+    out = hdr.select(*SHEET_KEYS, "rows", year_row.alias("year_row"), month_row.alias("month_row"),
+                     first_col.alias("first_data_col"))
+    r, y, m, c = F.col("rows"), F.col("year_row"), F.col("month_row"), F.col("first_data_col")
+    monthly = s.isin(*MONTHLY_STREAMS)
+    periods = F.when(y.isNull(), F.lit(None).cast(PERIOD_TYPE)).when(
+        monthly, _month_periods(r, y, m, c)).otherwise(an_p)
+    depth = F.when(y.isNotNull(), F.when(s == "hc", F.lit(1)).when(s.isin("pr", *ANNUAL_STREAMS), c)
+                   .otherwise(F.lit(TWO_LEVEL_DEPTH)))
+    out = out.select(
+        *SHEET_KEYS, "year_row", "month_row",
+        F.when(monthly, m).otherwise(y).alias("header_row"),
+        "first_data_col", depth.alias("depth"), periods.alias("periods"),
+        F.when(monthly & y.isNotNull(), _year_cells(r, y, c)).alias("year_cells"),
     )
-    run = detect_header_run(band, sheets)
-    annual = run.select(
-        *SHEET_KEYS,
-        F.col("header_row").alias("year_row"),
-        F.lit(None).cast("int").alias("month_row"),
-        "header_row",
-        F.col("first_year_col").alias("first_data_col"),
-        F.col("first_year_col").alias("depth"),
-        F.transform(
-            F.col("years"),
-            lambda y, i: F.struct(
-                (F.col("first_year_col") + i).alias("col_idx"),
-                y.alias("year"),
-                F.lit(None).cast("int").alias("month"),
-                F.lit(None).cast("string").alias("year_month"),
-            ),
-        ).alias("periods"),
-    )
-    lay = monthly.unionByName(annual)
-    periods = F.coalesce(F.col("periods"), F.array())
-    lay = lay.withColumn("periods", F.when(F.col("year_row").isNotNull(), periods))
     years = F.transform(F.col("periods"), lambda p: p["year"])
-    return lay.select(
-        *SHEET_KEYS,
-        "year_row",
-        "month_row",
-        "header_row",
-        "first_data_col",
-        "depth",
-        "periods",
+    return out.select(
+        *SHEET_KEYS, "year_row", "month_row", "header_row", "first_data_col", "depth", "periods",
         F.when(F.col("periods").isNotNull(), F.size("periods")).alias("n_periods"),
         F.array_min(years).alias("first_year"),
         F.array_max(years).alias("last_year"),
+        "year_cells",
         F.when(F.col("year_row").isNull(), F.lit("no_header"))
         .when(~F.col("depth").between(1, MAX_DEPTH), F.lit("bad_depth"))
         .when(F.size("periods") == 0, F.lit("no_periods"))
         .alias("reason"),
     )
+
+
+def detect_header_offset(layouts: DataFrame) -> DataFrame:
+    """Year row, month row and first data column of monthly hierarchy and office sheets."""
+    return layouts.filter(F.col("stream").isin(*OFFSET_RULES)).select(
+        *SHEET_KEYS, "year_row", "month_row", "first_data_col")
+
+
+def detect_header_run(layouts: DataFrame) -> DataFrame:
+    """Header row, first year column and run of years of annual sheets."""
+    return layouts.filter(F.col("stream").isin(*ANNUAL_STREAMS)).select(
+        *SHEET_KEYS, F.col("year_row").alias("header_row"), F.col("first_data_col").alias("first_year_col"),
+        F.transform("periods", lambda p: p["year"]).alias("years"))
+
+
+def detect_header_search(band: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Year row and the following month row of level sheets (month row null if absent)."""
+    hdr = sheets.filter(F.col("stream") == "study").join(sheet_header_rows(band), SHEET_KEYS, "left")
+    rows = F.coalesce(F.col("rows"), F.array().cast(hdr.schema["rows"].dataType.simpleString()))
+    yr, mr = _search_header(rows)
+    return hdr.select(*SHEET_KEYS, yr.alias("year_row"), mr.alias("month_row"))
+
+
+def fill_header_years(layouts: DataFrame, widths: DataFrame) -> DataFrame:
+    """Year of every column of monthly sheets from the first data column to the last
+    column, carried rightwards across merged year cells."""
+    lay = layouts.filter(F.col("year_cells").isNotNull()).join(widths, ["workbook", "sheet"])
+    cols = F.sequence(F.col("first_data_col"), F.greatest(F.col("max_col"), F.col("first_data_col")))
+    return lay.select(*SHEET_KEYS, F.explode(F.transform(cols, lambda c: F.struct(
+        c.alias("col_idx"), _year_at(F.col("year_cells"), c).alias("year")))).alias("p")).select(
+        *SHEET_KEYS, "p.col_idx", "p.year")
+
+
+def select_month_columns(layouts: DataFrame) -> DataFrame:
+    """Monthly columns of monthly sheets with year, month and YYYY-MM."""
+    return layouts.filter(F.col("stream").isin(*MONTHLY_STREAMS)).select(
+        *SHEET_KEYS, F.inline("periods"))

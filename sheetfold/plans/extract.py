@@ -17,6 +17,7 @@ from sheetfold.operators.body import slice_report_body
 from sheetfold.operators.hierarchy import recover_hierarchy
 from sheetfold.operators.layout import header_band, infer_layouts
 from sheetfold.operators.reshape import unpivot_periods
+from sheetfold.session import materialize
 from sheetfold.sources.cells import SHEET_KEYS, sheet_streams, warn_missing
 from sheetfold.sources.tables import FACT_COLUMNS, STREAMS, read_table
 
@@ -44,9 +45,9 @@ class Extraction:
 
 def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS) -> Extraction:
     """Plan the extraction of every manifest sheet of ``streams``."""
-    sheets = sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams))
+    sheets = materialize(sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams)), "sheets")
     band = header_band(cells).join(sheets, ["workbook", "sheet"])
-    layouts = infer_layouts(band, sheets)
+    layouts = materialize(infer_layouts(band, sheets), "layouts")
     body = slice_report_body(cells, layouts)
     rows = recover_hierarchy(body)
     good = layouts.filter(F.col("reason").isNull())

@@ -12,7 +12,7 @@ from sheetfold.functions import fact_value, format_grouped, normalize_label
 from sheetfold.functions import format_compact as compact_text
 from sheetfold.operators import flows as G
 from sheetfold.operators import views as V
-from sheetfold.session import output_root
+from sheetfold.session import materialize, output_root
 from sheetfold.sources.sinks import write_graph_json
 from sheetfold.sources.tables import read_facts
 
@@ -34,20 +34,40 @@ class FlowPlan:
     ordered: DataFrame
     colours: DataFrame
 
+    _slice_edges: DataFrame | None = None
+    _values: DataFrame | None = None
+
     @property
     def slice_edges(self) -> DataFrame:
-        return V.slice_edges(self.ordered)
+        """Slice edges, computed once and stored."""
+        if self._slice_edges is None:
+            self._slice_edges = materialize(V.slice_edges(self.ordered), "slice_edges")
+        return self._slice_edges
+
+    @property
+    def values(self) -> DataFrame:
+        """Node values of every slice, computed once and stored."""
+        if self._values is None:
+            self._values = materialize(V.node_values(self.slice_edges), "node_values")
+        return self._values
 
 
-def plan_flows(tables: dict) -> FlowPlan:
-    """Plan every graph whose facts are given."""
+def plan_flows(tables: dict, store: bool = True) -> FlowPlan:
+    """Plan every graph whose facts are given.
+
+    With ``store`` the graph-level tables (nodes, edges, ordered edges, colours,
+    roots) are computed once and stored, so the many view operators that reuse them
+    read them back instead of re-aggregating the facts. They are aggregates whose
+    size follows the number of distinct labels, provinces and years, not of facts.
+    """
+    keep = materialize if store else (lambda df, name: df)
     lr = G.label_rows_all(tables)
     prepared = G.prepare_all(tables)
-    roots = prepared.select("graph", "root").distinct()
-    nodes = G.flow_nodes(prepared)
-    edges = G.flow_edges(prepared)
-    ordered = G.order_edges(edges, nodes)
-    colours = G.rank_category_colors(lr)
+    roots = keep(prepared.select("graph", "root").distinct(), "roots")
+    nodes = keep(G.flow_nodes(prepared), "nodes")
+    edges = keep(G.flow_edges(prepared), "edges")
+    ordered = keep(G.order_edges(edges, nodes), "ordered_edges")
+    colours = keep(G.rank_category_colors(lr), "colours")
     return FlowPlan(lr, prepared, roots, nodes, edges, ordered, colours)
 
 
@@ -147,21 +167,21 @@ def slice_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflow, outflow and value of every slice node."""
-    return V.node_values(load_flows(spark, data_dir).slice_edges).select(
+    return load_flows(spark, data_dir).values.select(
         *V.SLICE, "node", "inflow", "outflow", "value")
 
 
 def prune_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice edges whose endpoints both carry value."""
-    se = load_flows(spark, data_dir).slice_edges
-    return V.prune_graph(se, V.node_values(se))
+    fp = load_flows(spark, data_dir)
+    return V.prune_graph(fp.slice_edges, fp.values)
 
 
 def node_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display level of every positive slice node."""
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
-    return V.node_levels(se, V.node_values(se), fp.nodes, fp.roots)
+    return V.node_levels(se, fp.values, fp.nodes, fp.roots)
 
 
 def node_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,46 +193,47 @@ def node_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display position of every positive slice node."""
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
-    vals = V.node_values(se)
+    vals = fp.values
     return V.node_order(vals, V.node_levels(se, vals, fp.nodes, fp.roots), V.node_parents(se))
 
 
 def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of every positive slice node in its parent's value."""
-    se = load_flows(spark, data_dir).slice_edges
-    return V.share_of_parent(se, V.node_values(se))
+    fp = load_flows(spark, data_dir)
+    return V.share_of_parent(fp.slice_edges, fp.values)
 
 
 def propagate_branch_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch colour of every positive slice node."""
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
-    return V.propagate_branch_color(se, V.node_values(se), fp.colours, fp.roots)
+    return V.propagate_branch_color(se, fp.values, fp.colours, fp.roots)
 
 
 def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label and entering-edge text of every positive slice node."""
-    se = load_flows(spark, data_dir).slice_edges
-    vals = V.node_values(se)
+    fp = load_flows(spark, data_dir)
+    se = fp.slice_edges
+    vals = fp.values
     return V.node_labels(se, vals, V.share_of_parent(se, vals))
 
 
 def zero_flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph labels carrying no flow, per slice."""
     fp = load_flows(spark, data_dir)
-    return V.zero_flow_nodes(fp.ordered, fp.nodes, V.node_values(fp.slice_edges))
+    return V.zero_flow_nodes(fp.ordered, fp.nodes, fp.values)
 
 
 def node_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breadcrumbs of zero-flow nodes per slice."""
     fp = load_flows(spark, data_dir)
-    zero = V.zero_flow_nodes(fp.ordered, fp.nodes, V.node_values(fp.slice_edges))
+    zero = V.zero_flow_nodes(fp.ordered, fp.nodes, fp.values)
     return V.node_breadcrumbs(zero, fp.ordered, fp.roots, fp.colours)
 
 
 def format_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact and grouped text of every distinct node value over all slices."""
-    vals = V.node_values(load_flows(spark, data_dir).slice_edges).select("value").distinct()
+    vals = load_flows(spark, data_dir).values.select("value").distinct()
     return vals.select("value", compact_text("value").alias("compact"), format_grouped("value").alias("grouped"))
 
 
@@ -220,7 +241,7 @@ def flow_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slice's displayed view; also writes node, edge, zero-flow and breadcrumb tables."""
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
-    vals = V.node_values(se)
+    vals = fp.values
     levels = V.node_levels(se, vals, fp.nodes, fp.roots)
     parents = V.node_parents(se)
     order = V.node_order(vals, levels, parents)

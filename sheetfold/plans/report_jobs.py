@@ -19,7 +19,6 @@ from sheetfold.operators.layout import (
     detect_header_search as _search,
     fill_header_years as _fill_years,
     header_band,
-    monthly_headers,
     select_month_columns as _month_cols,
 )
 from sheetfold.operators.reshape import unpivot_periods
@@ -71,10 +70,13 @@ def parse_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(*POS, "col_idx", month_number("text").alias("month"))
 
 
+def _layouts(spark, data_dir, streams):
+    return load_extraction(spark, data_dir, streams, warn=False).layouts
+
+
 def detect_header_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year row, month row and first data column of monthly hierarchy and office sheets."""
-    _, band, sheets = _band_sheets(spark, data_dir, ("pr", "asylum"))
-    return _offset(band, sheets)
+    return _offset(_layouts(spark, data_dir, ("pr", "asylum")))
 
 
 def detect_header_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +87,19 @@ def detect_header_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_header_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header row and adjacent year run of annual sheets."""
-    _, band, sheets = _band_sheets(spark, data_dir, ("imp", "tfw"))
-    return _run(band, sheets)
+    return _run(_layouts(spark, data_dir, ("imp", "tfw")))
 
 
 def fill_header_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year of every column of monthly sheets, carried right across merged cells."""
-    cells, band, sheets = _band_sheets(spark, data_dir, ("hc", "pr", "asylum", "study"))
-    widths = cells.groupBy("workbook", "sheet").agg(F.max("col_idx").alias("max_col"))
-    return _fill_years(band, monthly_headers(band, sheets), widths).select("workbook", "sheet", "col_idx", "year")
+    ex = load_extraction(spark, data_dir, ("hc", "pr", "asylum", "study"), warn=False)
+    widths = ex.cells.groupBy("workbook", "sheet").agg(F.max("col_idx").alias("max_col"))
+    return _fill_years(ex.layouts, widths).select("workbook", "sheet", "col_idx", "year")
 
 
 def select_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly columns of monthly sheets with year, month and YYYY-MM."""
-    _, band, sheets = _band_sheets(spark, data_dir, ("hc", "pr", "asylum", "study"))
-    return _month_cols(band, monthly_headers(band, sheets)).select(
+    return _month_cols(_layouts(spark, data_dir, ("hc", "pr", "asylum", "study"))).select(
         "workbook", "sheet", "col_idx", "year", "month", "year_month")
 
 
@@ -375,8 +375,8 @@ def sheet_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("release_month").alias("release_month"),
     )
     start = F.to_timestamp(F.concat(F.col("release_month"), F.lit("-01")), "yyyy-MM-dd")
-    secs = F.unix_timestamp("first_received_at") - F.unix_timestamp(start)
-    lag = F.floor(secs / 86400).cast("int")
+    micros = F.unix_micros(F.col("first_received_at").cast("timestamp")) - F.unix_micros(start)
+    lag = F.floor(micros / 86_400_000_000).cast("int")
     has = entry_matches(cells, manifest).groupBy("workbook", "sheet", "stream").agg(
         (F.count("matched_sheet") > 0).alias("has_cells"))
     return base.join(has, [base.workbook.eqNullSafe(has.workbook), base.sheet.eqNullSafe(has.sheet),

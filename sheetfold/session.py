@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.sheetfold.output.dir"
 
@@ -45,3 +47,20 @@ def output_root(spark: SparkSession) -> str:
     if cp:
         return cp.rstrip("/") + "/sheetfold-output"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sheetfold-output"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Uses a reliable checkpoint in the session's checkpoint folder when one is set,
+    otherwise writes a Parquet table under the output folder and reads it back. Used
+    for small sheet- or graph-level tables that several branches of a job reuse, so
+    each branch reads the stored result instead of re-planning its inputs, and a
+    lost executor does not force recomputing them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{output_root(spark)}/stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
