@@ -6,33 +6,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.operators.layout import MAX_DEPTH
-from sheetfold.sources.cells import SHEET_KEYS
 
 LABEL_COLS = [f"label_{k}" for k in range(MAX_DEPTH)]
+# Rows of one sheet are keyed by the sheet's 64-bit id and their row position.
+ROW_KEYS = ["sheet_id", "row_idx"]
 
 
 def body_layouts(layouts: DataFrame) -> DataFrame:
     """Layouts of sheets whose body can be sliced: a header and a depth of 1 to 4."""
-    return layouts.filter(
-        F.col("header_row").isNotNull() & F.col("depth").between(1, MAX_DEPTH)
-    ).select(*SHEET_KEYS, "header_row", "depth", F.transform("periods", lambda p: p["col_idx"]).alias("data_cols"))
+    return layouts.filter(F.col("header_row").isNotNull() & F.col("depth").between(1, MAX_DEPTH))
 
 
-def slice_report_body(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per sheet row below the last header row that holds at least one cell.
+def body_cells(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Cells below each sliceable sheet's header, keyed by sheet_id.
 
-    label_k is the raw text of column k for k < depth; ``cells`` maps each data
-    column (the sheet's period columns) to its text. Cells are shuffled once, by
-    sheet, which is also how every later window is partitioned.
+    Only the sheet's small layout fields are joined to each cell (one row per sheet,
+    broadcast while the layout table is under the broadcast threshold); the long
+    workbook and sheet names are dropped right after.
     """
-    lay = body_layouts(layouts)
+    lay = body_layouts(layouts).select("workbook", "sheet", "sheet_id", "stream", "header_row", "depth",
+                                       "first_data_col")
     j = cells.join(lay, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row"))
-    is_data = F.array_contains(F.col("data_cols"), F.col("col_idx"))
-    labels = [
-        F.max(F.when((F.col("col_idx") == k) & (F.lit(k) < F.col("depth")), F.col("text"))).alias(f"label_{k}")
-        for k in range(MAX_DEPTH)
-    ]
-    entries = F.array_distinct(F.collect_list(F.when(is_data, F.struct("col_idx", "text"))))
-    return j.groupBy(*SHEET_KEYS, "row_idx", "depth").agg(
-        *labels, F.map_from_entries(entries).alias("cells")
-    )
+    return j.select("sheet_id", "stream", "depth", "first_data_col", "row_idx", "col_idx", "text")
+
+
+def slice_body_rows(bcells: DataFrame) -> DataFrame:
+    """One row per sheet row below the header holding at least one cell, with its raw
+    labels label_0..label_3 (columns left of the depth).
+
+    Row identity is a distinct over integer keys; labels are aggregated from the
+    label-column cells only, a small share of all cells.
+    """
+    rows = bcells.select("sheet_id", "stream", "depth", "row_idx").distinct()
+    lab = bcells.filter(F.col("col_idx") < F.col("depth")).groupBy(*ROW_KEYS).agg(*[
+        F.max(F.when(F.col("col_idx") == k, F.col("text"))).alias(f"label_{k}") for k in range(MAX_DEPTH)
+    ])
+    return rows.join(lab, ROW_KEYS, "left")
+
+
+def data_cell_values(bcells: DataFrame) -> DataFrame:
+    """Cells from each sheet's first data column on: (sheet_id, row_idx, col_idx, text)."""
+    return bcells.filter(F.col("col_idx") >= F.col("first_data_col")).select(*ROW_KEYS, "col_idx", "text")
+
+
+def period_cells(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
+    """Every (row, period column) of each row's sheet with the cell text (null when
+    the cell is absent), and the sheet's workbook and sheet names.
+
+    The grid comes from exploding the sheet's small period array on each row; the
+    texts come from one equi-join with the data cells on integer keys, so a blank
+    cell still yields its grid position.
+    """
+    per = layouts.select("sheet_id", "workbook", "sheet", "periods")
+    grid = rows.join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
+    data = data_cell_values(bcells).dropDuplicates([*ROW_KEYS, "col_idx"])
+    return grid.join(data, [*ROW_KEYS, "col_idx"], "left")
+
+
+def cells_map(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
+    """Rows with ``cells``: a map from each data (period) column to its text."""
+    per = layouts.select("sheet_id", F.inline("periods")).select("sheet_id", "col_idx")
+    present = data_cell_values(bcells).dropDuplicates([*ROW_KEYS, "col_idx"]).join(per, ["sheet_id", "col_idx"])
+    m = present.groupBy(*ROW_KEYS).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("col_idx", "text")))).alias("cells"))
+    out = rows.join(m, ROW_KEYS, "left")
+    return out.withColumn("cells", F.coalesce(F.col("cells"), F.create_map().cast("map<int,string>")))
+
+
+def with_names(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Attach workbook and sheet names to rows keyed by sheet_id."""
+    return rows.join(layouts.select("sheet_id", "workbook", "sheet"), "sheet_id")

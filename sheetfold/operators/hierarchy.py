@@ -2,9 +2,11 @@
 
 A report prints a parent's name once, on its subtotal row below its children, and
 shows only each row's deepest label. The stages below restore full label paths and
-subtotal flags. Every window is partitioned by (workbook, sheet, stream) and
-ordered by ``row_idx``, so sheets never affect one another, cell order in files is
-irrelevant, and one window partition holds at most one sheet's rows.
+subtotal flags. Every window is partitioned by ``sheet_id`` (one id per sheet and
+stream) and ordered by ``row_idx``, so sheets never affect one another, cell order
+in files is irrelevant, one window partition holds at most one sheet's rows
+(bounded by the worksheet row limit), and all windows share the partitioning of
+the body's single shuffle, so they add sorts but no exchanges.
 
 Stages, in order: ``backfill_office`` (office layout), ``trim_footer``,
 ``drop_stray_rows``, ``normalize_levels``, ``backfill_labels``,
@@ -27,10 +29,9 @@ from sheetfold.functions import (
     strip_total_suffix,
     ustrip,
 )
-from sheetfold.sources.cells import SHEET_KEYS
 
 def _down():
-    return Window.partitionBy(*SHEET_KEYS).orderBy("row_idx")
+    return Window.partitionBy("sheet_id").orderBy("row_idx")
 
 
 def _down_running():
@@ -38,12 +39,12 @@ def _down_running():
 
 
 def _sheet():
-    return Window.partitionBy(*SHEET_KEYS)
+    return Window.partitionBy("sheet_id")
 
 
 def _up(*extra):
     return (
-        Window.partitionBy(*SHEET_KEYS, *extra)
+        Window.partitionBy("sheet_id", *extra)
         .orderBy(F.desc("row_idx"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

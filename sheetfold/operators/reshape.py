@@ -8,22 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions import clean_count
-from sheetfold.sources.cells import SHEET_KEYS
+from sheetfold.operators.body import period_cells
 
 YEAR_COLUMN = re.compile(r"^[0-9]{4}$")
 
 
-def unpivot_periods(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def unpivot_periods(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
     """One row per report row and period column of its sheet.
 
-    The sheet's period list (a small array on its layout row) is joined to each row
-    and exploded; the value is the cleaned text of the row's cell in that column,
-    0 when the cell is absent or blank. Rows whose every cell is blank still give
-    a row per period.
+    The value is the cleaned text of the row's cell in that column, 0 when the cell
+    is absent or blank, so rows whose every cell is blank still give a row per
+    period.
     """
-    per = layouts.select(*SHEET_KEYS, "periods")
-    out = rows.join(per, SHEET_KEYS).select("*", F.inline("periods")).drop("periods")
-    return out.withColumn("value", clean_count(F.try_element_at(F.col("cells"), F.col("col_idx"))))
+    out = period_cells(rows, layouts, bcells)
+    return out.withColumn("value", clean_count(F.col("text")))
 
 
 def ensure_long_format(df: DataFrame, id_columns: list | None = None) -> DataFrame:

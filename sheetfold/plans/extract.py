@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.operators.body import slice_report_body
+from sheetfold.operators.body import body_cells, slice_body_rows
 from sheetfold.operators.hierarchy import recover_hierarchy
 from sheetfold.operators.layout import header_band, infer_layouts
 from sheetfold.operators.reshape import unpivot_periods
@@ -38,6 +38,7 @@ class Extraction:
     manifest: DataFrame
     sheets: DataFrame
     layouts: DataFrame
+    bcells: DataFrame
     body: DataFrame
     rows: DataFrame
     facts: DataFrame
@@ -45,14 +46,19 @@ class Extraction:
 
 def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS) -> Extraction:
     """Plan the extraction of every manifest sheet of ``streams``."""
-    sheets = materialize(sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams)), "sheets")
+    sheets = materialize(
+        sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams)).withColumn(
+            "sheet_id", F.xxhash64("workbook", "sheet", "stream")),
+        "sheets")
     band = header_band(cells).join(sheets, ["workbook", "sheet"])
-    layouts = materialize(infer_layouts(band, sheets), "layouts")
-    body = slice_report_body(cells, layouts)
+    layouts = materialize(infer_layouts(band, sheets).join(sheets.select(*SHEET_KEYS, "sheet_id"), SHEET_KEYS),
+                          "layouts")
+    bcells = body_cells(cells, layouts)
+    body = slice_body_rows(bcells)
     rows = recover_hierarchy(body)
     good = layouts.filter(F.col("reason").isNull())
-    facts = unpivot_periods(rows, good).select(*FACT_ROW_COLUMNS)
-    return Extraction(cells, manifest, sheets, layouts, body, rows, facts)
+    facts = unpivot_periods(rows, good, bcells).select(*FACT_ROW_COLUMNS)
+    return Extraction(cells, manifest, sheets, layouts, bcells, body, rows, facts)
 
 
 def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True) -> Extraction:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions import clean_count, count_kind, header_year, is_year, month_number, ustrip
 from sheetfold.operators import hierarchy as H
-from sheetfold.operators.body import slice_report_body as _slice_body
+from sheetfold.operators.body import cells_map, with_names
 from sheetfold.operators.layout import (
     detect_header_offset as _offset,
     detect_header_run as _run,
@@ -121,117 +121,123 @@ def reject_bad_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 # Body stages -------------------------------------------------------------------------------
 
 
-def _body(spark, data_dir, streams=STREAMS):
-    return load_extraction(spark, data_dir, streams, warn=False).body
+def _stage(spark, data_dir, streams, stages):
+    """Body rows of ``streams`` after ``stages``, with workbook and sheet names."""
+    ex = load_extraction(spark, data_dir, streams, warn=False)
+    return with_names(stages(ex.body), ex.layouts)
 
 
-def slice_report_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows below each sheet's header with raw labels and the data-cell map."""
-    return _body(spark, data_dir).select(*SHEET_KEYS, "row_idx", "depth", *[f"label_{k}" for k in range(4)], "cells")
+def _trimmed(body):
+    return H.trim_footer(H.backfill_office(body))
 
 
-def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned count of every data cell of every report body."""
-    body = _body(spark, data_dir)
-    return body.select(*POS, F.explode("cells").alias("col_idx", "text")).select(
-        *POS, "col_idx", clean_count("text").alias("value"))
+def _kept(body):
+    return H.drop_stray_rows(_trimmed(body))
+
 
+def _filled(body):
+    return H.backfill_labels(H.normalize_levels(_kept(body)))
 
-def _trimmed(spark, data_dir, streams=STREAMS):
-    return H.trim_footer(H.backfill_office(_body(spark, data_dir, streams)))
 
+def _flagged(body):
+    return H.flag_subtotals(H.candidate_level(_filled(body)))
 
-def _kept(spark, data_dir, streams=STREAMS):
-    return H.drop_stray_rows(_trimmed(spark, data_dir, streams))
 
+def _finished(body):
+    return H.finish_labels(_flagged(body))
 
-def _filled(spark, data_dir, streams):
-    return H.backfill_labels(H.normalize_levels(_kept(spark, data_dir, streams)))
+
+def slice_report_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows below each sheet's header with raw labels and the data-cell map."""
+    ex = load_extraction(spark, data_dir, warn=False)
+    return with_names(cells_map(ex.body, ex.layouts, ex.bcells), ex.layouts).select(
+        *SHEET_KEYS, "row_idx", "depth", *[f"label_{k}" for k in range(4)], "cells")
 
 
-def _flagged(spark, data_dir, streams):
-    return H.flag_subtotals(H.candidate_level(_filled(spark, data_dir, streams)))
+def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned count of every data cell of every report body."""
+    ex = load_extraction(spark, data_dir, warn=False)
+    body = with_names(cells_map(ex.body, ex.layouts, ex.bcells), ex.layouts)
+    return body.select(*POS, F.explode("cells").alias("col_idx", "text")).select(
+        *POS, "col_idx", clean_count("text").alias("value"))
 
 
 def backfill_and_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office labels of office sheets, blank ones filled from the subtotal row below."""
-    rows = H.backfill_office(_body(spark, data_dir, ("asylum",)))
+    rows = _stage(spark, data_dir, ("asylum",), H.backfill_office)
     return rows.select(*POS, F.col("office").alias("claim_office_type"))
 
 
 def trim_footer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body rows kept after cutting each sheet below its last Total row."""
-    return _trimmed(spark, data_dir).select(*POS)
+    return _stage(spark, data_dir, STREAMS, _trimmed).select(*POS)
 
 
 def drop_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body rows surviving the empty-label and repeated-header filters."""
-    return _kept(spark, data_dir).select(*POS)
+    return _stage(spark, data_dir, STREAMS, _kept).select(*POS)
 
 
 def strip_total_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province labels with their ' Total' suffix removed, on every body row."""
-    body = _body(spark, data_dir, ("pr", "imp", "tfw", "study", "asylum"))
-    return body.select(*POS, H.province_label().alias("province_territory"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study", "asylum"), lambda b: b)
+    return rows.select(*POS, H.province_label().alias("province_territory"))
 
 
 def backfill_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level labels filled from the nearest labelled row below."""
-    rows = _filled(spark, data_dir, ("pr", "imp", "tfw", "study"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study"), _filled)
     return rows.select(*POS, F.col("f0").alias("province_territory"))
 
 
 def backfill_within_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Middle-level labels filled from below among rows with the same parents."""
-    rows = _filled(spark, data_dir, ("pr", "imp", "tfw"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw"), _filled)
     return rows.select(*POS, F.col("f1").alias("category_1"), F.col("f2").alias("category_2"),
                        F.col("f3").alias("category_3"))
 
 
 def subtotal_candidate_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level each row could subtotal: its deepest filled label unless that is the leaf."""
-    rows = H.candidate_level(_filled(spark, data_dir, ("pr", "imp", "tfw", "study")))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study"), lambda b: H.candidate_level(_filled(b)))
     return rows.select(*POS, "candidate")
 
 
 def flag_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotal flags confirmed by a deeper child in the unbroken run above."""
-    return _flagged(spark, data_dir, ("pr", "imp", "tfw", "study")).select(*POS, F.col("subtotal").alias("total_flag"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study"), _flagged)
+    return rows.select(*POS, F.col("subtotal").alias("total_flag"))
 
 
 def flag_blank_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office rows flagged as subtotals: office present, province blank, not 'other offices'."""
-    rows = _kept(spark, data_dir, ("asylum",))
+    rows = _stage(spark, data_dir, ("asylum",), _kept)
     flag = ~H.is_blank("office") & H.is_blank("province") & ~H.in_ci(F.col("office"), H.OTHER_OFFICES)
     return rows.select(*POS, flag.alias("total_flag"))
 
 
 def flag_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's grand total row (its last 'total' row)."""
-    rows = _trimmed(spark, data_dir, ("pr", "imp", "tfw", "asylum", "study"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "asylum", "study"), _trimmed)
     return rows.filter(F.col("grand_total")).select(*POS)
 
 
-def _finished(spark, data_dir, streams):
-    return H.finish_labels(_flagged(spark, data_dir, streams))
-
-
 def strip_detail_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """pr category_1 without its '- Total' suffix on detail rows."""
-    rows = _finished(spark, data_dir, ("pr",))
+    rows = _stage(spark, data_dir, ("pr",), _finished)
     c1 = F.when(~F.col("total_flag"), H.strip_dash_total(F.col("f1"))).otherwise(F.col("f1"))
     return rows.select(*POS, c1.alias("category_1"))
 
 
 def disambiguate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child labels equal to their parent renamed with ' (subcategory)'."""
-    rows = _finished(spark, data_dir, ("pr", "imp", "tfw"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw"), _finished)
     return rows.select(*POS, "category_2", "category_3")
 
 
 def override_anomaly_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level report's not-stated province total row, as a detail row."""
-    body = _body(spark, data_dir, ("study",))
+    body = _stage(spark, data_dir, ("study",), lambda b: b)
     return body.filter(H.in_ci(F.col("label_0"), H.ANOMALY_PROVINCE)).select(
         *POS, F.lit(H.ANOMALY_PROVINCE).alias("province_territory"),
         F.lit(H.ANOMALY_LEVEL).alias("study_level"), F.lit(False).alias("total_flag"))
@@ -240,16 +246,14 @@ def override_anomaly_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly report rows reshaped to one row per month column."""
     ex = load_extraction(spark, data_dir, ("hc", "pr", "asylum", "study"), warn=False)
-    rows = H.drop_stray_rows(H.trim_footer(H.backfill_office(ex.body)))
-    out = unpivot_periods(rows, ex.layouts.filter(F.col("reason").isNull()))
+    out = unpivot_periods(_kept(ex.body), ex.layouts.filter(F.col("reason").isNull()), ex.bcells)
     return out.select(*POS, "year_month", "year", "month", "value")
 
 
 def unpivot_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual report rows reshaped to one row per year of the sheet's run."""
     ex = load_extraction(spark, data_dir, ("imp", "tfw"), warn=False)
-    rows = H.trim_footer(H.backfill_office(ex.body))
-    out = unpivot_periods(rows, ex.layouts.filter(F.col("reason").isNull()))
+    out = unpivot_periods(_trimmed(ex.body), ex.layouts.filter(F.col("reason").isNull()), ex.bcells)
     return out.select(*POS, "year", "value")
 
 
@@ -358,9 +362,8 @@ def extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet: data cells that are suppressed, blank, numeric or junk."""
     ex = load_extraction(spark, data_dir, warn=False)
-    rows = H.drop_stray_rows(H.trim_footer(H.backfill_office(ex.body)))
-    pos = unpivot_periods(rows, ex.layouts.filter(F.col("header_row").isNotNull()))
-    kind = count_kind(F.try_element_at(F.col("cells"), F.col("col_idx")))
+    pos = unpivot_periods(_kept(ex.body), ex.layouts.filter(F.col("header_row").isNotNull()), ex.bcells)
+    kind = count_kind(F.col("text"))
     return pos.groupBy(*SHEET_KEYS).agg(
         *[F.count_if(kind == k).cast("bigint").alias(k) for k in ("suppressed", "blank", "numeric", "junk")]
     )

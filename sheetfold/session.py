@@ -49,18 +49,22 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sheetfold-output"
 
 
+def stage_root(spark: SparkSession) -> str:
+    """Folder for intermediate tables: under the checkpoint folder when set, else the output folder."""
+    cp = spark.sparkContext.getCheckpointDir()
+    return (cp.rstrip("/") if cp else output_root(spark)) + "/sheetfold-stage"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, store it as Parquet and read it back, cutting its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder when one is set,
-    otherwise writes a Parquet table under the output folder and reads it back. Used
-    for small sheet- or graph-level tables that several branches of a job reuse, so
-    each branch reads the stored result instead of re-planning its inputs, and a
-    lost executor does not force recomputing them.
+    Used for small sheet- or graph-level tables that several branches of a job
+    reuse: each branch reads the stored result instead of re-planning its inputs, a
+    lost executor does not force recomputing them, and the stored files give the
+    planner a real size, so joins against them are broadcast only while they are
+    below the broadcast threshold and become sort-merge joins beyond it.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{output_root(spark)}/stage/{name}-{uuid.uuid4().hex}"
+    path = f"{stage_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
