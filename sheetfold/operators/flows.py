@@ -54,13 +54,14 @@ LEVEL_COLS = [f"l{k}" for k in range(1, MAX_LEVELS + 1)]
 
 
 def label_rows(df: DataFrame, graph: str, spec: FlowSpec) -> DataFrame:
-    """Detail rows of one graph with normalised labels l1..l3 and parsed values."""
+    """Detail rows of one graph with normalised labels l1..l3, parsed values and the root."""
     cols = df.columns
     labels = [normalize_label(c) if c in cols else F.lit(None).cast("string") for c in spec.levels]
     labels += [F.lit(None).cast("string")] * (MAX_LEVELS - len(labels))
     flag = F.coalesce(F.col("total_flag"), F.lit(False)) if "total_flag" in cols else F.lit(False)
     return df.filter(~flag).select(
         F.lit(graph).alias("graph"),
+        F.lit(spec.root).alias("root"),
         normalize_label("province_territory").alias("province_territory"),
         F.col("year").cast("int").alias("year"),
         fact_value("value").alias("value"),
@@ -68,18 +69,6 @@ def label_rows(df: DataFrame, graph: str, spec: FlowSpec) -> DataFrame:
     )
 
 
-def prepare(df: DataFrame, graph: str, spec: FlowSpec) -> DataFrame:
-    """Graph input: detail rows with a non-zero value, not-stated rules applied."""
-    rows = label_rows(df, graph, spec).filter(F.col("value") != 0)
-    prov = F.col("province_territory")
-    if spec.relabel_not_stated:
-        ns = F.coalesce(F.lower(prov).contains("not stated"), F.lit(False))
-        rows = rows.withColumn("l1", F.when(ns, F.lit(NOT_STATED)).otherwise(F.col("l1")))
-    if spec.fill_province:
-        rows = rows.withColumn("province_territory", F.coalesce(prov, F.lit(PROVINCE_NOT_STATED)))
-    return rows
-
-
 def _union(frames):
     out = frames[0]
     for f in frames[1:]:
@@ -87,18 +76,40 @@ def _union(frames):
     return out
 
 
-def prepare_all(tables: dict, specs: dict = FLOW_SPECS) -> DataFrame:
-    """Prepared rows of every graph whose facts are given, with its root label."""
-    return _union([
-        prepare(tables[g], g, s).withColumn("root", F.lit(s.root)) for g, s in specs.items() if g in tables
-    ])
-
-
 def label_rows_all(tables: dict, specs: dict = FLOW_SPECS) -> DataFrame:
-    """Normalised detail rows of every graph (zeros kept, no not-stated rules)."""
+    """Normalised detail rows of every graph whose facts are given (zeros kept)."""
     return _union([label_rows(tables[g], g, s) for g, s in specs.items() if g in tables])
 
 
+def label_paths(rows: DataFrame) -> DataFrame:
+    """Detail rows summed per graph, province, year and label path.
+
+    ``nonzero`` counts the rows with a non-zero value, so the graph input (rows with
+    a non-zero value) can be told apart from zero rows after the sum. This one
+    partially aggregated pass over the facts feeds every graph table.
+    """
+    return rows.groupBy("graph", "root", "province_territory", "year", *LEVEL_COLS).agg(
+        F.sum("value").cast("bigint").alias("value"),
+        F.count_if(F.col("value") != 0).alias("nonzero"),
+    )
+
+
+def prepare(paths: DataFrame, specs: dict = FLOW_SPECS) -> DataFrame:
+    """Graph input: paths holding a non-zero detail row, with the not-stated rules of
+    each graph (relabel category_1, or give a missing province a name)."""
+    relabel = [g for g, s in specs.items() if s.relabel_not_stated]
+    fill = [g for g, s in specs.items() if s.fill_province]
+    prov = F.col("province_territory")
+    ns = F.col("graph").isin(*relabel) & F.coalesce(F.lower(prov).contains("not stated"), F.lit(False))
+    return paths.filter(F.col("nonzero") > 0).select(
+        "graph", "root",
+        F.when(F.col("graph").isin(*fill), F.coalesce(prov, F.lit(PROVINCE_NOT_STATED))).otherwise(prov)
+        .alias("province_territory"),
+        "year", "value",
+        F.when(ns, F.lit(NOT_STATED)).otherwise(F.col("l1")).alias("l1"), "l2", "l3",
+    )
+
+
 def flow_nodes(prepared: DataFrame) -> DataFrame:
     """Root (id 0), then each level's distinct labels in code point order; id is the position."""
     labels = prepared.select(
@@ -150,9 +161,12 @@ def order_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return e.withColumn("edge_order", F.row_number().over(w).cast("bigint"))
 
 
-def rank_category_colors(label_rows_df: DataFrame) -> DataFrame:
-    """Top-level labels ranked by detail total (ties by label) with a cycled palette colour."""
-    tot = label_rows_df.filter(F.col("l1").isNotNull()).groupBy("graph", F.col("l1").alias("label")).agg(
+def rank_category_colors(paths: DataFrame) -> DataFrame:
+    """Top-level labels ranked by detail total (ties by label) with a cycled palette colour.
+
+    Zero rows count (a label with only zeros is ranked) and slices do not change it.
+    """
+    tot = paths.filter(F.col("l1").isNotNull()).groupBy("graph", F.col("l1").alias("label")).agg(
         F.sum("value").cast("bigint").alias("total")
     )
     w = Window.partitionBy("graph").orderBy(F.desc("total"), F.asc("label"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions import format_compact, one_decimal_text, share_percent
 from sheetfold.operators.flows import CRUMB_DEFAULT_COLOUR, NODE_DEFAULT_COLOUR, ROOT_COLOUR
+from sheetfold.session import materialize
 
 SLICE = ["graph", "province_slice", "year_slice"]
 ALL = "ALL"
@@ -160,7 +161,10 @@ def node_order(values: DataFrame, levels: DataFrame, parents: DataFrame) -> Data
         cur = cur.join(offset, SLICE, "left").withColumn("offset", F.coalesce(F.col("offset"), F.lit(0)))
         w = w_slice.orderBy(F.col("parent").isNotNull(), "ppos", F.desc("value"), "node")
         cur = cur.withColumn("display_order", (F.col("offset") + F.row_number().over(w) - 1).cast("int"))
-        placed = placed.unionByName(cur.select(*SLICE, "node", "level", "display_order"))
+        # Each level reads the positions of the levels before it; storing them keeps
+        # the next level from re-planning all earlier ones.
+        placed = materialize(placed.unionByName(cur.select(*SLICE, "node", "level", "display_order")),
+                             f"node_order_{lv}")
     return placed.select(*SLICE, "node", "display_order")
 
 

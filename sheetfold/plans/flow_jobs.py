@@ -26,14 +26,13 @@ FACT_LABELS = ["province_territory", "category_1", "category_2", "category_3"]
 class FlowPlan:
     """Lazily planned graph pieces shared by the jobs."""
 
-    label_rows: DataFrame
+    paths: DataFrame
     prepared: DataFrame
     roots: DataFrame
     nodes: DataFrame
     edges: DataFrame
     ordered: DataFrame
     colours: DataFrame
-
     _slice_edges: DataFrame | None = None
     _values: DataFrame | None = None
 
@@ -55,20 +54,20 @@ class FlowPlan:
 def plan_flows(tables: dict, store: bool = True) -> FlowPlan:
     """Plan every graph whose facts are given.
 
-    With ``store`` the graph-level tables (nodes, edges, ordered edges, colours,
-    roots) are computed once and stored, so the many view operators that reuse them
-    read them back instead of re-aggregating the facts. They are aggregates whose
-    size follows the number of distinct labels, provinces and years, not of facts.
+    The facts are read once into stored label paths (an aggregate whose size follows
+    the distinct label paths, provinces and years, not the facts); nodes, edges and
+    colours derive from it, and the ordered edges are stored too, so the view
+    operators that reuse them read small stored tables.
     """
     keep = materialize if store else (lambda df, name: df)
-    lr = G.label_rows_all(tables)
-    prepared = G.prepare_all(tables)
-    roots = keep(prepared.select("graph", "root").distinct(), "roots")
+    paths = keep(G.label_paths(G.label_rows_all(tables)), "label_paths")
+    prepared = G.prepare(paths)
+    roots = prepared.select("graph", "root").distinct()
     nodes = keep(G.flow_nodes(prepared), "nodes")
-    edges = keep(G.flow_edges(prepared), "edges")
+    edges = G.flow_edges(prepared)
     ordered = keep(G.order_edges(edges, nodes), "ordered_edges")
-    colours = keep(G.rank_category_colors(lr), "colours")
-    return FlowPlan(lr, prepared, roots, nodes, edges, ordered, colours)
+    colours = G.rank_category_colors(paths)
+    return FlowPlan(paths, prepared, roots, nodes, edges, ordered, colours)
 
 
 def load_flows(spark: SparkSession, data_dir: str) -> FlowPlan:
