@@ -18,7 +18,7 @@ from sheetfold.operators.hierarchy import recover_hierarchy
 from sheetfold.operators.layout import header_band, infer_layouts
 from sheetfold.operators.reshape import unpivot_periods
 from sheetfold.session import materialize
-from sheetfold.sources.cells import SHEET_KEYS, sheet_streams, warn_missing
+from sheetfold.sources.cells import SHEET_KEYS, sheet_list, sheet_streams, warn_missing
 from sheetfold.sources.tables import FACT_COLUMNS, STREAMS, read_table
 
 # Columns of the extracted fact rows, common to all streams; a stream's own table
@@ -36,6 +36,7 @@ class Extraction:
 
     cells: DataFrame
     manifest: DataFrame
+    sheet_names: DataFrame
     sheets: DataFrame
     layouts: DataFrame
     bcells: DataFrame
@@ -44,10 +45,15 @@ class Extraction:
     facts: DataFrame
 
 
-def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS) -> Extraction:
-    """Plan the extraction of every manifest sheet of ``streams``."""
+def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS,
+                    sheet_names: DataFrame | None = None) -> Extraction:
+    """Plan the extraction of every manifest sheet of ``streams``.
+
+    ``sheet_names`` may pass a stored list of the (workbook, sheet) pairs with cells.
+    """
+    sheet_names = materialize(sheet_list(cells), "sheet_names") if sheet_names is None else sheet_names
     sheets = materialize(
-        sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams)).withColumn(
+        sheet_streams(cells, manifest, sheet_names).filter(F.col("stream").isin(*streams)).withColumn(
             "sheet_id", F.xxhash64("workbook", "sheet", "stream")),
         "sheets")
     band = header_band(cells).join(sheets, ["workbook", "sheet"])
@@ -58,16 +64,17 @@ def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS) -> E
     rows = recover_hierarchy(body)
     good = layouts.filter(F.col("reason").isNull())
     facts = unpivot_periods(rows, good, bcells).select(*FACT_ROW_COLUMNS)
-    return Extraction(cells, manifest, sheets, layouts, bcells, body, rows, facts)
+    return Extraction(cells, manifest, sheet_names, sheets, layouts, bcells, body, rows, facts)
 
 
 def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True) -> Extraction:
     """Read report_cells and sheet_manifest from ``data_dir`` and plan the extraction."""
     cells = read_table(spark, data_dir, "report_cells")
     manifest = read_table(spark, data_dir, "sheet_manifest")
+    names = materialize(sheet_list(cells), "sheet_names")
     if warn:
-        warn_missing(cells, manifest)
-    return plan_extraction(cells, manifest, streams)
+        warn_missing(cells, manifest, sheets=names)
+    return plan_extraction(cells, manifest, streams, names)
 
 
 def stream_facts(facts: DataFrame, stream: str, keep_position: bool = True) -> DataFrame:

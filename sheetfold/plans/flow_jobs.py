@@ -241,10 +241,10 @@ def flow_view(spark: SparkSession, data_dir: str) -> DataFrame:
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
     vals = fp.values
-    levels = V.node_levels(se, vals, fp.nodes, fp.roots)
-    parents = V.node_parents(se)
+    levels = materialize(V.node_levels(se, vals, fp.nodes, fp.roots), "node_levels")
+    parents = materialize(V.node_parents(se), "node_parents")
     order = V.node_order(vals, levels, parents)
-    shares = V.share_of_parent(se, vals)
+    shares = materialize(V.share_of_parent(se, vals), "node_shares")
     colours = V.propagate_branch_color(se, vals, fp.colours, fp.roots)
     labels = V.node_labels(se, vals, shares)
     k = [*V.SLICE, "node"]

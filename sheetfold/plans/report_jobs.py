@@ -313,7 +313,7 @@ def extract_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_audit(ex, facts: DataFrame) -> DataFrame:
     """One row per distinct manifest entry: 'missing', 'rejected' or 'ok' and facts written."""
-    matches = entry_matches(ex.cells, ex.manifest)
+    matches = entry_matches(ex.cells, ex.manifest, ex.sheet_names)
     rej = rejected_sheets(ex.layouts).select(
         "workbook", F.col("sheet").alias("matched_sheet"), "stream", F.lit(True).alias("is_rejected"))
     counts = facts.groupBy("workbook", F.col("sheet").alias("matched_sheet"), "stream").agg(

@@ -23,13 +23,19 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
     return manifest.select("workbook", "sheet", "stream").distinct()
 
 
-def sheet_streams(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+def sheet_list(cells: DataFrame) -> DataFrame:
+    """Distinct (workbook, sheet) pairs that have cells."""
+    return cells.select("workbook", "sheet").distinct()
+
+
+def sheet_streams(cells: DataFrame, manifest: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """Each existing sheet with the stream(s) its manifest entries give it.
 
     Named entries match on (workbook, sheet); null-sheet entries match every sheet of
     the workbook. Both are equi-joins, so neither becomes a nested-loop join.
+    ``sheets`` may pass a stored ``sheet_list`` to avoid rescanning the cells.
     """
-    sheets = cells.select("workbook", "sheet").distinct()
+    sheets = sheet_list(cells) if sheets is None else sheets
     entries = manifest_entries(manifest)
     named = sheets.join(entries.filter(F.col("sheet").isNotNull()), ["workbook", "sheet"])
     whole = sheets.join(
@@ -38,9 +44,9 @@ def sheet_streams(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     return named.unionByName(whole).distinct()
 
 
-def entry_matches(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+def entry_matches(cells: DataFrame, manifest: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """Each distinct manifest entry with the actual sheets that match it (none if missing)."""
-    sheets = cells.select("workbook", F.col("sheet").alias("matched_sheet")).distinct()
+    sheets = (sheet_list(cells) if sheets is None else sheets).withColumnRenamed("sheet", "matched_sheet")
     entries = manifest_entries(manifest)
     # Two equi-joins instead of one OR condition.
     named = entries.filter(F.col("sheet").isNotNull()).alias("e").join(
@@ -68,16 +74,16 @@ def scan_workbook_cells(cells: DataFrame, manifest: DataFrame, warn: bool = True
     )
 
 
-def missing_entries(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+def missing_entries(cells: DataFrame, manifest: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """Manifest entries whose workbook (or named sheet) never arrived."""
-    return entry_matches(cells, manifest).filter(F.col("matched_sheet").isNull()).select(
+    return entry_matches(cells, manifest, sheets).filter(F.col("matched_sheet").isNull()).select(
         "workbook", "sheet", "stream"
     )
 
 
-def warn_missing(cells: DataFrame, manifest: DataFrame, show: int = 20) -> list:
+def warn_missing(cells: DataFrame, manifest: DataFrame, show: int = 20, sheets: DataFrame | None = None) -> list:
     """Log a warning naming manifest entries with no cells; returns the first few."""
-    rows = missing_entries(cells, manifest).take(show + 1)
+    rows = missing_entries(cells, manifest, sheets).take(show + 1)
     if rows:
         names = ", ".join(f"{r.workbook}[{r.sheet}]" for r in rows[:show])
         more = " and more" if len(rows) > show else ""
