@@ -126,7 +126,7 @@ def subtotal_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.subtotal_gap_report(scan_sources(spark, data_dir, ("pr", "imp", "tfw")))
 
 
-def label_cardinality_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def label_cardinality_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct labels per fact table and label column (HyperLogLog++,
     relative standard deviation ``rsd``), without shuffling the labels themselves."""
     frames = []
