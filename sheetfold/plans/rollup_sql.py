@@ -124,3 +124,42 @@ SELECT 'study', coalesce({label_sql('province_territory')}, 'Province/Territory
 """
 
 __all__ = ["trim_sql"]
+
+
+def _comparable(col: str) -> str:
+    inner = trim_sql(f"regexp_replace({trim_sql(col)}, '\\s*-\\s*Total$', '', 'i')")
+    return trim_sql(f"regexp_replace({inner}, '\\s+Total$', '', 'i')")
+
+
+SUBTOTAL_GAPS_SQL = f"""
+WITH h AS ({_HIER}),
+pub AS (
+  SELECT stream, province_territory, category_1, category_2, category_3, year, CAST(sum(value) AS BIGINT) AS published,
+         {_comparable('province_territory')} AS k0, {_comparable('category_1')} AS k1,
+         {_comparable('category_2')} AS k2, {_comparable('category_3')} AS k3
+  FROM h WHERE coalesce(total_flag, false)
+  GROUP BY stream, province_territory, category_1, category_2, category_3, year),
+pubk AS (
+  SELECT *, CASE WHEN lower(k0) = 'total' AND k1 IS NULL AND k2 IS NULL AND k3 IS NULL THEN -1
+                 WHEN k3 IS NOT NULL THEN 3 WHEN k2 IS NOT NULL THEN 2 WHEN k1 IS NOT NULL THEN 1
+                 WHEN k0 IS NOT NULL THEN 0 ELSE -1 END AS lvl
+  FROM pub),
+det AS (
+  SELECT stream, year, value, {_comparable('province_territory')} AS k0, {_comparable('category_1')} AS k1,
+         {_comparable('category_2')} AS k2, {_comparable('category_3')} AS k3
+  FROM h WHERE NOT coalesce(total_flag, false))
+SELECT p.stream, p.province_territory, p.category_1, p.category_2, p.category_3, p.year, p.published,
+       CAST(coalesce((SELECT sum(d.value) FROM det d
+                      WHERE d.stream = p.stream AND d.year IS NOT DISTINCT FROM p.year
+                        AND (p.lvl < 0 OR d.k0 IS NOT DISTINCT FROM p.k0)
+                        AND (p.lvl < 1 OR d.k1 IS NOT DISTINCT FROM p.k1)
+                        AND (p.lvl < 2 OR d.k2 IS NOT DISTINCT FROM p.k2)
+                        AND (p.lvl < 3 OR d.k3 IS NOT DISTINCT FROM p.k3)), 0) AS BIGINT) AS recomputed,
+       CAST(p.published - coalesce((SELECT sum(d.value) FROM det d
+                      WHERE d.stream = p.stream AND d.year IS NOT DISTINCT FROM p.year
+                        AND (p.lvl < 0 OR d.k0 IS NOT DISTINCT FROM p.k0)
+                        AND (p.lvl < 1 OR d.k1 IS NOT DISTINCT FROM p.k1)
+                        AND (p.lvl < 2 OR d.k2 IS NOT DISTINCT FROM p.k2)
+                        AND (p.lvl < 3 OR d.k3 IS NOT DISTINCT FROM p.k3)), 0) AS BIGINT) AS gap
+FROM pubk p
+"""
