@@ -93,18 +93,25 @@ def prune_graph(se: DataFrame, values: DataFrame) -> DataFrame:
     return j.select(*SLICE, "source", "target", "value")
 
 
-def node_parents(se: DataFrame) -> DataFrame:
+def node_parents(se: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Per slice node: parent = source of the entering edge with the largest first order;
-    children = distinct targets of leaving edges in code point order."""
+    children = distinct targets of leaving edges in code point order.
+
+    ``values`` (node_values) may pass the slice nodes, which are exactly the sources and
+    targets of slice edges; otherwise they are collected from the edges.
+    """
     par = se.groupBy(*SLICE, F.col("target").alias("node")).agg(
         F.max_by("source", "first_order").alias("parent")
     )
     kids = se.groupBy(*SLICE, F.col("source").alias("node")).agg(
         F.array_sort(F.collect_set("target")).alias("children")
     )
-    nodes = se.select(*SLICE, F.col("source").alias("node")).unionByName(
-        se.select(*SLICE, F.col("target").alias("node"))
-    ).distinct()
+    if values is not None:
+        nodes = values.select(*SLICE, "node")
+    else:
+        nodes = se.select(*SLICE, F.col("source").alias("node")).unionByName(
+            se.select(*SLICE, F.col("target").alias("node"))
+        ).distinct()
     out = nodes.join(par, [*SLICE, "node"], "left").join(kids, [*SLICE, "node"], "left")
     return out.select(*SLICE, "node", "parent",
                       F.coalesce(F.col("children"), F.array().cast("array<string>")).alias("children"))

@@ -185,7 +185,8 @@ def node_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent and children of every slice node."""
-    return V.node_parents(load_flows(spark, data_dir).slice_edges)
+    fp = load_flows(spark, data_dir)
+    return V.node_parents(fp.slice_edges, fp.values)
 
 
 def node_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,7 @@ def node_order(spark: SparkSession, data_dir: str) -> DataFrame:
     fp = load_flows(spark, data_dir)
     se = fp.slice_edges
     vals = fp.values
-    return V.node_order(vals, V.node_levels(se, vals, fp.nodes, fp.roots), V.node_parents(se))
+    return V.node_order(vals, V.node_levels(se, vals, fp.nodes, fp.roots), V.node_parents(se, vals))
 
 
 def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +243,7 @@ def flow_view(spark: SparkSession, data_dir: str) -> DataFrame:
     se = fp.slice_edges
     vals = fp.values
     levels = materialize(V.node_levels(se, vals, fp.nodes, fp.roots), "node_levels")
-    parents = materialize(V.node_parents(se), "node_parents")
+    parents = materialize(V.node_parents(se, vals), "node_parents")
     order = V.node_order(vals, levels, parents)
     shares = materialize(V.share_of_parent(se, vals), "node_shares")
     colours = V.propagate_branch_color(se, vals, fp.colours, fp.roots)
