@@ -58,15 +58,20 @@ def period_cells(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> Data
     cell still yields its grid position.
     """
     per = layouts.select("sheet_id", "workbook", "sheet", "periods")
-    grid = rows.join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
-    data = data_cell_values(bcells).dropDuplicates([*ROW_KEYS, "col_idx"])
-    return grid.join(data, [*ROW_KEYS, "col_idx"], "left")
+    # Report rows are few and small next to their grid (tens to hundreds of periods per
+    # row), and adaptive execution packs them into few partitions; spread them evenly
+    # over the shuffle partitions before expanding so the grid is built in parallel.
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = rows.repartition(n).join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
+    # A sheet position holds one cell (report_cells never repeats a row), so this is a
+    # one-to-one match per grid position.
+    return grid.join(data_cell_values(bcells), [*ROW_KEYS, "col_idx"], "left")
 
 
 def cells_map(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
     """Rows with ``cells``: a map from each data (period) column to its text."""
     per = layouts.select("sheet_id", F.inline("periods")).select("sheet_id", "col_idx")
-    present = data_cell_values(bcells).dropDuplicates([*ROW_KEYS, "col_idx"]).join(per, ["sheet_id", "col_idx"])
+    present = data_cell_values(bcells).join(per, ["sheet_id", "col_idx"])
     m = present.groupBy(*ROW_KEYS).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("col_idx", "text")))).alias("cells"))
     out = rows.join(m, ROW_KEYS, "left")
