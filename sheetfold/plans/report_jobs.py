@@ -260,16 +260,18 @@ def unpivot_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 # Extraction jobs ----------------------------------------------------------------------------
 
 
-def facts_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/facts"
+def facts_path(spark: SparkSession, streams=STREAMS) -> str:
+    """Folder of the facts an extraction of ``streams`` writes (one folder per stream set,
+    so jobs over different streams never replace each other's output)."""
+    return f"{output_root(spark)}/facts/{'_'.join(streams)}"
 
 
 def run_extraction(spark: SparkSession, data_dir: str, streams=STREAMS):
     """Extract the sheets of ``streams``, write their facts (replacing those streams
     only) and return (extraction plan, written facts)."""
     ex = load_extraction(spark, data_dir, streams)
-    path = facts_path(spark)
-    ex.facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream").parquet(path)
+    path = facts_path(spark, streams)
+    ex.facts.write.mode("overwrite").partitionBy("stream").parquet(path)
     rejected = rejected_sheets(ex.layouts)
     rejected.write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine_{'_'.join(streams)}")
     return ex, read_written_facts(spark, path, streams)
