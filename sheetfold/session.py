@@ -1,7 +1,8 @@
-"""Spark session settings the jobs rely on, and the shared output folder."""
+"""Spark session settings the jobs rely on, shared folders and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,41 +31,54 @@ def build_session(master: str = "local[*]", app: str = "sheetfold", conf: dict |
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    Only a session that runs in one process on one machine gets a folder of its own where
+    the setting is missing; on a cluster, executors could not read each other's files there.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+        master = sc.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sheetfold-"))
+        d = sc.getCheckpointDir()
+    return d.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder where jobs write their tables: the output setting if given, else a folder
-    under the checkpoint folder, else under the session's warehouse folder."""
+    under the shared checkpoint folder."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if d:
-        return d.rstrip("/")
-    cp = spark.sparkContext.getCheckpointDir()
-    if cp:
-        return cp.rstrip("/") + "/sheetfold-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sheetfold-output"
+    return d.rstrip("/") if d else checkpoint_dir(spark) + "/sheetfold-output"
 
 
-def stage_root(spark: SparkSession) -> str:
-    """Folder for intermediate tables: under the checkpoint folder when set, else the output folder."""
-    cp = spark.sparkContext.getCheckpointDir()
-    return (cp.rstrip("/") if cp else output_root(spark)) + "/sheetfold-stage"
+class Scratch:
+    """Intermediate tables of one job, in a new folder under the shared checkpoint folder.
 
+    Storing a table cuts its lineage, so a lost executor does not recompute it, and gives
+    the planner its real size: joins against it are broadcast only while it is below the
+    broadcast threshold and are sort-merge joins beyond it.
+    """
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once, store it as Parquet and read it back, cutting its lineage.
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark)}/sheetfold-stage/{job}-{uuid.uuid4().hex}"
 
-    Used for small sheet- or graph-level tables that several branches of a job
-    reuse: each branch reads the stored result instead of re-planning its inputs, a
-    lost executor does not force recomputing them, and the stored files give the
-    planner a real size, so joins against them are broadcast only while they are
-    below the broadcast threshold and become sort-merge joins beyond it.
-    """
-    spark = df.sparkSession
-    path = f"{stage_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute ``df`` once, write it as Parquet and read it back."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables this object stored, once nothing reads them any more; all without names."""
+        for path in [f"{self.root}/{n}" for n in names] or [self.root]:
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store one intermediate table and read it back (see ``Scratch``)."""
+    return Scratch(df.sparkSession, name).store(df, name)
