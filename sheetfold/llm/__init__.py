@@ -3,3 +3,10 @@
 Each module holds one operator with a general interface and a job that applies it to the
 tables of a data folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors whole, so these need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,6 @@ of thousands of texts in a few passes, without a Python object for each word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +39,14 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
-@cache
+_known_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
 def _powers(bits: int, base: int) -> np.ndarray:
     """base**i modulo 2**64 for all i below 2**bits."""
-    return np.concatenate([[np.uint64(1)], np.cumprod(np.full((1 << bits) - 1, base, np.uint64))])
+    if (bits, base) not in _known_powers:
+        _known_powers[bits, base] = np.concatenate([[np.uint64(1)], np.cumprod(np.full((1 << bits) - 1, base, np.uint64))])
+    return _known_powers[bits, base]
 
 
 BASE = 0x9E3779B97F4A7C15
