@@ -1,13 +1,17 @@
 """Link documents whose sets of word 5-grams are alike, and find the groups they form.
 
-Two sets with a Jaccard similarity of t or more must share a token among the first
-n - ceil(t n) + 1 of each, in any order of tokens that holds for all documents, and m tokens
-among the first n - ceil(t n) + m. The order here puts rare tokens first, by a sketch of token
-counts with a fixed size. Each document takes the m with the least estimated cost: a longer
-prefix meets more documents, but fewer of them share as many tokens as it then asks for.
-
-Equal sets count as one node. Nodes that share a prefix token are first compared with one of
-them only; whatever that links needs no more comparisons among itself. Then every pair
+In any order of tokens that holds for all documents, two sets with a Jaccard similarity of t or
+more share m tokens among the first n - ceil(t n) + m of each. The order puts rare tokens first,
+by a sketch of token counts with a fixed size. Each document takes the m with the least
+estimated cost: a longer prefix meets more documents, but asks for more shared tokens.
+
+As m shared tokens are asked for, a document may leave out the m - 1 of its prefix tokens that
+most documents turn out to have, and is still met by every similar one. Past the shorter prefix, a
+pair can share no more tokens than that set has left, so its sizes say how many must be met.
+A document with too many tokens of its own for any of those that a token brings leaves the token.
+
+Equal sets count as one node. Nodes that share prefix tokens are first compared with one node
+per token only, the one whose tokens are the most common, such as the source of many edited copies; whatever that links needs no more comparisons among itself. Then every pair
 that still lies in different groups and shares enough prefix tokens is compared. So no link
 between groups is missed, and a large group of near copies never yields all its pairs.
 """
@@ -28,7 +32,8 @@ from sheetfold.sources.tables import read_table
 
 COUNTERS = 1 << 18  # of the sketch of token counts
 BLOCK = 1 << 12
-MOST_MATCHES = 6
+SHARE = 16  # the least m is one token more than this part of a set
+LONGEST = 4  # and the largest so many times that
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,11 +122,12 @@ def prefix_tokens(documents: DataFrame, size: int, percent: int, counts: np.ndar
                 shortest = n - (percent * n + 99) // 100
                 costs = np.concatenate([[0], np.cumsum(expected[(tokens % np.uint64(COUNTERS)).astype(np.int64)])])
                 matches, least = np.ones(len(n), np.int64), np.full(len(n), np.inf)
-                for m in range(1, MOST_MATCHES + 1):
+                for times in range(1, LONGEST + 1):
+                    m = 1 + times * (n // SHARE)
                     end = first[:-1] + np.minimum(n, shortest + m)
                     cost = (costs[end] - costs[first[:-1]]) / m + (end - first[:-1])
                     better = (cost < least) & (shortest + m <= n)
-                    matches[better], least[better] = m, cost[better]
+                    matches[better], least[better] = m[better], cost[better]
                 fresh = np.zeros(len(n), bool)
                 for i, node in enumerate(nodes.tolist()):
                     if n[i] and node not in seen:
@@ -181,35 +187,59 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     scratch = Scratch(documents.sparkSession, "jaccard_join")
     described = scratch.store(describe_sets(documents, size), "described")
     rows = described.where("block IS NULL").select("doc_id", "text_key", "n", "node")
-    token = Window.partitionBy("token")
+    token, node = Window.partitionBy("token"), Window.partitionBy("node")
+    left_out, rest = f"(({percent} * {{0}}n + 99) div 100) div {SHARE}", f"(({percent} * {{0}}n + 99) div 100 - {{0}}matches)"
+    prefixes = (prefix_tokens(documents, size, percent, token_counts(described))
+                .withColumns({"met": F.count("*").over(token), "low": F.min("node").over(token), "high": F.max("node").over(token)})
+                .where("low <> high").select("token", "node", "n", "matches", "met").distinct()
+                .withColumns({"place": F.row_number().over(node.orderBy(F.desc("met"), "token")),
+                              "known": F.count("*").over(node), "weight": F.sum("met").over(node)})
+                .where("place > " + left_out.format(""))
+                .withColumn("level", F.expr(f"if(n < {SHARE}, 1, (matches - 1) div (n div {SHARE}))")))
+    # The levels of the token's documents among which one may have few enough tokens of its own.
+    for level in range(1, LONGEST + 1):
+        own = F.col("level") == level
+        smallest, most_left = F.min(F.when(own, F.col("n"))).over(token), F.max(F.when(own, F.expr(rest.format("")))).over(token)
+        prefixes = prefixes.withColumn(f"meets_{level}", F.when(
+            (F.col("known") + F.greatest(most_left, F.expr(rest.format("")))) * (100 + percent) >= (F.col("n") + smallest) * percent, level))
+    prefixes = prefixes.withColumn("meets", F.array_compact(F.array(*[f"meets_{x}" for x in range(1, LONGEST + 1)]))).where("size(meets) > 0")
     shared = scratch.store(
-        prefix_tokens(documents, size, percent, token_counts(described))
-        .withColumn("hub", F.min(F.struct("n", "node")).over(token)).withColumn("other", F.max(F.struct("n", "node")).over(token))
-        .where("hub.node <> other.node").select("token", "node", "n", "matches", "hub"), "shared")
-    nodes = shared.select("node").distinct()
-    wanted = (rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
-              .select("one.doc_id", "one.text_key"))
-    sets = scratch.store(whole_sets(documents, wanted, size), "sets")
-
-    close = f"{percent} * greatest(a_n, b_n) <= 100 * least(a_n, b_n)"
-    near = (shared.select(F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("hub.node").alias("b"), F.col("hub.n").alias("b_n"))
-            .where("a <> b").where(close).select("a", "b").distinct())
-    links = scratch.store(similar(near, sets, percent), "links")
-    groups = connected_components(links, scratch, "groups")
+        prefixes.withColumns({"hub": F.max(F.struct("weight", "n", "node", "matches")).over(token), "other": F.min("node").over(token),
+                              "another": F.max("node").over(token)})
+        .where("other <> another").select("token", "node", "n", "matches", "level", "meets", "hub"), "shared")
+    texts_of = rows.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+
+    def linked(met: DataFrame, name: str) -> DataFrame:
+        """The similar pairs among those (a, b, a_n, b_n, a_matches, b_matches) that share enough rows."""
+        unseen = " + ".join(f"greatest({x.format('a_')}, {x.format('b_')})" for x in (rest, left_out))
+        pairs = scratch.store(
+            met.where("a <> b").where(f"{percent} * greatest(a_n, b_n) <= 100 * least(a_n, b_n)")
+            .groupBy("a", "b", "a_n", "b_n", "a_matches", "b_matches").count()
+            .where(f"(count + {unseen}) * {100 + percent} >= {percent} * (a_n + b_n)")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{name}_pairs")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = scratch.store(texts_of.join(nodes, "node", "left_semi").select("one.doc_id", "one.text_key"), f"{name}_texts")
+        sets = scratch.store(whole_sets(documents, wanted, size), f"{name}_sets")
+        links = scratch.store(similar(pairs, sets, percent), f"{name}_links")
+        scratch.drop(f"{name}_sets")
+        return links
+
+    groups = connected_components(linked(shared.select(
+        F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("matches").alias("a_matches"),
+        F.col("hub.node").alias("b"), F.col("hub.n").alias("b_n"), F.col("hub.matches").alias("b_matches")), "near"), scratch, "near_groups")
 
     # Within a token, all groups but the largest meet every row outside their own.
     placed = shared.drop("hub").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("token", "root").count().groupBy("token").agg(
         F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     mixed = scratch.store(placed.join(sizes, "token").withColumn("main", F.expr("root = largest.root"))
-                          .select("token", "node", "n", "matches", "root", "main").distinct(), "mixed")
-    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "root", "main")]) for x in "ab")
-    far = (a.where("NOT a_main").join(b, "token").where("a_root <> b_root AND (b_main OR a_node < b_node)").where(close)
-           .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-           .agg(F.count("*").alias("met"), F.first(F.least("a_matches", "b_matches")).alias("asked"))
-           .where("met >= asked").select("a", "b"))
-    far = far.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = scratch.store(similar(far, sets, percent), "more_links")
+                          .drop("largest", "roots"), "mixed")
+    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "level", "meets", "root", "main")]) for x in "ab")
+    more = linked(a.where("NOT a_main").withColumn("b_level", F.explode("a_meets")).join(b, ["token", "b_level"])
+                  .where("array_contains(b_meets, a_level) AND a_root <> b_root AND (b_main OR a_node < b_node)")
+                  .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
+                          *[F.expr(f"if(a_node < b_node, {x}_{c}, {y}_{c})").alias(f"{x}_{c}")
+                            for c in ("n", "matches") for x, y in ("ab", "ba")]), "far")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), scratch, "all_groups")
 
     named = (rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left")

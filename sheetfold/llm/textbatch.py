@@ -71,15 +71,26 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _powers(bits, INVERSE)[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, ASCII letters taken as small, and each text's first word, plus the end."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and each text's first word, plus the end."""
     inside = np.concatenate([[False], is_word[data], [False]])
     edges = inside[1:] != inside[:-1]
     starts, ends = edges & inside[1:], edges & inside[:-1]
     cuts = offsets[inside[offsets] & inside[offsets + 1]]  # a text ends where the next begins, within a run
     starts[cuts] = ends[cuts] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    return range_hashes(_BYTE_VALUES[data], starts, ends), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of bytes, ASCII letters taken as small."""
+    return range_hashes(_BYTE_VALUES[data], starts, ends)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and each text's first word, plus the end."""
+    starts, ends, first = word_ranges(data, offsets, is_word)
+    return byte_hashes(data, starts, ends), first
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
