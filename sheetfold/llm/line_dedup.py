@@ -84,7 +84,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     wanted = scratch.store(halves.join(shared, "half").groupBy("first.doc_id", "first.text_key")
                            .agg(F.collect_set("first.line_no").alias("wanted")), "wanted")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("t")
-    texts = texts.join(wanted.alias("w"), F.expr("t.doc_id <=> w.doc_id AND t.text_key = w.text_key")).select("t.doc_id", "t.text", "wanted").distinct()
+    # The wanted lines grow with the corpus, so they are never broadcast.
+    texts = texts.join(wanted.alias("w").hint("merge"), F.expr("t.doc_id <=> w.doc_id AND t.text_key = w.text_key")).select("t.doc_id", "t.text", "wanted").distinct()
     close = scratch.store(
         texts.select("doc_id", F.xxhash64("text").alias("text_key"), "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where("array_contains(wanted, line_no)")
