@@ -156,7 +156,8 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
-    return texts.join(wanted, same, "left_semi").select("text").mapInArrow(run, "node long, tokens binary")
+    # The wanted documents grow with the corpus, so they are never broadcast.
+    return texts.join(wanted.hint("merge"), same, "left_semi").select("text").mapInArrow(run, "node long, tokens binary")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +208,9 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
         prefixes.withColumns({"hub": F.max(F.struct("weight", "n", "node", "matches")).over(token), "other": F.min("node").over(token),
                               "another": F.max("node").over(token)})
         .where("other <> another").select("token", "node", "n", "matches", "level", "meets", "hub"), "shared")
-    texts_of = rows.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+    wanted = (rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
+              .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.doc_id", "one.text_key"))
+    sets = scratch.store(whole_sets(documents, wanted, size), "sets")
 
     def linked(met: DataFrame, name: str) -> DataFrame:
         """The similar pairs among those (a, b, a_n, b_n, a_matches, b_matches) that share enough rows."""
@@ -217,12 +220,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
             .groupBy("a", "b", "a_n", "b_n", "a_matches", "b_matches").count()
             .where(f"(count + {unseen}) * {100 + percent} >= {percent} * (a_n + b_n)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{name}_pairs")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = scratch.store(texts_of.join(nodes, "node", "left_semi").select("one.doc_id", "one.text_key"), f"{name}_texts")
-        sets = scratch.store(whole_sets(documents, wanted, size), f"{name}_sets")
-        links = scratch.store(similar(pairs, sets, percent), f"{name}_links")
-        scratch.drop(f"{name}_sets")
-        return links
+        return scratch.store(similar(pairs, sets, percent), f"{name}_links")
 
     groups = connected_components(linked(shared.select(
         F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("matches").alias("a_matches"),
