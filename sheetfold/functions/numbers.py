@@ -53,7 +53,7 @@ def count_kind(col) -> Column:
     """Classify a report cell as 'suppressed', 'blank', 'numeric' or 'junk'."""
     t = count_text(col)
     return (
-        F.when(_c(col).isNull() | (t == ""), F.lit("blank"))
+        F.when(_c(col).isNull() | (ustrip(col) == ""), F.lit("blank"))
         .when(t == SUPPRESSED_TOKEN, F.lit("suppressed"))
         .when(t.rlike(DECIMAL_PATTERN), F.lit("numeric"))
         .otherwise(F.lit("junk"))

@@ -60,9 +60,8 @@ def period_cells(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> Data
     per = layouts.select("sheet_id", "workbook", "sheet", "periods")
     # Report rows are few and small next to their grid (tens to hundreds of periods per
     # row), and adaptive execution packs them into few partitions; spread them evenly
-    # over the shuffle partitions before expanding so the grid is built in parallel.
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = rows.repartition(n).join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
+    # before expanding so the grid is built in parallel.
+    grid = rows.repartition("sheet_id", "row_idx").join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
     # A sheet position holds one cell (report_cells never repeats a row), so this is a
     # one-to-one match per grid position.
     return grid.join(data_cell_values(bcells), [*ROW_KEYS, "col_idx"], "left")

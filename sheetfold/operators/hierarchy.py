@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetfold.functions.text import WS_CLASS
 from sheetfold.functions import (
     blank_to_null,
     in_ci,
@@ -76,7 +77,7 @@ def backfill_office(rows: DataFrame) -> DataFrame:
     _S = F.col("stream")
     raw = F.col("label_0")
     below = F.last(F.when(~is_blank(raw), raw), ignorenulls=True).over(_up())
-    filled = F.regexp_replace(below, r"\s*-\s*Total$", "")
+    filled = F.regexp_replace(below, WS_CLASS + r"*-" + WS_CLASS + r"*Total$", "")
     office = F.when(_S == "asylum", F.when(is_blank(raw), filled).otherwise(raw))
     return rows.withColumn("office", office).withColumn(
         "key_label", F.when(_S == "asylum", F.col("office")).otherwise(raw)

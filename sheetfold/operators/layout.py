@@ -81,7 +81,7 @@ def _offset_header(rows: Column, stream: str):
     n, off, min_col = OFFSET_RULES[stream]
     hit = _first(F.filter(rows, lambda r: (r["row_idx"] < HEADER_SCAN_ROWS) & (r["n_years"] >= n)))
     yr = hit["row_idx"]
-    return yr, yr + off, F.greatest(hit["first_year_col"], F.lit(min_col))
+    return yr, yr + off, F.when(yr.isNotNull(), F.greatest(hit["first_year_col"], F.lit(min_col)))
 
 
 def _search_header(rows: Column):
@@ -221,8 +221,9 @@ def detect_header_search(band: DataFrame, sheets: DataFrame) -> DataFrame:
 def fill_header_years(layouts: DataFrame, widths: DataFrame) -> DataFrame:
     """Year of every column of monthly sheets from the first data column to the last
     column, carried rightwards across merged year cells."""
-    lay = layouts.filter(F.col("year_cells").isNotNull()).join(widths, ["workbook", "sheet"])
-    cols = F.sequence(F.col("first_data_col"), F.greatest(F.col("max_col"), F.col("first_data_col")))
+    lay = layouts.filter(F.col("year_cells").isNotNull()).join(widths, ["workbook", "sheet"]).filter(
+        F.col("max_col") >= F.col("first_data_col"))
+    cols = F.sequence("first_data_col", "max_col")
     return lay.select(*SHEET_KEYS, F.explode(F.transform(cols, lambda c: F.struct(
         c.alias("col_idx"), _year_at(F.col("year_cells"), c).alias("year")))).alias("p")).select(
         *SHEET_KEYS, "p.col_idx", "p.year")

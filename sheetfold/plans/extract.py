@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetfold.operators.body import body_cells, slice_body_rows
 from sheetfold.operators.hierarchy import recover_hierarchy
@@ -84,14 +85,9 @@ def stream_facts(facts: DataFrame, stream: str, keep_position: bool = True) -> D
     return facts.filter(F.col("stream") == stream).select(*pos, *FACT_COLUMNS[stream])
 
 
-def write_facts(facts: DataFrame, path: str) -> None:
-    """Write extracted fact rows once, partitioned by stream, overwriting earlier output."""
-    facts.write.mode("overwrite").partitionBy("stream").parquet(path)
-
-
-def read_written_facts(spark: SparkSession, path: str, streams=STREAMS) -> DataFrame:
-    """Read fact rows written by ``write_facts``; partitions of absent streams are empty."""
-    df = spark.read.parquet(path)
+def read_written_facts(spark: SparkSession, path: str, schema: StructType, streams=STREAMS) -> DataFrame:
+    """Read written fact rows; without any, the table is empty but has its columns."""
+    df = spark.read.schema(schema).parquet(path)
     return df.filter(F.col("stream").isin(*streams)).select(*FACT_ROW_COLUMNS)
 
 

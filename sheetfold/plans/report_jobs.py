@@ -274,7 +274,7 @@ def run_extraction(spark: SparkSession, data_dir: str, streams=STREAMS):
     ex.facts.write.mode("overwrite").partitionBy("stream").parquet(path)
     rejected = rejected_sheets(ex.layouts)
     rejected.write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine_{'_'.join(streams)}")
-    return ex, read_written_facts(spark, path, streams)
+    return ex, read_written_facts(spark, path, ex.facts.schema, streams)
 
 
 def _stream_output(facts: DataFrame, stream: str, with_stream: bool = False) -> DataFrame:
@@ -357,8 +357,9 @@ def extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").cast("bigint").alias("fact_rows"),
     )
     ok = ex.layouts.filter(F.col("reason").isNull()).select(*SHEET_KEYS)
-    return ok.join(prof, SHEET_KEYS).select(*SHEET_KEYS, "first_period", "last_period", "periods",
-                                            "report_rows", "fact_rows")
+    counts = {"periods": "int", "report_rows": "bigint", "fact_rows": "bigint"}
+    return ok.join(prof, SHEET_KEYS, "left").select(
+        *SHEET_KEYS, "first_period", "last_period", *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in counts.items()])
 
 
 def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:

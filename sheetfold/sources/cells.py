@@ -83,9 +83,10 @@ def missing_entries(cells: DataFrame, manifest: DataFrame, sheets: DataFrame | N
 
 def warn_missing(cells: DataFrame, manifest: DataFrame, show: int = 20, sheets: DataFrame | None = None) -> list:
     """Log a warning naming manifest entries with no cells; returns the first few."""
-    rows = missing_entries(cells, manifest, sheets).take(show + 1)
+    missing = missing_entries(cells, manifest, sheets)
+    rows = missing.take(show + 1)
     if rows:
         names = ", ".join(f"{r.workbook}[{r.sheet}]" for r in rows[:show])
-        more = " and more" if len(rows) > show else ""
-        log.warning("skipping %s manifest entries with no cells: %s%s", len(rows[:show]), names, more)
+        count, more = (missing.count(), " and more") if len(rows) > show else (len(rows), "")
+        log.warning("skipping %s manifest entries with no cells: %s%s", count, names, more)
     return rows[:show]
