@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import fact_value, normalize_label
+from sheetfold.operators.reshape import ensure_long_format
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,18 @@ RTOL, ATOL = 1e-5, 1e-8
 LEVEL_COLS = [f"l{k}" for k in range(1, MAX_LEVELS + 1)]
 
 
-def label_rows(df: DataFrame, graph: str, spec: FlowSpec) -> DataFrame:
-    """Detail rows of one graph with normalised labels l1..l3, parsed values and the root."""
+def label_rows(df: DataFrame, graph: str, spec: FlowSpec, keep_totals: bool = False) -> DataFrame:
+    """Detail rows of one graph with normalised labels l1..l3, parsed values and the root.
+
+    The facts may have one column per year instead of year and value. ``keep_totals`` takes
+    the published subtotals along.
+    """
+    df = ensure_long_format(df)
     cols = df.columns
     labels = [normalize_label(c) if c in cols else F.lit(None).cast("string") for c in spec.levels]
     labels += [F.lit(None).cast("string")] * (MAX_LEVELS - len(labels))
     flag = F.coalesce(F.col("total_flag"), F.lit(False)) if "total_flag" in cols else F.lit(False)
-    return df.filter(~flag).select(
+    return df.filter(F.lit(keep_totals) | ~flag).select(
         F.lit(graph).alias("graph"),
         F.lit(spec.root).alias("root"),
         normalize_label("province_territory").alias("province_territory"),
@@ -76,9 +82,9 @@ def _union(frames):
     return out
 
 
-def label_rows_all(tables: dict, specs: dict = FLOW_SPECS) -> DataFrame:
+def label_rows_all(tables: dict, specs: dict = FLOW_SPECS, keep_totals: bool = False) -> DataFrame:
     """Normalised detail rows of every graph whose facts are given (zeros kept)."""
-    return _union([label_rows(tables[g], g, s) for g, s in specs.items() if g in tables])
+    return _union([label_rows(tables[g], g, s, keep_totals) for g, s in specs.items() if g in tables])
 
 
 def label_paths(rows: DataFrame) -> DataFrame:
@@ -133,6 +139,11 @@ def edge_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
+def table_edges(tables: dict, keep_totals: bool = False) -> DataFrame:
+    """Weighted edges straight from fact tables, long or wide, with or without published subtotals."""
+    return flow_edges(prepare(label_paths(label_rows_all(tables, keep_totals=keep_totals))))
+
+
 def flow_edges(prepared: DataFrame) -> DataFrame:
     """Edge values summed per graph, province, year, level, source and target.
 
@@ -220,18 +231,11 @@ class ReconciliationError(ValueError):
     """A graph's edges do not add up to the facts they came from."""
 
 
-def check_reconciliation(levels: DataFrame, totals: DataFrame, show: int = 20) -> None:
-    """Raise listing the first mismatches, if any."""
-    bad = levels.filter(~F.col("ok")).select(
-        F.concat_ws(" ", "graph", F.lit("level"), F.col("level").cast("string"), "label",
-                    F.lit("facts"), F.col("fact_total").cast("string"),
-                    F.lit("edges"), F.col("edge_total").cast("string")).alias("m")
-    ).unionByName(totals.filter(~F.col("ok")).select(
-        F.concat_ws(" ", "graph", F.lit("total facts"), F.col("fact_total").cast("string"),
-                    F.lit("edges"), F.col("edge_total").cast("string")).alias("m")
-    )).take(show)
-    if bad:
-        raise ReconciliationError("graph does not reconcile: " + "; ".join(r.m for r in bad))
+def mismatches(levels: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every label total and graph total (level 0, no label) whose edges and facts differ."""
+    whole = totals.select("graph", F.lit(0).alias("level"), F.lit(None).cast("string").alias("label"),
+                          "fact_total", "edge_total", "ok")
+    return levels.unionByName(whole).filter(~F.col("ok")).drop("ok")
 
 
 def facet_values(edges: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def backfill_office(rows: DataFrame) -> DataFrame:
     )
 
 
-def trim_footer(rows: DataFrame, keep_total_row: bool = True) -> DataFrame:
-    """Cut each sheet after its last 'total' row (flat layout: that row too).
+def trim_footer(rows: DataFrame, keep_total_row: bool = True, keep_footer: bool = False) -> DataFrame:
+    """Cut each sheet after its last 'total' row (flat layout: that row too), unless ``keep_footer``.
 
     Adds ``grand_total``: the row is the sheet's last 'total' row.
     """
@@ -93,7 +93,8 @@ def trim_footer(rows: DataFrame, keep_total_row: bool = True) -> DataFrame:
     t = F.max(F.when(is_total_label("key_label"), F.col("row_idx"))).over(_sheet())
     out = rows.withColumn("_t", t)
     keep = (
-        F.col("_t").isNull()
+        F.lit(keep_footer)
+        | F.col("_t").isNull()
         | (F.col("row_idx") < F.col("_t"))
         | ((F.col("row_idx") == F.col("_t")) & (_S != "hc") & F.lit(keep_total_row))
     )
@@ -248,10 +249,10 @@ def finish_labels(rows: DataFrame) -> DataFrame:
     ).drop("c1", "c2", "c3")
 
 
-def recover_hierarchy(body: DataFrame) -> DataFrame:
+def recover_hierarchy(body: DataFrame, keep_footer: bool = False) -> DataFrame:
     """All stages from a sliced body to labelled, flagged report rows."""
     rows = backfill_office(body)
-    rows = trim_footer(rows)
+    rows = trim_footer(rows, keep_footer=keep_footer)
     rows = drop_stray_rows(rows)
     rows = normalize_levels(rows)
     rows = backfill_labels(rows)

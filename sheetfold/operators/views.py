@@ -24,6 +24,9 @@ LABEL_WIDTH = 60
 CRUMB_DEPTH = 4
 # Steps a branch colour travels below a top-level node.
 COLOUR_DEPTH = 3
+# Steps from a top-level node to the source of an edge that takes its colour, and the colour of other edges.
+EDGE_COLOUR_DEPTH = 2
+EDGE_DEFAULT_COLOUR = "#ccc"
 # Position-based level guess for nodes no edge places: largest node id of levels 1 and 2.
 LEVEL_GUESS = ((1, 1), (5, 2))
 
@@ -187,21 +190,44 @@ def share_of_parent(se: DataFrame, values: DataFrame) -> DataFrame:
     return out.select(*SLICE, "node", "share_parent", share.alias("share"))
 
 
+def last_branches(se: DataFrame, colours: DataFrame, roots: DataFrame, steps: int) -> DataFrame:
+    """The last top-level branch, by first order of its root edge, that reaches each slice node
+    within ``steps`` edges: columns node and branch (branch_order, colour).
+
+    A node is reached within k steps if it tops a branch or follows a node reached within
+    k - 1, so each step keeps one branch per node.
+    """
+    e = se.select(*SLICE, "source", F.col("target").alias("node"))
+    r = roots.select("graph", F.col("root").alias("source"))
+    cmap = colours.select("graph", F.col("label").alias("target"), "colour")
+    tops = se.join(r, ["graph", "source"], "left_semi").join(cmap, ["graph", "target"]).select(
+        *SLICE, F.col("target").alias("node"), F.struct(F.col("first_order").alias("branch_order"), "colour").alias("branch"))
+    reached = tops
+    for _ in range(steps):
+        onward = reached.withColumnRenamed("node", "source").join(e, [*SLICE, "source"]).select(*SLICE, "node", "branch")
+        reached = tops.unionByName(onward).groupBy(*SLICE, "node").agg(F.max("branch").alias("branch"))
+    return reached
+
+
+def color_slice_edges(se: DataFrame, values: DataFrame, colours: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pruned slice edges with the colour of the last branch that holds them: a root edge belongs to
+    its target's branch, any other edge to the branches that reach its source in two steps."""
+    r = roots.select("graph", F.col("root").alias("source"), F.lit(True).alias("from_root"))
+    own = colours.select("graph", F.col("label").alias("target"), F.col("colour").alias("own_colour"))
+    kept = prune_graph(se, values).select(*SLICE, "source", "target").join(
+        se.select(*SLICE, "source", "target", "value", "first_order"), [*SLICE, "source", "target"])
+    reached = last_branches(se, colours, roots, EDGE_COLOUR_DEPTH).withColumnRenamed("node", "source")
+    j = kept.join(reached, [*SLICE, "source"], "left").join(r, ["graph", "source"], "left").join(own, ["graph", "target"], "left")
+    top = F.when(F.col("from_root") & F.col("own_colour").isNotNull(),
+                 F.struct(F.col("first_order").alias("branch_order"), F.col("own_colour").alias("colour")))
+    return j.select(*SLICE, "source", "target", "value",
+                    F.coalesce(F.greatest("branch", top)["colour"], F.lit(EDGE_DEFAULT_COLOUR)).alias("colour"))
+
+
 def propagate_branch_color(se: DataFrame, values: DataFrame, colours: DataFrame, roots: DataFrame) -> DataFrame:
     """Colour of each positive slice node: the colour of the last visited top-level
     branch (by first order of its root edge) reaching it within three steps."""
-    e = se.select(*SLICE, "source", "target")
-    r = roots.select("graph", F.col("root").alias("source"))
-    cmap = colours.select("graph", F.col("label").alias("target"), "colour")
-    branches = se.join(r, ["graph", "source"], "left_semi").join(cmap, ["graph", "target"]).select(
-        *SLICE, F.col("target").alias("node"), F.col("first_order").alias("branch_order"), "colour")
-    reach = branches
-    frontier = branches
-    for _ in range(COLOUR_DEPTH):
-        frontier = frontier.withColumnRenamed("node", "source").join(e, [*SLICE, "source"]).select(
-            *SLICE, F.col("target").alias("node"), "branch_order", "colour").distinct()
-        reach = reach.unionByName(frontier)
-    best = reach.groupBy(*SLICE, "node").agg(F.max_by("colour", "branch_order").alias("bcolour"))
+    best = last_branches(se, colours, roots, COLOUR_DEPTH).select(*SLICE, "node", F.col("branch.colour").alias("bcolour"))
     rootn = roots.select("graph", F.col("root").alias("node"), F.lit(True).alias("is_root"))
     out = positive_nodes(values).select(*SLICE, "node").join(best, [*SLICE, "node"], "left").join(
         rootn, ["graph", "node"], "left")

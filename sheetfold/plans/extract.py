@@ -47,9 +47,10 @@ class Extraction:
 
 
 def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS,
-                    sheet_names: DataFrame | None = None) -> Extraction:
+                    sheet_names: DataFrame | None = None, keep_footer: bool = False) -> Extraction:
     """Plan the extraction of every manifest sheet of ``streams``.
 
+    ``keep_footer`` keeps what is printed below each sheet's last 'Total' row.
     ``sheet_names`` may pass a stored list of the (workbook, sheet) pairs with cells.
     """
     sheet_names = materialize(sheet_list(cells), "sheet_names") if sheet_names is None else sheet_names
@@ -62,20 +63,21 @@ def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS,
                           "layouts")
     bcells = body_cells(cells, layouts)
     body = slice_body_rows(bcells)
-    rows = recover_hierarchy(body)
+    rows = recover_hierarchy(body, keep_footer)
     good = layouts.filter(F.col("reason").isNull())
     facts = unpivot_periods(rows, good, bcells).select(*FACT_ROW_COLUMNS)
     return Extraction(cells, manifest, sheet_names, sheets, layouts, bcells, body, rows, facts)
 
 
-def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True) -> Extraction:
+def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True,
+                    keep_footer: bool = False) -> Extraction:
     """Read report_cells and sheet_manifest from ``data_dir`` and plan the extraction."""
     cells = read_table(spark, data_dir, "report_cells")
     manifest = read_table(spark, data_dir, "sheet_manifest")
     names = materialize(sheet_list(cells), "sheet_names")
     if warn:
         warn_missing(cells, manifest, sheets=names)
-    return plan_extraction(cells, manifest, streams, names)
+    return plan_extraction(cells, manifest, streams, names, keep_footer)
 
 
 def stream_facts(facts: DataFrame, stream: str, keep_position: bool = True) -> DataFrame:

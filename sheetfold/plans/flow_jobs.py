@@ -117,7 +117,7 @@ def sink_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per graph, written as one file per graph."""
     fp = load_flows(spark, data_dir)
     docs = G.graph_documents(fp.nodes, fp.ordered, fp.colours)
-    path = f"{output_root(spark)}/graphs"
+    path = f"{output_root(spark)}/all_graphs"  # apart from those that reconcile with their facts
     docs.write.mode("overwrite").parquet(path + "_table")
     written = spark.read.parquet(path + "_table")
     write_graph_json(written, path)
@@ -127,21 +127,20 @@ def sink_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_flow_graphs(spark: SparkSession, tables: dict, on_mismatch: str = "raise") -> tuple:
     """Build, reconcile and export graphs.
 
-    ``on_mismatch``: 'raise' fails on the first graph that does not reconcile;
-    'skip' writes documents only for graphs that reconcile and records the others
-    in a mismatch table. Returns (ordered edges, names of graphs that failed).
+    Every total that differs goes to the table ``graph_mismatches``. Then, ``on_mismatch``: 'raise'
+    fails if there is any; 'skip' writes documents only for graphs that reconcile.
+    Returns (ordered edges, names of graphs that failed).
     """
     fp = plan_flows(tables)
     root = output_root(spark)
-    levels = G.reconcile_levels(fp.prepared, fp.edges)
-    totals = G.reconcile_total(fp.prepared, fp.edges)
-    bad = levels.filter(~F.col("ok")).select("graph").unionByName(totals.filter(~F.col("ok")).select("graph"))
-    failed = sorted({r.graph for r in bad.distinct().collect()})
+    bad = G.mismatches(G.reconcile_levels(fp.prepared, fp.edges), G.reconcile_total(fp.prepared, fp.edges))
+    bad.write.mode("overwrite").parquet(f"{root}/graph_mismatches")
+    failed = sorted(r.graph for r in spark.read.schema(bad.schema).parquet(f"{root}/graph_mismatches").select("graph").distinct().collect())
     if failed:
+        message = f"graphs not reconciled, documents not written: {', '.join(failed)}; all differences are in {root}/graph_mismatches"
         if on_mismatch == "raise":
-            G.check_reconciliation(levels, totals)
-        log.warning("graphs not reconciled, documents not written: %s", ", ".join(failed))
-        levels.filter(~F.col("ok")).write.mode("overwrite").parquet(f"{root}/graph_mismatches")
+            raise G.ReconciliationError(message)
+        log.warning(message)
     docs = G.graph_documents(fp.nodes, fp.ordered, fp.colours).filter(~F.col("graph").isin(*failed))
     write_graph_json(docs, f"{root}/graphs")
     return fp.ordered, failed
@@ -218,6 +217,12 @@ def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.node_labels(se, vals, V.share_of_parent(se, vals))
 
 
+def color_slice_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges of every slice with the colour of the top-level branch they belong to."""
+    fp = load_flows(spark, data_dir)
+    return V.color_slice_edges(fp.slice_edges, fp.values, fp.colours, fp.roots)
+
+
 def zero_flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph labels carrying no flow, per slice."""
     fp = load_flows(spark, data_dir)

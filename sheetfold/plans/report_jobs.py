@@ -33,7 +33,7 @@ from sheetfold.session import output_root
 from sheetfold.sources.cells import SHEET_KEYS, entry_matches, manifest_entries, scan_workbook_cells as _scan
 from sheetfold.sources.cells import sheet_streams
 from sheetfold.sources.sinks import write_fact_csv
-from sheetfold.sources.tables import FACT_COLUMNS, STREAMS, read_table
+from sheetfold.sources.tables import FACT_COLUMNS, FACT_TABLES, STREAMS, read_table, table_path
 
 POS = ["workbook", "sheet", "row_idx"]
 
@@ -260,21 +260,29 @@ def unpivot_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 # Extraction jobs ----------------------------------------------------------------------------
 
 
-def facts_path(spark: SparkSession, streams=STREAMS) -> str:
-    """Folder of the facts an extraction of ``streams`` writes (one folder per stream set,
-    so jobs over different streams never replace each other's output)."""
-    return f"{output_root(spark)}/facts/{'_'.join(streams)}"
+def facts_path(spark: SparkSession, name: str) -> str:
+    """Folder of the facts an extraction writes (one folder per name, so jobs over different
+    streams never replace each other's output)."""
+    return f"{output_root(spark)}/facts/{name}"
 
 
-def run_extraction(spark: SparkSession, data_dir: str, streams=STREAMS):
-    """Extract the sheets of ``streams``, write their facts (replacing those streams
-    only) and return (extraction plan, written facts)."""
-    ex = load_extraction(spark, data_dir, streams)
-    path = facts_path(spark, streams)
-    ex.facts.write.mode("overwrite").partitionBy("stream").parquet(path)
-    rejected = rejected_sheets(ex.layouts)
-    rejected.write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine_{'_'.join(streams)}")
-    return ex, read_written_facts(spark, path, ex.facts.schema, streams)
+def run_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, keep_footer: bool = False):
+    """Extract the sheets of ``streams``, write their facts and return (extraction plan, written facts).
+
+    Besides the fact rows with their places, each stream gets its own fact table in published
+    column order, ``<stream>_facts.parquet`` under ``fact_tables``: a folder that the rollup
+    and graph jobs take as their input.
+    """
+    ex = load_extraction(spark, data_dir, streams, keep_footer=keep_footer)
+    name = "_".join(streams) + "_with_footers" * keep_footer
+    ex.facts.write.mode("overwrite").partitionBy("stream").parquet(facts_path(spark, name))
+    rejected_sheets(ex.layouts).write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine_{name}")
+    facts = read_written_facts(spark, facts_path(spark, name), ex.facts.schema, streams)
+    if not keep_footer:
+        for s in streams:
+            stream_facts(facts, s, keep_position=False).write.mode("overwrite").parquet(
+                table_path(f"{output_root(spark)}/fact_tables", FACT_TABLES[s]))
+    return ex, facts
 
 
 def _stream_output(facts: DataFrame, stream: str, with_stream: bool = False) -> DataFrame:
@@ -295,6 +303,12 @@ def extract_annual_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
         "workbook", "sheet", "row_idx", "stream", *FACT_COLUMNS["imp"])
 
 
+def extract_annual_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual report sheets (imp, tfw) to long facts, with everything below the last Total row kept."""
+    _, facts = run_extraction(spark, data_dir, ("imp", "tfw"), keep_footer=True)
+    return facts.select("workbook", "sheet", "row_idx", "stream", *FACT_COLUMNS["imp"])
+
+
 def extract_flat_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat monthly report sheets (hc) to counts by country and month."""
     _, facts = run_extraction(spark, data_dir, ("hc",))
@@ -313,13 +327,20 @@ def extract_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_output(facts, "study")
 
 
-def extraction_audit(ex, facts: DataFrame) -> DataFrame:
-    """One row per distinct manifest entry: 'missing', 'rejected' or 'ok' and facts written."""
+def sheet_fact_counts(facts: DataFrame) -> DataFrame:
+    """Number of fact rows of each sheet that has any."""
+    return facts.groupBy(*SHEET_KEYS).agg(F.count("*").alias("n"))
+
+
+def extraction_audit(ex, counts: DataFrame) -> DataFrame:
+    """One row per distinct manifest entry: 'missing', 'rejected' or 'ok' and facts written.
+
+    ``counts`` holds the fact rows of each sheet (see ``sheet_fact_counts``).
+    """
     matches = entry_matches(ex.cells, ex.manifest, ex.sheet_names)
     rej = rejected_sheets(ex.layouts).select(
         "workbook", F.col("sheet").alias("matched_sheet"), "stream", F.lit(True).alias("is_rejected"))
-    counts = facts.groupBy("workbook", F.col("sheet").alias("matched_sheet"), "stream").agg(
-        F.count("*").alias("n"))
+    counts = counts.select("workbook", F.col("sheet").alias("matched_sheet"), "stream", "n")
     j = matches.join(rej, ["workbook", "matched_sheet", "stream"], "left").join(
         counts, ["workbook", "matched_sheet", "stream"], "left")
     agg = j.groupBy("workbook", "sheet", "stream").agg(
@@ -339,7 +360,7 @@ def extract_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     ex, facts = run_extraction(spark, data_dir, STREAMS)
     for s in STREAMS:
         write_fact_csv(stream_facts(facts, s, keep_position=False), f"{output_root(spark)}/csv/{s}")
-    audit = extraction_audit(ex, facts)
+    audit = extraction_audit(ex, sheet_fact_counts(facts))
     path = f"{output_root(spark)}/extraction_audit"
     audit.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -366,10 +387,10 @@ def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet: data cells that are suppressed, blank, numeric or junk."""
     ex = load_extraction(spark, data_dir, warn=False)
     pos = unpivot_periods(_kept(ex.body), ex.layouts.filter(F.col("header_row").isNotNull()), ex.bcells)
-    kind = count_kind(F.col("text"))
-    return pos.groupBy(*SHEET_KEYS).agg(
-        *[F.count_if(kind == k).cast("bigint").alias(k) for k in ("suppressed", "blank", "numeric", "junk")]
-    )
+    kind, kinds = count_kind(F.col("text")), ("suppressed", "blank", "numeric", "junk")
+    counts = pos.groupBy(*SHEET_KEYS).agg(*[F.count_if(kind == k).cast("bigint").alias(k) for k in kinds])
+    sheets = ex.layouts.filter(F.col("header_row").isNotNull()).select(*SHEET_KEYS)
+    return sheets.join(counts, SHEET_KEYS, "left").fillna(0, list(kinds))
 
 
 def sheet_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
