@@ -163,3 +163,19 @@ SELECT p.stream, p.province_territory, p.category_1, p.category_2, p.category_3,
                         AND (p.lvl < 3 OR d.k3 IS NOT DISTINCT FROM p.k3)), 0) AS BIGINT) AS gap
 FROM pubk p
 """
+
+_BY_PROVINCE = " UNION ALL ".join(
+    f"""SELECT '{s}' AS stream, year, {value_sql('value')} AS value, {label_sql('province_territory')} AS label
+    FROM {s}_facts WHERE NOT coalesce(total_flag, false) AND year IS NOT NULL""" for s in ("pr", "imp", "tfw", "asylum", "study"))
+
+PROVINCE_TRENDS_SQL = f"""
+WITH sums AS (
+  SELECT stream, CASE WHEN label IS NULL OR lower(label) LIKE '%not stated%' THEN 'Not stated' ELSE label END AS province,
+         year, CAST(sum(value) AS BIGINT) AS value
+  FROM ({_BY_PROVINCE}) GROUP BY ALL),
+whole AS (SELECT stream, year, CAST(sum(value) AS BIGINT) AS total FROM sums GROUP BY ALL)
+SELECT s.stream, s.province, s.year, s.value, CASE WHEN total <> 0 THEN s.value / total END AS share,
+       p.value AS previous, s.value - p.value AS change
+FROM sums s JOIN whole USING (stream, year)
+LEFT JOIN sums p ON p.stream = s.stream AND p.province = s.province AND p.year = s.year - 1
+"""
