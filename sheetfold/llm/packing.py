@@ -42,7 +42,16 @@ def load_encoder(path: str):
     special = {t["content"]: t["id"] for t in said["added_tokens"]}
     ranks = {bytes(shown[c] for c in token): i for token, i in said["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode(text, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for the fast encoder
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:

@@ -17,7 +17,7 @@ ODD = ["", " ", "a  b\n\n c\t", "x<|endoftext|>y", "don't 123abc 中文 é́ 
 
 def test_ids_equal_the_tokenizers_library():
     encode, library = load_encoder(PATH), Tokenizer.from_file(PATH)
-    for text in ODD:
+    for text in [*ODD, "a" + " " * 1_000_000 + "b"]:
         assert encode(text) == library.encode(text, add_special_tokens=False).ids, text
 
 
