@@ -24,8 +24,9 @@ EMPTY_COUNT_TOKENS = ("", "nan", "None")
 def truncate_decimal(text_col) -> Column:
     """Integer part of decimal text (truncation toward zero), or null if not a number."""
     t = _c(text_col)
+    # Most texts are plain integers, for which a cast is much faster than the pattern.
     # regexp_extract gives '' when the text is not a decimal number, and '' casts to null.
-    return F.regexp_extract(t, DECIMAL_PATTERN, 1).try_cast("bigint")
+    return F.coalesce(t.try_cast("bigint"), F.regexp_extract(t, DECIMAL_PATTERN, 1).try_cast("bigint"))
 
 
 def count_text(col) -> Column:
@@ -43,10 +44,10 @@ def clean_count(col, trim_before_token: bool = True) -> Column:
     """
     t = count_text(col)
     raw_token = F.translate(_c(col), THOUSANDS_SEPARATORS, "") if not trim_before_token else t
-    return (
-        F.when(raw_token == SUPPRESSED_TOKEN, F.lit(SUPPRESSED_VALUE).cast("bigint"))
-        .otherwise(F.coalesce(truncate_decimal(t), F.lit(0).cast("bigint")))
-    )
+    return F.coalesce(
+        _c(col).try_cast("bigint"),
+        F.when(raw_token == SUPPRESSED_TOKEN, F.lit(SUPPRESSED_VALUE).cast("bigint")),
+        truncate_decimal(t), F.lit(0).cast("bigint"))
 
 
 def count_kind(col) -> Column:

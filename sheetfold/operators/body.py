@@ -1,14 +1,16 @@
-"""Report bodies: rows below the header with named label columns and data cells."""
+"""Report bodies: rows below the header with their label columns and packed data cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.operators.layout import MAX_DEPTH
+from sheetfold.functions import clean_count, ustrip
+from sheetfold.functions.numbers import SUPPRESSED_TOKEN
+from sheetfold.operators.rules import MAX_DEPTH
 
 LABEL_COLS = [f"label_{k}" for k in range(MAX_DEPTH)]
-# Rows of one sheet are keyed by the sheet's 64-bit id and their row position.
+# Rows of one sheet are keyed by the 64-bit id of the sheet and its layout, and their row position.
 ROW_KEYS = ["sheet_id", "row_idx"]
 
 
@@ -17,66 +19,42 @@ def body_layouts(layouts: DataFrame) -> DataFrame:
     return layouts.filter(F.col("header_row").isNotNull() & F.col("depth").between(1, MAX_DEPTH))
 
 
-def body_cells(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Cells below each sliceable sheet's header, keyed by sheet_id.
+def cell_count(text: Column, padded_token_counts: Column) -> Column:
+    """The count of a data cell; whether a padded suppression token counts is up to the layout."""
+    padded = ~padded_token_counts & ustrip(text).eqNullSafe(SUPPRESSED_TOKEN) & (text != SUPPRESSED_TOKEN)
+    return F.when(padded, F.lit(0).cast("bigint")).otherwise(clean_count(text))
 
-    Only the sheet's small layout fields are joined to each cell (one row per sheet,
-    broadcast while the layout table is under the broadcast threshold); the long
-    workbook and sheet names are dropped right after.
-    """
-    lay = body_layouts(layouts).select("workbook", "sheet", "sheet_id", "stream", "header_row", "depth",
-                                       "first_data_col")
-    j = cells.join(lay, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row"))
-    return j.select("sheet_id", "stream", "depth", "first_data_col", "row_idx", "col_idx", "text")
 
+def slice_body(cells: DataFrame, layouts: DataFrame, cell: Column | None = None, keep: Column | None = None, all_columns: bool = False) -> DataFrame:
+    """One row per sheet row below the header that holds at least one cell.
 
-def slice_body_rows(bcells: DataFrame) -> DataFrame:
-    """One row per sheet row below the header holding at least one cell, with its raw
-    labels label_0..label_3 (columns left of the depth).
+    Columns: sheet_id, its layout ``rule``, depth, row_idx, label_0 to label_3 (raw text, null from the depth on) and
+    ``cells``, a map from the sheet's period columns (with ``all_columns``, from all its data columns) to
+    ``cell``: by default the count, without zeros, which most blank cells stand for. ``cell`` and ``keep``, which
+    says which values of it, named ``cell``, the map holds, are expressions over ``text`` and ``padded_token_counts``.
 
-    Row identity is a distinct over integer keys; labels are aggregated from the
-    label-column cells only, a small share of all cells.
+    Cells move once, to the task of their sheet, and every later step on the rows of a sheet finds
+    them there. Only small fields of the layouts (one row per sheet) are joined to each cell.
     """
-    rows = bcells.select("sheet_id", "stream", "depth", "row_idx").distinct()
-    lab = bcells.filter(F.col("col_idx") < F.col("depth")).groupBy(*ROW_KEYS).agg(*[
-        F.max(F.when(F.col("col_idx") == k, F.col("text"))).alias(f"label_{k}") for k in range(MAX_DEPTH)
-    ])
-    return rows.join(lab, ROW_KEYS, "left")
-
-
-def data_cell_values(bcells: DataFrame) -> DataFrame:
-    """Cells from each sheet's first data column on: (sheet_id, row_idx, col_idx, text)."""
-    return bcells.filter(F.col("col_idx") >= F.col("first_data_col")).select(*ROW_KEYS, "col_idx", "text")
-
-
-def period_cells(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
-    """Every (row, period column) of each row's sheet with the cell text (null when
-    the cell is absent), and the sheet's workbook and sheet names.
-
-    The grid comes from exploding the sheet's small period array on each row; the
-    texts come from one equi-join with the data cells on integer keys, so a blank
-    cell still yields its grid position.
-    """
-    per = layouts.select("sheet_id", "workbook", "sheet", "periods")
-    # Report rows are few and small next to their grid (tens to hundreds of periods per
-    # row), and adaptive execution packs them into few partitions; spread them evenly
-    # before expanding so the grid is built in parallel.
-    grid = rows.repartition("sheet_id", "row_idx").join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
-    # A sheet position holds one cell (report_cells never repeats a row), so this is a
-    # one-to-one match per grid position.
-    return grid.join(data_cell_values(bcells), [*ROW_KEYS, "col_idx"], "left")
-
-
-def cells_map(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
-    """Rows with ``cells``: a map from each data (period) column to its text."""
-    per = layouts.select("sheet_id", F.inline("periods")).select("sheet_id", "col_idx")
-    present = data_cell_values(bcells).join(per, ["sheet_id", "col_idx"])
-    m = present.groupBy(*ROW_KEYS).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("col_idx", "text")))).alias("cells"))
-    out = rows.join(m, ROW_KEYS, "left")
-    return out.withColumn("cells", F.coalesce(F.col("cells"), F.create_map().cast("map<int,string>")))
+    lay = body_layouts(layouts).select(
+        "workbook", "sheet", "sheet_id", "header_row", "depth", "first_data_col", "rule.padded_token_counts",
+        F.transform("periods", lambda p: p["col_idx"]).alias("period_cols"))
+    if cell is None:
+        cell = cell_count(F.col("text"), F.col("padded_token_counts"))
+        keep = F.col("cell") != 0
+    c = F.col("col_idx")
+    is_data = (c >= F.col("first_data_col")) if all_columns else F.array_contains("period_cols", c)
+    found = cells.join(lay, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row")).select(
+        "sheet_id", "depth", "row_idx", "col_idx", is_data.alias("is_data"), "padded_token_counts",
+        F.when(is_data | (c < F.col("depth")), F.col("text")).alias("text"))
+    found = found.repartition("sheet_id").withColumn("cell", F.when(F.col("is_data"), cell))
+    kept = F.col("is_data") & (F.lit(True) if keep is None else keep)
+    rows = found.groupBy("sheet_id", "depth", "row_idx").agg(
+        *[F.max(F.when((c == k) & (F.col("depth") > k), F.col("text"))).alias(name) for k, name in enumerate(LABEL_COLS)],
+        F.map_from_entries(F.collect_set(F.when(kept, F.struct("col_idx", "cell")))).alias("cells"))
+    return rows.join(layouts.select("sheet_id", "rule"), "sheet_id")
 
 
 def with_names(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Attach workbook and sheet names to rows keyed by sheet_id."""
-    return rows.join(layouts.select("sheet_id", "workbook", "sheet"), "sheet_id")
+    """Attach workbook, sheet and stream names to rows keyed by sheet_id."""
+    return rows.join(layouts.select("sheet_id", "workbook", "sheet", "stream"), "sheet_id")

@@ -163,13 +163,20 @@ def label_ids(nodes: DataFrame) -> DataFrame:
 
 def order_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with source and target ids and their 1-based export position per graph:
-    by year, province, source id, target id, then level."""
+    by year, province, source id, target id, then level.
+
+    Edges are numbered within their year and province, after the number of edges in all earlier
+    ones, so no task sorts a whole graph; only the counts, one per year and province, lie together.
+    """
     ids = label_ids(nodes)
     s = ids.select("graph", F.col("label").alias("source"), F.col("label_id").alias("source_id"))
     t = ids.select("graph", F.col("label").alias("target"), F.col("label_id").alias("target_id"))
-    e = edges.join(s, ["graph", "source"]).join(t, ["graph", "target"])
-    w = Window.partitionBy("graph").orderBy("year", "province_territory", "source_id", "target_id", "level")
-    return e.withColumn("edge_order", F.row_number().over(w).cast("bigint"))
+    group = ["graph", "year", "province_territory"]
+    earlier = Window.partitionBy("graph").orderBy("year", "province_territory").rowsBetween(Window.unboundedPreceding, -1)
+    starts = edges.groupBy(*group).agg(F.count("*").alias("n")).select(*group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    e = edges.join(s, ["graph", "source"]).join(t, ["graph", "target"]).join(starts, group)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("source_id", "target_id", "level"))
+    return e.withColumn("edge_order", F.col("before") + place).drop("before")
 
 
 def rank_category_colors(paths: DataFrame) -> DataFrame:
@@ -277,3 +284,48 @@ def graph_documents(nodes: DataFrame, ordered: DataFrame, colours: DataFrame) ->
         F.size("links").cast("bigint").alias("n_links"),
         F.to_json(F.struct("nodes", "links", "colors")).alias("document"),
     )
+
+
+# Rows that one part of an exported document holds at most.
+PART_ROWS = 10_000
+
+
+def document_parts(graphs: DataFrame, nodes: DataFrame, ordered: DataFrame, colours: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The JSON document of each graph in ``graphs`` as numbered parts: graph, part, text.
+
+    Joined in order, a graph's parts are one document like that of ``graph_documents``, however long it
+    is: nodes, colours and links are each cut into blocks of ``part_rows``, which different tasks write.
+    """
+    def quoted(col: str) -> F.Column:
+        listed = F.to_json(F.array(col))
+        return F.substr(listed, F.lit(2), F.length(listed) - 2)
+
+    link = F.to_json(F.struct("source", "target", "value", "province_territory", F.col("year").cast("string").alias("year")))
+    entries = [
+        (1, nodes, F.col("node_id").cast("bigint"), quoted("label")),
+        (3, colours, F.col("rank").cast("bigint") - 1, F.concat(quoted("label"), F.lit(":"), quoted("colour"))),
+        (5, ordered, F.col("edge_order") - 1, link),
+    ]
+    frame = F.array(*[F.struct(F.lit(section).alias("section"), F.lit(0).cast("bigint").alias("block"), F.lit(text).alias("text"))
+                      for section, text in ((0, '{"nodes":['), (2, '],"colors":{'), (4, '},"links":['), (6, "]}"))])
+    parts = graphs.select("graph", F.inline(frame))
+    for section, rows, position, text in entries:
+        placed = rows.select("graph", position.alias("position"), text.alias("entry"))
+        blocks = placed.groupBy("graph", F.floor(F.col("position") / part_rows).alias("block")).agg(
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "entry"))), lambda x: x["entry"]), ",").alias("text"))
+        parts = parts.unionByName(blocks.select("graph", F.lit(section).alias("section"), "block",
+                                                F.concat(F.when(F.col("block") > 0, ",").otherwise(""), "text").alias("text")))
+    counts = parts.select("graph", "section", "block")
+    number = counts.withColumn("part", F.row_number().over(Window.partitionBy("graph").orderBy("section", "block")))
+    return parts.join(number, ["graph", "section", "block"]).select("graph", "part", "text")
+
+
+def document_links(parts: DataFrame) -> DataFrame:
+    """The links of documents read back from their parts, with their position in the document's list."""
+    schema = "array<struct<source:string,target:string,value:bigint,province_territory:string,year:string>>"
+    text = F.ltrim(F.col("text"), F.lit(","))
+    links = parts.where(text.startswith('{"source":')).select("graph", "part", F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema).alias("links"))
+    earlier = Window.partitionBy("graph").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = links.select("graph", "part", F.coalesce(F.sum(F.size("links")).over(earlier), F.lit(0)).alias("before"))
+    return links.join(before, ["graph", "part"]).select("graph", "before", F.posexplode("links").alias("at", "link")).select(
+        "graph", (F.col("before") + F.col("at") + 1).alias("position"), "link.*")

@@ -8,9 +8,10 @@ in files is irrelevant, one window partition holds at most one sheet's rows
 (bounded by the worksheet row limit), and all windows share the partitioning of
 the body's single shuffle, so they add sorts but no exchanges.
 
-Stages, in order: ``backfill_office`` (office layout), ``trim_footer``,
+Stages, in order: ``backfill_office``, ``trim_footer``,
 ``drop_stray_rows``, ``normalize_levels``, ``backfill_labels``,
-``candidate_level``, ``flag_subtotals``, ``finish_labels``.
+``candidate_level``, ``flag_subtotals``, ``finish_labels``. What each does to a row is
+up to the ``rule`` of its layout (see ``rules``), which each body row carries.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from sheetfold.functions.text import WS_CLASS
 from sheetfold.functions import (
     blank_to_null,
-    in_ci,
     is_blank,
     is_total_label,
     strip_dash_total,
     strip_total_suffix,
     ustrip,
 )
+from sheetfold.operators.rules import MAX_DEPTH
+
 
 def _down():
     return Window.partitionBy("sheet_id").orderBy("row_idx")
@@ -51,111 +53,108 @@ def _up(*extra):
     )
 
 
-HIERARCHY_STREAMS = ("pr", "imp", "tfw", "study")
 # Label text exported for a missing value, dropped from bodies.
 STRAY_TOKENS = ("", "nan", "NaN", "None")
-# Repeated header labels found inside bodies.
-FLAT_HEADER_LABEL = "Country of Citizenship"
-HIERARCHY_HEADER_LABELS = ("province", "territory")
-# Office row that is a detail row although it has no province.
-OTHER_OFFICES = "other offices"
-# Level-report row kept as a detail row with a not-stated level.
-ANOMALY_PROVINCE = "Province/territory not stated Total"
-ANOMALY_LEVEL = "Education level not stated"
 NOT_STATED = "Not stated"
 SUBCATEGORY_SUFFIX = " (subcategory)"
 
+# The labels that report rows end up with, outermost first.
+FACT_LABELS = [f"fact_{k}" for k in range(1, MAX_DEPTH + 1)]
+
+
+def rule(name: str) -> F.Column:
+    """What the rule of a row's layout says on one point."""
+    return F.col(f"rule.{name}")
+
+
+def with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Attach to each row the ``rule`` of its layout; the table of rules has one row per layout."""
+    return rows.join(rules.select("layout", F.struct(*[c for c in rules.columns if c != "layout"]).alias("rule")), "layout")
+
+
+def _listed(label: F.Column, words: F.Column) -> F.Column:
+    """True where the trimmed label equals one of a rule's ``words`` ignoring case."""
+    return F.coalesce(F.array_contains(F.transform(words, F.lower), F.lower(ustrip(label))), F.lit(False))
+
+
+def is_kept_label() -> F.Column:
+    """Rows whose first label keeps its suffix and which are details whatever their labels say."""
+    return F.coalesce(F.lower(ustrip("label_0")) == F.lower(rule("kept_label")), F.lit(False))
 
 
 def backfill_office(rows: DataFrame) -> DataFrame:
-    """Office layout: a blank office takes the nearest non-blank office below it,
-    with its '- Total' suffix removed (case sensitive); others are unchanged.
+    """Under rules that fill from the total row, a blank first label takes the nearest non-blank one
+    below it, with its '- Total' suffix removed (case sensitive); others are unchanged.
 
-    Adds ``office`` (null outside the office layout) and ``key_label``, the label the
-    footer and grand total are found on.
+    Adds ``key_label``: the first label, on which the footer and the grand total are found.
     """
-    _S = F.col("stream")
     raw = F.col("label_0")
     below = F.last(F.when(~is_blank(raw), raw), ignorenulls=True).over(_up())
     filled = F.regexp_replace(below, WS_CLASS + r"*-" + WS_CLASS + r"*Total$", "")
-    office = F.when(_S == "asylum", F.when(is_blank(raw), filled).otherwise(raw))
-    return rows.withColumn("office", office).withColumn(
-        "key_label", F.when(_S == "asylum", F.col("office")).otherwise(raw)
-    )
+    return rows.withColumn("key_label", F.when(rule("fill_from_total") & is_blank(raw), filled).otherwise(raw))
 
 
-def trim_footer(rows: DataFrame, keep_total_row: bool = True, keep_footer: bool = False) -> DataFrame:
-    """Cut each sheet after its last 'total' row (flat layout: that row too), unless ``keep_footer``.
+def trim_footer(rows: DataFrame, keep_footer: bool = False) -> DataFrame:
+    """Cut each sheet after its last 'total' row, which stays if the rule says so, unless ``keep_footer``.
 
     Adds ``grand_total``: the row is the sheet's last 'total' row.
     """
-    _S = F.col("stream")
     t = F.max(F.when(is_total_label("key_label"), F.col("row_idx"))).over(_sheet())
     out = rows.withColumn("_t", t)
     keep = (
         F.lit(keep_footer)
         | F.col("_t").isNull()
         | (F.col("row_idx") < F.col("_t"))
-        | ((F.col("row_idx") == F.col("_t")) & (_S != "hc") & F.lit(keep_total_row))
+        | ((F.col("row_idx") == F.col("_t")) & rule("keep_total_row"))
     )
     return out.filter(keep).withColumn(
         "grand_total", F.coalesce(F.col("row_idx") == F.col("_t"), F.lit(False))
     ).drop("_t")
 
 
-def province_label(stream_col=None) -> F.Column:
-    """Province text of a body row with its ' Total' suffix removed, by layout."""
-    stream_col = F.col("stream") if stream_col is None else stream_col
-    l0, l1 = F.col("label_0"), F.col("label_1")
-    anomaly = in_ci(l0, ANOMALY_PROVINCE)
-    return (
-        F.when(stream_col == "pr", strip_total_suffix(l0, strip_dash=True))
-        .when(stream_col.isin("imp", "tfw"), strip_total_suffix(l0))
-        .when(stream_col == "study", F.when(anomaly, ustrip(l0)).otherwise(strip_total_suffix(l0)))
-        .when(stream_col == "asylum", strip_total_suffix(l1))
-        .when(stream_col == "hc", ustrip(l0))
-    )
+def clean_label(level: int) -> F.Column:
+    """Text of one of the first two labels, trimmed where the rule cleans it, without its ' Total' suffix."""
+    raw = F.col("key_label") if level == 0 else F.col(f"label_{level}")
+    stripped = F.when(rule("strip_dash"), strip_total_suffix(raw, strip_dash=True)).otherwise(strip_total_suffix(raw))
+    if level == 0:
+        stripped = F.when(is_kept_label(), ustrip(raw)).otherwise(stripped)
+    cleaned = F.when(rule("total_suffix_level") == level, stripped)
+    return cleaned.otherwise(F.when(rule("total_suffix_level").isNull(), ustrip(raw)).otherwise(raw))
 
 
 def drop_stray_rows(rows: DataFrame) -> DataFrame:
-    """Drop empty-label rows and repeated header rows, by layout; adds ``province``."""
-    _S = F.col("stream")
-    out = rows.withColumn("province", province_label())
-    p = F.col("province")
+    """Drop rows without a first label and repeated header rows, as the rule says; adds ``top``, the cleaned first label."""
+    top = F.col("top")
     stray = (
-        F.when(_S == "hc", p.isNull() | p.isin(*STRAY_TOKENS) | in_ci(p, FLAT_HEADER_LABEL))
-        .when(_S == "pr", F.coalesce(p.isin(*STRAY_TOKENS), F.lit(False)) | in_ci(p, *HIERARCHY_HEADER_LABELS))
-        .when(_S == "asylum", F.col("office").isNull() | F.col("office").isin(*STRAY_TOKENS))
-        .otherwise(F.lit(False))
+        (rule("drop_blank_labels") & top.isNull())
+        | (rule("drop_missing_tokens") & F.coalesce(top.isin(*STRAY_TOKENS), F.lit(False)))
+        | _listed(top, rule("header_labels"))
     )
-    return out.filter(~stray)
+    return rows.withColumn("top", clean_label(0)).filter(~stray)
 
 
 def normalize_levels(rows: DataFrame) -> DataFrame:
     """Level labels l0..l3 trimmed of Unicode white space, empty text as null."""
     return rows.select(
         "*",
-        blank_to_null("province").alias("l0"),
+        blank_to_null("top").alias("l0"),
         *[blank_to_null(f"label_{k}").alias(f"l{k}") for k in (1, 2, 3)],
     )
 
 
 def backfill_labels(rows: DataFrame) -> DataFrame:
-    """Fill blank labels from the nearest labelled row below.
+    """Fill blank labels from the nearest labelled row below, where the rule fills parents.
 
     The top label is filled within the sheet; each middle level k (1 to depth-2)
     only among rows whose already filled labels 0..k-1 are equal (null equals null),
     which a window partitioned by those labels gives directly. The deepest level is
     never filled. Adds f0..f3.
     """
-    out = rows.withColumn("f0", F.last("l0", ignorenulls=True).over(_up()))
-    out = out.withColumn(
-        "f1", F.when(F.col("depth") >= 3, F.last("l1", ignorenulls=True).over(_up("f0"))).otherwise(F.col("l1"))
-    )
-    out = out.withColumn(
-        "f2",
-        F.when(F.col("depth") >= 4, F.last("l2", ignorenulls=True).over(_up("f0", "f1"))).otherwise(F.col("l2")),
-    )
+    out, fills = rows, rule("fill_parents")
+    for k in range(3):
+        above = [f"f{j}" for j in range(k)]
+        filled = F.last(f"l{k}", ignorenulls=True).over(_up(*above))
+        out = out.withColumn(f"f{k}", F.when(fills & ((F.col("depth") >= k + 2) | F.lit(k == 0)), filled).otherwise(F.col(f"l{k}")))
     return out.withColumn("f3", F.col("l3"))
 
 
@@ -198,59 +197,40 @@ def flag_subtotals(rows: DataFrame) -> DataFrame:
     return out.withColumn("subtotal", sub).drop(*[f"_{n}{k}" for n in ("diff", "start", "child") for k in range(3)])
 
 
+def blank_child_flag() -> F.Column:
+    """A row with a first but no second label is a subtotal, unless the rule lists it as a detail."""
+    return ~is_blank("top") & is_blank(clean_label(1)) & ~_listed(F.col("top"), rule("detail_labels"))
+
+
 def finish_labels(rows: DataFrame) -> DataFrame:
-    """Final labels and flags per layout.
+    """Final labels and flags, as each row's rule says.
 
-    Grand totals are always flagged; pr detail rows lose a '- Total' suffix on
-    category_1; a child equal to its parent gains ' (subcategory)' (pr: levels 2 and
-    3 on all rows; imp and tfw: level 2 on detail rows); a not-stated province sets
-    category_1 to 'Not stated'; the level report's not-stated total row becomes a
-    detail row; office rows are subtotals when the province is blank.
+    Adds total_flag (null where the layout has no subtotals) and fact_1 to fact_4, the labels of the
+    facts. Grand totals are always flagged; details may lose a '- Total' suffix on their second
+    label; a child equal to its parent gains ' (subcategory)'; a first label that says so makes the
+    second 'Not stated'; a row whose first label is kept is a detail.
     """
-    _S = F.col("stream")
-    is_h = _S.isin(*HIERARCHY_STREAMS)
-    office_flag = (
-        ~is_blank("office") & is_blank("province") & ~in_ci(F.col("office"), OTHER_OFFICES)
-    )
-    flag = (
-        F.when(_S == "hc", F.lit(None).cast("boolean"))
-        .when(_S == "asylum", office_flag | F.col("grand_total"))
-        .otherwise(F.col("subtotal") | F.col("grand_total"))
-    )
-    anomaly = (_S == "study") & in_ci(F.col("label_0"), ANOMALY_PROVINCE)
-    flag = F.when(anomaly, F.lit(False)).otherwise(flag)
+    flag = F.when(rule("subtotals") == "blank", blank_child_flag()).when(rule("subtotals") == "children", F.col("subtotal")) | F.col("grand_total")
+    flag = F.when(rule("subtotals").isNull(), F.lit(None).cast("boolean")).when(is_kept_label(), F.lit(False)).otherwise(flag)
     out = rows.withColumn("total_flag", flag)
-
-    c1 = F.when((_S == "pr") & ~F.col("total_flag"), strip_dash_total(F.col("f1"))).otherwise(F.col("f1"))
-    out = out.withColumn("c1", c1)
-    collide2 = F.col("f2").isNotNull() & F.col("c1").isNotNull() & (F.col("f2") == F.col("c1"))
-    c2 = F.when(
-        collide2 & ((_S == "pr") | (_S.isin("imp", "tfw") & ~F.col("total_flag"))),
-        F.concat(F.col("f2"), F.lit(SUBCATEGORY_SUFFIX)),
-    ).otherwise(F.col("f2"))
-    out = out.withColumn("c2", c2)
-    collide3 = (_S == "pr") & F.col("f3").isNotNull() & F.col("c2").isNotNull() & (F.col("f3") == F.col("c2"))
-    out = out.withColumn("c3", F.when(collide3, F.concat(F.col("f3"), F.lit(SUBCATEGORY_SUFFIX))).otherwise(F.col("f3")))
-    not_stated = F.coalesce(F.lower(F.col("f0")).contains("not stated"), F.lit(False))
-    out = out.withColumn(
-        "c1", F.when(_S.isin("pr", "imp", "tfw") & not_stated, F.lit(NOT_STATED)).otherwise(F.col("c1"))
-    )
+    detail = ~F.coalesce("total_flag", F.lit(False))
+    # Layouts that fill parents have clean labels; the others keep theirs as printed, but for the suffix.
+    out = out.withColumn("c1", F.when(rule("strip_detail_dash") & detail, strip_dash_total(F.col("f1"))).when(rule("fill_parents"), F.col("f1")).otherwise(clean_label(1)))
+    for k in (2, 3):
+        own, parent = F.col(f"f{k}"), F.col(f"c{k - 1}")
+        alike = (rule("rename_to_level") >= k) & (detail | ~rule("rename_details_only")) & (own == parent)
+        out = out.withColumn(f"c{k}", F.when(alike, F.concat(own, F.lit(SUBCATEGORY_SUFFIX))).otherwise(own))
+    not_stated = rule("relabel_not_stated") & F.coalesce(F.lower("f0").contains("not stated"), F.lit(False))
     return out.select(
         "*",
-        F.when(_S == "hc", F.col("province")).alias("country_citizenship"),
-        F.when(_S == "asylum", F.col("province"))
-        .when(anomaly, F.lit(ANOMALY_PROVINCE))
-        .when(is_h, F.col("f0")).alias("province_territory"),
-        F.when(_S.isin("pr", "imp", "tfw"), F.col("c1")).alias("category_1"),
-        F.when(_S.isin("pr", "imp", "tfw"), F.col("c2")).alias("category_2"),
-        F.when(_S.isin("pr", "imp"), F.col("c3")).alias("category_3"),
-        F.when(_S == "asylum", F.col("office")).alias("claim_office_type"),
-        F.when(anomaly, F.lit(ANOMALY_LEVEL)).when(_S == "study", F.col("f1")).alias("study_level"),
-    ).drop("c1", "c2", "c3")
+        F.when(is_kept_label(), rule("kept_label")).when(rule("fill_parents"), F.col("f0")).otherwise(F.col("top")).alias("out_0"),
+        F.when(is_kept_label(), rule("kept_child")).when(not_stated, F.lit(NOT_STATED)).otherwise(F.col("c1")).alias("out_1"),
+        F.col("c2").alias("out_2"), F.col("c3").alias("out_3"),
+    ).select("*", *[F.when(F.size(rule("labels")) > k, F.col(f"out_{k}")).alias(name) for k, name in enumerate(FACT_LABELS)])
 
 
 def recover_hierarchy(body: DataFrame, keep_footer: bool = False) -> DataFrame:
-    """All stages from a sliced body to labelled, flagged report rows."""
+    """All stages from a sliced body with its rules to labelled, flagged report rows."""
     rows = backfill_office(body)
     rows = trim_footer(rows, keep_footer=keep_footer)
     rows = drop_stray_rows(rows)

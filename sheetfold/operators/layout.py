@@ -3,11 +3,9 @@
 Only the top rows of a sheet carry its header, so inference works on the
 ``header_band`` (a ``row_idx`` filter Spark pushes into the Parquet scan). The band
 is aggregated twice: per sheet row (year and month counts and the row's cells) and
-then per sheet into an array of at most twelve row summaries. Every layout rule
-(year row offsets, the level search, the annual year run, fixed flat headers and
-the merged-year fill of monthly headers) is then a higher-order expression over
-that small per-sheet array, so the whole inference costs two exchanges of the band
-and no joins.
+then per sheet into an array of at most twelve row summaries. The layout rule of each
+sheet (see ``rules``) then applies to that small array as higher-order expressions, so
+the whole inference costs two exchanges of the band and no joins but that of the rules.
 """
 
 from __future__ import annotations
@@ -16,34 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions import header_year, is_year, month_number, ustrip, year_month
+from sheetfold.operators.rules import MAX_DEPTH
 from sheetfold.sources.cells import SHEET_KEYS
 
 # Rows scanned for a header.
 HEADER_SCAN_ROWS = 12
-STUDY_SCAN_ROWS = 10
 
-# Year-row rule of the monthly hierarchy and office layouts:
-# minimum year cells on the row, month row offset, smallest first data column.
-OFFSET_RULES = {"pr": (5, 2, 0), "asylum": (3, 1, 2)}
-
-# Level layout: year cells needed on the year row, month cells on the month row.
-SEARCH_MIN_YEARS, SEARCH_MIN_MONTHS = 4, 6
-
-# Annual layout: adjacent year cells needed, smallest start column, start limit (exclusive).
-RUN_MIN_YEARS, RUN_MIN_START, RUN_START_LIMIT = 5, 2, 8
-
-# Flat layout: fixed header positions.
-FLAT_YEAR_ROW, FLAT_MONTH_ROW, FLAT_FIRST_DATA_COL = 2, 4, 1
-
-# Label columns of the two-level layouts, and their first data column.
-TWO_LEVEL_DEPTH = 2
-LEVEL_FIRST_DATA_COL = 2
-
-MONTHLY_STREAMS = ("hc", "pr", "asylum", "study")
-ANNUAL_STREAMS = ("imp", "tfw")
-MAX_DEPTH = 4
-
-PERIOD_TYPE = "array<struct<col_idx:int,year:int,month:int,year_month:string>>"
+PERIOD_TYPE = "array<struct<col_idx:int,year:int,quarter:int,month:int,year_month:string>>"
+CELLS_TYPE = "array<struct<col_idx:int,text:string>>"
 
 
 def header_band(cells: DataFrame, rows: int = HEADER_SCAN_ROWS) -> DataFrame:
@@ -55,7 +33,7 @@ def sheet_header_rows(band: DataFrame) -> DataFrame:
     """Per sheet: its band rows in order, each with year and month cell counts, first
     year column, year cells and all cells (both sorted by column)."""
     y = is_year("text")
-    per_row = band.groupBy(*SHEET_KEYS, "row_idx").agg(
+    per_row = band.groupBy("workbook", "sheet", "row_idx").agg(
         F.count_if(y).alias("n_years"),
         F.min(F.when(y, F.col("col_idx"))).alias("first_year_col"),
         F.count_if(month_number("text").isNotNull()).alias("n_months"),
@@ -63,7 +41,7 @@ def sheet_header_rows(band: DataFrame) -> DataFrame:
             F.when(y, F.struct(F.col("col_idx"), header_year("text").alias("year")))))).alias("years"),
         F.array_sort(F.array_distinct(F.collect_list(F.struct("col_idx", "text")))).alias("cells"),
     )
-    return per_row.groupBy(*SHEET_KEYS).agg(
+    return per_row.groupBy("workbook", "sheet").agg(
         F.array_sort(F.collect_list(F.struct("row_idx", "n_years", "first_year_col", "n_months", "years", "cells")))
         .alias("rows")
     )
@@ -73,56 +51,43 @@ def _first(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(1))
 
 
-def _row(rows: Column, row_idx: Column) -> Column:
-    return _first(F.filter(rows, lambda r: r["row_idx"] == row_idx))
-
-
-def _offset_header(rows: Column, stream: str):
-    n, off, min_col = OFFSET_RULES[stream]
-    hit = _first(F.filter(rows, lambda r: (r["row_idx"] < HEADER_SCAN_ROWS) & (r["n_years"] >= n)))
-    yr = hit["row_idx"]
-    return yr, yr + off, F.when(yr.isNotNull(), F.greatest(hit["first_year_col"], F.lit(min_col)))
+def _cells(rows: Column, row_idx: Column) -> Column:
+    """The cells of one row; none where the row is missing."""
+    return F.coalesce(_first(F.filter(rows, lambda r: r["row_idx"] == row_idx))["cells"], F.array().cast(CELLS_TYPE))
 
 
-def _search_header(rows: Column):
-    hit = _first(F.filter(rows, lambda r: (r["row_idx"] < STUDY_SCAN_ROWS) & (r["n_years"] >= SEARCH_MIN_YEARS)))
-    yr = hit["row_idx"]
-    mhit = _first(F.filter(rows, lambda r: (r["row_idx"] > yr) & (r["row_idx"] < STUDY_SCAN_ROWS)
-                           & (r["n_months"] >= SEARCH_MIN_MONTHS)))
-    return yr, mhit["row_idx"]
-
-
-def _run_start(years: Column) -> Column:
-    """First start column (2 to 7) from which RUN_MIN_YEARS adjacent year cells follow."""
+def _run_start(years: Column, rule: Column) -> Column:
+    """First start column that the rule allows from which enough adjacent year cells follow."""
     cols = F.transform(years, lambda y: y["col_idx"])
     starts = F.filter(
-        F.sequence(F.lit(RUN_MIN_START), F.lit(RUN_START_LIMIT - 1)),
-        lambda s: F.forall(F.sequence(s, s + (RUN_MIN_YEARS - 1)), lambda c: F.array_contains(cols, c)),
+        F.sequence(rule["min_data_col"], rule["max_data_col"]),
+        lambda s: F.forall(F.sequence(s, s + rule["min_years"] - 1), lambda c: F.array_contains(cols, c)),
     )
     return F.array_min(starts)
 
 
-def _annual_header(rows: Column):
+def _period(col_idx: Column, year: Column, quarter=None, month=None) -> Column:
+    quarter, month = (F.lit(None).cast("int") if x is None else x for x in (quarter, month))
+    text = F.when(month.isNotNull(), year_month(year, month))
+    return F.struct(col_idx.alias("col_idx"), year.alias("year"), quarter.alias("quarter"), month.alias("month"), text.alias("year_month"))
+
+
+def _annual_header(rows: Column, rule: Column):
     cand = F.transform(
-        F.filter(rows, lambda r: r["row_idx"] < HEADER_SCAN_ROWS),
-        lambda r: F.struct(r["row_idx"].alias("row_idx"), _run_start(r["years"]).alias("start"),
-                           r["years"].alias("years")),
+        F.filter(rows, lambda r: r["row_idx"] < rule["scan_rows"]),
+        lambda r: F.struct(r["row_idx"].alias("row_idx"), _run_start(r["years"], rule).alias("start"), r["years"].alias("years")),
     )
     hit = _first(F.filter(cand, lambda c: c["start"].isNotNull()))
     start = hit["start"]
     cols = F.transform(hit["years"], lambda y: y["col_idx"])
     end = F.array_min(F.filter(F.sequence(start, start + F.size(cols)), lambda c: ~F.array_contains(cols, c)))
     run = F.filter(hit["years"], lambda y: (y["col_idx"] >= start) & (y["col_idx"] < end))
-    periods = F.transform(run, lambda y: F.struct(
-        y["col_idx"].alias("col_idx"), y["year"].alias("year"),
-        F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("year_month")))
-    return hit["row_idx"], start, periods
+    return hit["row_idx"], start, F.transform(run, lambda y: _period(y["col_idx"], y["year"]))
 
 
 def _year_cells(rows: Column, year_row: Column, first_col: Column) -> Column:
     """Non-blank year-row cells at or right of the first data column."""
-    cells = F.coalesce(_row(rows, year_row)["cells"], F.array().cast("array<struct<col_idx:int,text:string>>"))
-    return F.filter(cells, lambda c: (c["col_idx"] >= first_col) & c["text"].isNotNull() & (ustrip(c["text"]) != ""))
+    return F.filter(_cells(rows, year_row), lambda c: (c["col_idx"] >= first_col) & c["text"].isNotNull() & (ustrip(c["text"]) != ""))
 
 
 def _year_at(year_cells: Column, col: Column) -> Column:
@@ -130,67 +95,54 @@ def _year_at(year_cells: Column, col: Column) -> Column:
     return header_year(F.try_element_at(F.filter(year_cells, lambda y: y["col_idx"] <= col), F.lit(-1))["text"])
 
 
-def _month_periods(rows: Column, year_row: Column, month_row: Column, first_col: Column) -> Column:
-    """Month columns with their carried year; quarter and year total columns drop out."""
-    ycells = _year_cells(rows, year_row, first_col)
-    mcells = F.coalesce(_row(rows, month_row)["cells"], F.array().cast("array<struct<col_idx:int,text:string>>"))
-    months = F.filter(
-        F.transform(mcells, lambda c: F.struct(c["col_idx"].alias("col_idx"), month_number(c["text"]).alias("month"))),
-        lambda m: (m["col_idx"] >= first_col) & m["month"].isNotNull(),
-    )
-    with_year = F.transform(months, lambda m: F.struct(
-        m["col_idx"].alias("col_idx"), _year_at(ycells, m["col_idx"]).alias("year"), m["month"].alias("month")))
-    kept = F.filter(with_year, lambda p: p["year"].isNotNull())
-    return F.transform(kept, lambda p: F.struct(
-        p["col_idx"].alias("col_idx"), p["year"].alias("year"), p["month"].alias("month"),
-        year_month(p["year"], p["month"]).alias("year_month")))
+def quarter_number(text) -> Column:
+    """1 to 4 for a trimmed 'Q1 Total' to 'Q4 Total' (any case), else null."""
+    return F.regexp_extract(ustrip(text), r"(?i)^Q([1-4])\s+Total$", 1).try_cast("int")
+
+
+def _dated_columns(cells: Column, year_cells: Column, first_col: Column, number, period) -> Column:
+    """Columns of a header row that ``number`` reads as a part of a year, with the year carried to them; others drop out."""
+    found = F.filter(F.transform(cells, lambda c: F.struct(c["col_idx"].alias("col_idx"), number(c["text"]).alias("part"))),
+                     lambda m: (m["col_idx"] >= first_col) & m["part"].isNotNull())
+    dated = F.transform(found, lambda m: F.struct(m["col_idx"].alias("col_idx"), _year_at(year_cells, m["col_idx"]).alias("year"), m["part"].alias("part")))
+    return F.transform(F.filter(dated, lambda p: p["year"].isNotNull()), period)
 
 
 def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One layout row per (workbook, sheet, stream) of ``sheets``.
+    """One row per row of ``sheets``, which name each sheet and its layout ``rule``.
 
-    Columns: year_row, month_row, header_row (last header row), first_data_col,
-    depth, periods (struct col_idx, year, month, year_month in column order),
-    n_periods, first_year, last_year, year_cells (non-blank year-row cells of monthly
-    sheets) and reason ('no_header', 'bad_depth', 'no_periods' or null when the sheet
-    can be extracted).
+    Columns: those of ``sheets``, year_row, month_row, header_row (last header row), first_data_col,
+    depth, periods (struct col_idx, year, quarter, month, year_month in column order), n_periods,
+    first_year, last_year, year_cells (non-blank year-row cells of sheets without annual columns),
+    year_row_seen (the year row even where no month row follows it) and reason ('no_header',
+    'bad_depth', 'no_periods' or null when the sheet can be extracted).
     """
-    hdr = sheets.join(sheet_header_rows(band), SHEET_KEYS, "left")
-    rows = F.coalesce(F.col("rows"), F.array().cast(hdr.schema["rows"].dataType.simpleString()))
-    s = F.col("stream")
-    pr_y, pr_m, pr_c = _offset_header(rows, "pr")
-    as_y, as_m, as_c = _offset_header(rows, "asylum")
-    st_y, st_m = _search_header(rows)
-    an_y, an_c, an_p = _annual_header(rows)
-    st_found = st_y.isNotNull() & st_m.isNotNull()
-    year_row = (F.when(s == "hc", F.lit(FLAT_YEAR_ROW)).when(s == "pr", pr_y).when(s == "asylum", as_y)
-                .when(s == "study", F.when(st_found, st_y)).when(s.isin(*ANNUAL_STREAMS), an_y))
-    month_row = (F.when(s == "hc", F.lit(FLAT_MONTH_ROW)).when(s == "pr", pr_m).when(s == "asylum", as_m)
-                 .when(s == "study", F.when(st_found, st_m)))
-    first_col = (F.when(s == "hc", F.lit(FLAT_FIRST_DATA_COL)).when(s == "pr", pr_c).when(s == "asylum", as_c)
-                 .when(s == "study", F.when(st_found, F.lit(LEVEL_FIRST_DATA_COL))).when(s.isin(*ANNUAL_STREAMS), an_c))
-    out = hdr.select(*SHEET_KEYS, "rows", year_row.alias("year_row"), month_row.alias("month_row"),
-                     first_col.alias("first_data_col"))
-    r, y, m, c = F.col("rows"), F.col("year_row"), F.col("month_row"), F.col("first_data_col")
-    monthly = s.isin(*MONTHLY_STREAMS)
-    periods = F.when(y.isNull(), F.lit(None).cast(PERIOD_TYPE)).when(
-        monthly, _month_periods(r, y, m, c)).otherwise(an_p)
-    depth = F.when(y.isNotNull(), F.when(s == "hc", F.lit(1)).when(s.isin("pr", *ANNUAL_STREAMS), c)
-                   .otherwise(F.lit(TWO_LEVEL_DEPTH)))
-    out = out.select(
-        *SHEET_KEYS, "year_row", "month_row",
-        F.when(monthly, m).otherwise(y).alias("header_row"),
-        "first_data_col", depth.alias("depth"), periods.alias("periods"),
-        F.when(monthly & y.isNotNull(), _year_cells(r, y, c)).alias("year_cells"),
-    )
-    years = F.transform(F.col("periods"), lambda p: p["year"])
+    hdr = sheets.join(sheet_header_rows(band), ["workbook", "sheet"], "left")
+    rule, annual = F.col("rule"), F.col("rule.periods") == "year"
+    hdr = hdr.withColumn("rows", F.coalesce("rows", F.array().cast(hdr.schema["rows"].dataType.simpleString())))
+    r = F.col("rows")
+    hit = _first(F.filter(r, lambda x: (x["row_idx"] < rule["scan_rows"]) & (x["n_years"] >= rule["min_years"])))
+    out = hdr.withColumn("annual", F.when(annual, F.struct(*[c.alias(n) for c, n in zip(_annual_header(r, rule), ("row_idx", "start", "periods"))])))
+    out = out.withColumn("year_row_seen", F.when(annual, F.col("annual.row_idx")).otherwise(F.coalesce(rule["year_row"], hit["row_idx"])))
+    seen = F.col("year_row_seen")
+    below = _first(F.filter(r, lambda x: (x["row_idx"] > seen) & (x["row_idx"] < rule["scan_rows"]) & (x["n_months"] >= rule["min_months"])))
+    out = out.withColumn("month_row", F.when(~annual & seen.isNotNull(), F.coalesce(rule["month_row"], seen + rule["month_offset"], below["row_idx"])))
+    out = out.withColumn("year_row", F.when(annual | F.col("month_row").isNotNull(), seen))
+    y, m, c = F.col("year_row"), F.col("month_row"), F.col("first_data_col")
+    out = out.withColumn("first_data_col", F.when(y.isNotNull(), F.when(annual, F.col("annual.start")).otherwise(
+        F.coalesce(rule["first_data_col"], F.greatest(hit["first_year_col"], rule["min_data_col"])))))
+    out = out.withColumn("year_cells", F.when(~annual & y.isNotNull(), _year_cells(r, y, c)))
+    months = _dated_columns(_cells(r, m), F.col("year_cells"), c, month_number, lambda p: _period(p["col_idx"], p["year"], month=p["part"]))
+    quarters = _dated_columns(_cells(r, rule["quarter_row"]), F.col("year_cells"), c, quarter_number, lambda p: _period(p["col_idx"], p["year"], quarter=p["part"]))
+    periods = (F.when(y.isNull(), F.lit(None).cast(PERIOD_TYPE)).when(annual, F.col("annual.periods"))
+               .when(rule["periods"] == "quarter", quarters).otherwise(months))
+    out = out.withColumn("periods", periods).withColumn("depth", F.when(y.isNotNull(), F.coalesce(rule["depth"], c)))
+    years = F.transform("periods", lambda p: p["year"])
     return out.select(
-        *SHEET_KEYS, "year_row", "month_row", "header_row", "first_data_col", "depth", "periods",
+        *sheets.columns, "year_row", "month_row", F.coalesce(m, y).alias("header_row"), "first_data_col", "depth", "periods",
         F.when(F.col("periods").isNotNull(), F.size("periods")).alias("n_periods"),
-        F.array_min(years).alias("first_year"),
-        F.array_max(years).alias("last_year"),
-        "year_cells",
-        F.when(F.col("year_row").isNull(), F.lit("no_header"))
+        F.array_min(years).alias("first_year"), F.array_max(years).alias("last_year"), "year_cells", "year_row_seen",
+        F.when(y.isNull(), F.lit("no_header"))
         .when(~F.col("depth").between(1, MAX_DEPTH), F.lit("bad_depth"))
         .when(F.size("periods") == 0, F.lit("no_periods"))
         .alias("reason"),
@@ -198,24 +150,20 @@ def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def detect_header_offset(layouts: DataFrame) -> DataFrame:
-    """Year row, month row and first data column of monthly hierarchy and office sheets."""
-    return layouts.filter(F.col("stream").isin(*OFFSET_RULES)).select(
-        *SHEET_KEYS, "year_row", "month_row", "first_data_col")
+    """Year row, month row and first data column of sheets whose month row has a fixed distance from the year row."""
+    return layouts.filter("rule.month_offset IS NOT NULL").select(*SHEET_KEYS, "year_row", "month_row", "first_data_col")
 
 
 def detect_header_run(layouts: DataFrame) -> DataFrame:
     """Header row, first year column and run of years of annual sheets."""
-    return layouts.filter(F.col("stream").isin(*ANNUAL_STREAMS)).select(
+    return layouts.filter("rule.periods = 'year'").select(
         *SHEET_KEYS, F.col("year_row").alias("header_row"), F.col("first_data_col").alias("first_year_col"),
         F.transform("periods", lambda p: p["year"]).alias("years"))
 
 
-def detect_header_search(band: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Year row and the following month row of level sheets (month row null if absent)."""
-    hdr = sheets.filter(F.col("stream") == "study").join(sheet_header_rows(band), SHEET_KEYS, "left")
-    rows = F.coalesce(F.col("rows"), F.array().cast(hdr.schema["rows"].dataType.simpleString()))
-    yr, mr = _search_header(rows)
-    return hdr.select(*SHEET_KEYS, yr.alias("year_row"), mr.alias("month_row"))
+def detect_header_search(layouts: DataFrame) -> DataFrame:
+    """Year row and the following month row of sheets whose month row is searched (null if absent)."""
+    return layouts.filter("rule.min_months IS NOT NULL").select(*SHEET_KEYS, F.col("year_row_seen").alias("year_row"), "month_row")
 
 
 def fill_header_years(layouts: DataFrame, widths: DataFrame) -> DataFrame:
@@ -231,5 +179,4 @@ def fill_header_years(layouts: DataFrame, widths: DataFrame) -> DataFrame:
 
 def select_month_columns(layouts: DataFrame) -> DataFrame:
     """Monthly columns of monthly sheets with year, month and YYYY-MM."""
-    return layouts.filter(F.col("stream").isin(*MONTHLY_STREAMS)).select(
-        *SHEET_KEYS, F.inline("periods"))
+    return layouts.filter("rule.periods = 'month'").select(*SHEET_KEYS, F.inline("periods"))

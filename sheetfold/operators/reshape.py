@@ -7,21 +7,18 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions import clean_count
-from sheetfold.operators.body import period_cells
-
 YEAR_COLUMN = re.compile(r"^[0-9]{4}$")
 
 
-def unpivot_periods(rows: DataFrame, layouts: DataFrame, bcells: DataFrame) -> DataFrame:
-    """One row per report row and period column of its sheet.
+def unpivot_periods(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per report row and period column of its sheet, with the count in ``value``.
 
-    The value is the cleaned text of the row's cell in that column, 0 when the cell
-    is absent or blank, so rows whose every cell is blank still give a row per
-    period.
+    The counts lie packed in each row's ``cells``; a column that is missing there counts 0, so rows whose
+    every cell is blank still give a row per period. This is the last step: nothing has to move afterwards.
     """
-    out = period_cells(rows, layouts, bcells)
-    return out.withColumn("value", clean_count(F.col("text")))
+    per = layouts.select("sheet_id", "workbook", "sheet", "stream", "layout", "periods")
+    out = rows.join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
+    return out.withColumn("value", F.coalesce(F.try_element_at("cells", F.col("col_idx")), F.lit(0).cast("bigint")))
 
 
 def ensure_long_format(df: DataFrame, id_columns: list | None = None) -> DataFrame:

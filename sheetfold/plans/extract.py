@@ -1,9 +1,9 @@
-"""Report extraction jobs: report cells and the delivery manifest to long fact tables.
+"""Report extraction: report cells and the delivery manifest to long fact tables.
 
-All six layouts run in one plan. Header inference reads only the top rows of each
-sheet; the body is sliced with one shuffle of the cells by sheet; hierarchy
-recovery runs as windows over that partitioning; rows are expanded by their
-sheet's period columns. Jobs write one table per stream and return what they wrote.
+All layouts run in one plan, driven by a table of layout rules. Header inference reads only the top
+rows of each sheet. The cells of the bodies move once, to the task of their sheet, where they are packed
+into one row per report row; hierarchy recovery runs as windows over that partitioning, and rows are
+expanded by their sheet's period columns at the very end.
 """
 
 from __future__ import annotations
@@ -14,21 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetfold.operators.body import body_cells, slice_body_rows
-from sheetfold.operators.hierarchy import recover_hierarchy
+from sheetfold.operators.body import slice_body
+from sheetfold.operators.hierarchy import FACT_LABELS, recover_hierarchy, rule, with_rules
 from sheetfold.operators.layout import header_band, infer_layouts
 from sheetfold.operators.reshape import unpivot_periods
+from sheetfold.operators.rules import rule_table
 from sheetfold.session import materialize
 from sheetfold.sources.cells import SHEET_KEYS, sheet_list, sheet_streams, warn_missing
 from sheetfold.sources.tables import FACT_COLUMNS, STREAMS, read_table
 
+# Label columns of the published fact tables.
+LABEL_NAMES = ["country_citizenship", "province_territory", "category_1", "category_2", "category_3", "claim_office_type", "study_level"]
+
 # Columns of the extracted fact rows, common to all streams; a stream's own table
 # is a projection of them.
-FACT_ROW_COLUMNS = [
-    "workbook", "sheet", "stream", "row_idx",
-    "country_citizenship", "province_territory", "category_1", "category_2", "category_3",
-    "claim_office_type", "study_level", "total_flag", "year_month", "year", "month", "value",
-]
+FACT_ROW_COLUMNS = ["workbook", "sheet", "stream", "row_idx", *LABEL_NAMES, "total_flag", "year_month", "year", "month", "value"]
 
 
 @dataclass
@@ -38,46 +38,53 @@ class Extraction:
     cells: DataFrame
     manifest: DataFrame
     sheet_names: DataFrame
-    sheets: DataFrame
     layouts: DataFrame
-    bcells: DataFrame
     body: DataFrame
     rows: DataFrame
+    expanded: DataFrame
     facts: DataFrame
 
+    def slice(self, *cell, **options) -> DataFrame:
+        """The report bodies with other packed cells than the counts (see ``slice_body``)."""
+        return slice_body(self.cells, self.layouts, *cell, **options)
+
+
+def named_labels(rows: DataFrame) -> DataFrame:
+    """Adds the label columns of the published fact tables; a row has those that its rule names."""
+    return rows.select("*", *[F.coalesce(*[F.when(F.try_element_at(rule("labels"), F.lit(k + 1)) == name, F.col(label)) for k, label in enumerate(FACT_LABELS)])
+                              .alias(name) for name in LABEL_NAMES])
 
-def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS,
-                    sheet_names: DataFrame | None = None, keep_footer: bool = False) -> Extraction:
-    """Plan the extraction of every manifest sheet of ``streams``.
 
-    ``keep_footer`` keeps what is printed below each sheet's last 'Total' row.
-    ``sheet_names`` may pass a stored list of the (workbook, sheet) pairs with cells.
+def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS, sheet_names: DataFrame | None = None,
+                    keep_footer: bool = False, rules: DataFrame | None = None) -> Extraction:
+    """Plan the extraction of every manifest sheet of ``streams``, once for each of its layouts.
+
+    ``keep_footer`` keeps what is printed below each sheet's last 'Total' row. ``rules`` holds the layout
+    rules, by default those of the six program streams. ``sheet_names`` may pass a stored list of the
+    (workbook, sheet) pairs with cells.
     """
+    rules = materialize(rule_table(cells.sparkSession) if rules is None else rules, "rules")
     sheet_names = materialize(sheet_list(cells), "sheet_names") if sheet_names is None else sheet_names
-    sheets = materialize(
-        sheet_streams(cells, manifest, sheet_names).filter(F.col("stream").isin(*streams)).withColumn(
-            "sheet_id", F.xxhash64("workbook", "sheet", "stream")),
-        "sheets")
-    band = header_band(cells).join(sheets, ["workbook", "sheet"])
-    layouts = materialize(infer_layouts(band, sheets).join(sheets.select(*SHEET_KEYS, "sheet_id"), SHEET_KEYS),
-                          "layouts")
-    bcells = body_cells(cells, layouts)
-    body = slice_body_rows(bcells)
-    rows = recover_hierarchy(body, keep_footer)
-    good = layouts.filter(F.col("reason").isNull())
-    facts = unpivot_periods(rows, good, bcells).select(*FACT_ROW_COLUMNS)
-    return Extraction(cells, manifest, sheet_names, sheets, layouts, bcells, body, rows, facts)
+    sheets = with_rules(sheet_streams(cells, manifest, sheet_names).filter(F.col("stream").isin(*streams)).join(
+        rules.select("stream", "layout"), "stream"), rules)
+    sheets = materialize(sheets.select(*SHEET_KEYS, "layout", F.xxhash64("workbook", "sheet", "layout").alias("sheet_id"), "rule"), "sheets")
+    band = header_band(cells).join(sheets.select("workbook", "sheet"), ["workbook", "sheet"], "left_semi")
+    layouts = materialize(infer_layouts(band, sheets), "layouts")
+    body = slice_body(cells, layouts)
+    rows = named_labels(recover_hierarchy(body, keep_footer))
+    expanded = unpivot_periods(rows, layouts.filter("reason IS NULL"))
+    return Extraction(cells, manifest, sheet_names, layouts, body, rows, expanded, expanded.select(*FACT_ROW_COLUMNS))
 
 
 def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True,
-                    keep_footer: bool = False) -> Extraction:
+                    keep_footer: bool = False, rules: DataFrame | None = None) -> Extraction:
     """Read report_cells and sheet_manifest from ``data_dir`` and plan the extraction."""
     cells = read_table(spark, data_dir, "report_cells")
     manifest = read_table(spark, data_dir, "sheet_manifest")
     names = materialize(sheet_list(cells), "sheet_names")
     if warn:
         warn_missing(cells, manifest, sheets=names)
-    return plan_extraction(cells, manifest, streams, names, keep_footer)
+    return plan_extraction(cells, manifest, streams, names, keep_footer, rules)
 
 
 def stream_facts(facts: DataFrame, stream: str, keep_position: bool = True) -> DataFrame:
@@ -96,3 +103,10 @@ def read_written_facts(spark: SparkSession, path: str, schema: StructType, strea
 def rejected_sheets(layouts: DataFrame) -> DataFrame:
     """Sheets that cannot be extracted, with the first reason that applies."""
     return layouts.filter(F.col("reason").isNotNull()).select(*SHEET_KEYS, "reason")
+
+
+def require_headers(layouts: DataFrame, show: int = 20) -> None:
+    """Fail if a sheet has no usable header, naming the first few."""
+    bad = rejected_sheets(layouts).filter("reason = 'no_header'").take(show)
+    if bad:
+        raise ValueError("sheets without a usable header: " + ", ".join(f"{r.workbook}[{r.sheet}] as {r.stream}" for r in bad))

@@ -13,7 +13,7 @@ from sheetfold.functions import format_compact as compact_text
 from sheetfold.operators import flows as G
 from sheetfold.operators import views as V
 from sheetfold.session import materialize, output_root
-from sheetfold.sources.sinks import write_graph_json
+from sheetfold.sources.sinks import read_document_parts, write_document_parts, write_graph_json
 from sheetfold.sources.tables import read_facts
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def plan_flows(tables: dict, store: bool = True) -> FlowPlan:
     prepared = G.prepare(paths)
     roots = prepared.select("graph", "root").distinct()
     nodes = keep(G.flow_nodes(prepared), "nodes")
-    edges = G.flow_edges(prepared)
+    edges = keep(G.flow_edges(prepared), "edges")
     ordered = keep(G.order_edges(edges, nodes), "ordered_edges")
     colours = G.rank_category_colors(paths)
     return FlowPlan(paths, prepared, roots, nodes, edges, ordered, colours)
@@ -124,6 +124,15 @@ def sink_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def export_graph_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every graph as a JSON document of any length, written in parts; returns its links as read back from them."""
+    fp = load_flows(spark, data_dir)
+    graphs = spark.createDataFrame([(g,) for g in GRAPH_STREAMS], "graph string")  # also those without edges
+    path = f"{output_root(spark)}/graph_parts"
+    write_document_parts(G.document_parts(graphs, fp.nodes, fp.ordered, fp.colours), path)
+    return G.document_links(read_document_parts(spark, path))
+
+
 def build_flow_graphs(spark: SparkSession, tables: dict, on_mismatch: str = "raise") -> tuple:
     """Build, reconcile and export graphs.
 

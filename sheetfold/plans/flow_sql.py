@@ -71,6 +71,9 @@ FLOW_EDGES_SQL = _CTE + "SELECT graph, province_territory, year, level, source,
 ORDERED_EDGES_SQL = _CTE + """
 SELECT graph, province_territory, year, level, source, target, source_id, target_id, edge_order FROM ordered"""
 
+EXPORTED_LINKS_SQL = _CTE + """
+SELECT graph, edge_order AS position, source, target, value, province_territory, CAST(year AS VARCHAR) AS year FROM ordered"""
+
 FLOW_GRAPH_EDGES_SQL = _CTE + """
 SELECT graph, province_territory, year, source, target, level, value, edge_order FROM ordered"""
 

@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.functions import clean_count, count_kind, header_year, is_year, month_number, ustrip
+from sheetfold.functions import clean_count, count_kind, header_year, is_year, month_number
 from sheetfold.operators import hierarchy as H
-from sheetfold.operators.body import cells_map, with_names
+from sheetfold.operators.body import with_names
 from sheetfold.operators.layout import (
     detect_header_offset as _offset,
     detect_header_run as _run,
     detect_header_search as _search,
     fill_header_years as _fill_years,
-    header_band,
     select_month_columns as _month_cols,
 )
 from sheetfold.operators.reshape import unpivot_periods
+from sheetfold.operators.rules import QUARTER_RULE, REPORT_RULES, rule_table
 from sheetfold.plans.extract import (
     FACT_ROW_COLUMNS,
     load_extraction,
     read_written_facts,
     rejected_sheets,
+    require_headers,
     stream_facts,
 )
 from sheetfold.session import output_root
@@ -42,13 +43,6 @@ def _inputs(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "report_cells"), read_table(spark, data_dir, "sheet_manifest")
 
 
-def _band_sheets(spark, data_dir, streams=STREAMS):
-    cells, manifest = _inputs(spark, data_dir)
-    sheets = sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams))
-    band = header_band(cells).join(sheets, ["workbook", "sheet"])
-    return cells, band, sheets
-
-
 # Cells and headers -------------------------------------------------------------------------
 
 
@@ -81,8 +75,7 @@ def detect_header_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_header_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year row and following month row of level sheets."""
-    _, band, sheets = _band_sheets(spark, data_dir, ("study",))
-    return _search(band, sheets)
+    return _search(_layouts(spark, data_dir, ("study",)))
 
 
 def detect_header_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,22 +143,21 @@ def _finished(body):
 def slice_report_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows below each sheet's header with raw labels and the data-cell map."""
     ex = load_extraction(spark, data_dir, warn=False)
-    return with_names(cells_map(ex.body, ex.layouts, ex.bcells), ex.layouts).select(
+    return with_names(ex.slice(F.col("text")), ex.layouts).select(
         *SHEET_KEYS, "row_idx", "depth", *[f"label_{k}" for k in range(4)], "cells")
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned count of every data cell of every report body."""
     ex = load_extraction(spark, data_dir, warn=False)
-    body = with_names(cells_map(ex.body, ex.layouts, ex.bcells), ex.layouts)
-    return body.select(*POS, F.explode("cells").alias("col_idx", "text")).select(
-        *POS, "col_idx", clean_count("text").alias("value"))
+    body = with_names(ex.slice(clean_count("text")), ex.layouts)
+    return body.select(*POS, F.explode("cells").alias("col_idx", "value"))
 
 
 def backfill_and_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office labels of office sheets, blank ones filled from the subtotal row below."""
     rows = _stage(spark, data_dir, ("asylum",), H.backfill_office)
-    return rows.select(*POS, F.col("office").alias("claim_office_type"))
+    return rows.select(*POS, F.col("key_label").alias("claim_office_type"))
 
 
 def trim_footer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +172,9 @@ def drop_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_total_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province labels with their ' Total' suffix removed, on every body row."""
-    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study", "asylum"), lambda b: b)
-    return rows.select(*POS, H.province_label().alias("province_territory"))
+    rows = _stage(spark, data_dir, ("pr", "imp", "tfw", "study", "asylum"), H.backfill_office)
+    province = F.when(H.rule("total_suffix_level") == 1, H.clean_label(1)).otherwise(H.clean_label(0))
+    return rows.select(*POS, province.alias("province_territory"))
 
 
 def backfill_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +205,7 @@ def flag_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_blank_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office rows flagged as subtotals: office present, province blank, not 'other offices'."""
     rows = _stage(spark, data_dir, ("asylum",), _kept)
-    flag = ~H.is_blank("office") & H.is_blank("province") & ~H.in_ci(F.col("office"), H.OTHER_OFFICES)
-    return rows.select(*POS, flag.alias("total_flag"))
+    return rows.select(*POS, H.blank_child_flag().alias("total_flag"))
 
 
 def flag_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,28 +224,27 @@ def strip_detail_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 def disambiguate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child labels equal to their parent renamed with ' (subcategory)'."""
     rows = _stage(spark, data_dir, ("pr", "imp", "tfw"), _finished)
-    return rows.select(*POS, "category_2", "category_3")
+    return rows.select(*POS, F.col("fact_3").alias("category_2"), F.col("fact_4").alias("category_3"))
 
 
 def override_anomaly_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level report's not-stated province total row, as a detail row."""
     body = _stage(spark, data_dir, ("study",), lambda b: b)
-    return body.filter(H.in_ci(F.col("label_0"), H.ANOMALY_PROVINCE)).select(
-        *POS, F.lit(H.ANOMALY_PROVINCE).alias("province_territory"),
-        F.lit(H.ANOMALY_LEVEL).alias("study_level"), F.lit(False).alias("total_flag"))
+    return body.filter(H.is_kept_label()).select(
+        *POS, H.rule("kept_label").alias("province_territory"), H.rule("kept_child").alias("study_level"), F.lit(False).alias("total_flag"))
 
 
 def unpivot_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly report rows reshaped to one row per month column."""
     ex = load_extraction(spark, data_dir, ("hc", "pr", "asylum", "study"), warn=False)
-    out = unpivot_periods(_kept(ex.body), ex.layouts.filter(F.col("reason").isNull()), ex.bcells)
+    out = unpivot_periods(_kept(ex.body), ex.layouts.filter("reason IS NULL"))
     return out.select(*POS, "year_month", "year", "month", "value")
 
 
 def unpivot_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual report rows reshaped to one row per year of the sheet's run."""
     ex = load_extraction(spark, data_dir, ("imp", "tfw"), warn=False)
-    out = unpivot_periods(_trimmed(ex.body), ex.layouts.filter(F.col("reason").isNull()), ex.bcells)
+    out = unpivot_periods(_trimmed(ex.body), ex.layouts.filter("reason IS NULL"))
     return out.select(*POS, "year", "value")
 
 
@@ -327,6 +318,27 @@ def extract_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_output(facts, "study")
 
 
+def extract_by_rules(spark: SparkSession, data_dir: str, rules: DataFrame, on_bad_header: str = "list") -> DataFrame:
+    """Counts of every delivered sheet under each layout that ``rules`` (see ``operators.rules``) holds for its stream.
+
+    Rejected sheets are written to ``rejected_layouts`` with the reason; ``on_bad_header="raise"`` fails on
+    one without a usable header instead. Labels come outermost first, whatever they are called.
+    """
+    ex = load_extraction(spark, data_dir, tuple(r.stream for r in rules.select("stream").distinct().collect()), rules=rules)  # a handful of layouts
+    if on_bad_header == "raise":
+        require_headers(ex.layouts)
+    ex.layouts.filter("reason IS NOT NULL").select("workbook", "sheet", "layout", "reason").write.mode("overwrite").parquet(f"{output_root(spark)}/rejected_layouts")
+    return ex.expanded.select("workbook", "sheet", "layout", "row_idx", "col_idx", *[F.col(c).alias(f"label_{k}") for k, c in enumerate(H.FACT_LABELS, start=1)],
+                              F.coalesce("total_flag", F.lit(False)).alias("total_flag"), "year", "quarter", "month", "value")
+
+
+def extract_with_layout_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sheets by the layouts of their streams, and flat sheets also by their quarter totals, from a written table of rules."""
+    path = f"{output_root(spark)}/layout_rules"
+    rule_table(spark, (*REPORT_RULES, QUARTER_RULE)).write.mode("overwrite").parquet(path)
+    return extract_by_rules(spark, data_dir, spark.read.parquet(path))
+
+
 def sheet_fact_counts(facts: DataFrame) -> DataFrame:
     """Number of fact rows of each sheet that has any."""
     return facts.groupBy(*SHEET_KEYS).agg(F.count("*").alias("n"))
@@ -369,28 +381,26 @@ def extract_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extracted sheet: period range and count, report rows and fact rows."""
     ex = load_extraction(spark, data_dir, warn=False)
-    facts = ex.facts
-    period = F.coalesce(F.col("year_month"), F.col("year").cast("string"))
-    prof = facts.groupBy(*SHEET_KEYS).agg(
-        F.min(period).alias("first_period"), F.max(period).alias("last_period"),
-        F.count_distinct(period).cast("int").alias("periods"),
-        F.count_distinct("row_idx").cast("bigint").alias("report_rows"),
-        F.count("*").cast("bigint").alias("fact_rows"),
-    )
-    ok = ex.layouts.filter(F.col("reason").isNull()).select(*SHEET_KEYS)
-    counts = {"periods": "int", "report_rows": "bigint", "fact_rows": "bigint"}
-    return ok.join(prof, SHEET_KEYS, "left").select(
-        *SHEET_KEYS, "first_period", "last_period", *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in counts.items()])
+    counts = ex.rows.groupBy("sheet_id").agg(F.count("*").alias("n"))
+    named = F.array_distinct(F.transform("periods", lambda p: F.coalesce(p["year_month"], p["year"].cast("string"))))
+    n = F.coalesce("n", F.lit(0))
+    return ex.layouts.filter("reason IS NULL").withColumn("named", named).join(counts, "sheet_id", "left").select(
+        *SHEET_KEYS, F.when(n > 0, F.array_min("named")).alias("first_period"), F.when(n > 0, F.array_max("named")).alias("last_period"),
+        F.when(n > 0, F.size("named")).otherwise(0).alias("periods"), n.alias("report_rows"), (n * F.size("periods")).alias("fact_rows"))
 
 
 def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sheet: data cells that are suppressed, blank, numeric or junk."""
+    """Per sheet: data cells that are suppressed, blank, numeric or junk.
+
+    Only cells with text are looked at; all other places of the grid of rows and period columns are blank.
+    """
     ex = load_extraction(spark, data_dir, warn=False)
-    pos = unpivot_periods(_kept(ex.body), ex.layouts.filter(F.col("header_row").isNotNull()), ex.bcells)
-    kind, kinds = count_kind(F.col("text")), ("suppressed", "blank", "numeric", "junk")
-    counts = pos.groupBy(*SHEET_KEYS).agg(*[F.count_if(kind == k).cast("bigint").alias(k) for k in kinds])
-    sheets = ex.layouts.filter(F.col("header_row").isNotNull()).select(*SHEET_KEYS)
-    return sheets.join(counts, SHEET_KEYS, "left").fillna(0, list(kinds))
+    kind, kinds = count_kind(F.col("text")), ("suppressed", "numeric", "junk")
+    cells = _kept(ex.slice(kind, F.col("cell") != "blank")).select("sheet_id", F.posexplode_outer("cells").alias("pos", "col_idx", "kind"))
+    counts = cells.groupBy("sheet_id").agg(F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n"), *[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    sheets = ex.layouts.filter("header_row IS NOT NULL").select(*SHEET_KEYS, "sheet_id", "n_periods").join(counts, "sheet_id", "left").fillna(0)
+    blank = F.col("n") * F.col("n_periods") - F.col("suppressed") - F.col("numeric") - F.col("junk")
+    return sheets.select(*SHEET_KEYS, "suppressed", blank.alias("blank"), "numeric", "junk")
 
 
 def sheet_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from sheetfold.operators import rollup as R
 from sheetfold.operators.reshape import union_sources as _union
 from sheetfold.session import output_root
 from sheetfold.sources.sinks import write_fact_csv
-from sheetfold.sources.tables import FACT_TABLES, STREAMS, read_facts
+from sheetfold.sources.tables import FACT_TABLES, STREAMS, read_facts, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +25,14 @@ LABEL_COLUMNS = ["country_citizenship", "province_territory", "category_1", "cat
 
 
 def scan_sources(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True) -> dict:
-    """Fact tables that could be read, by stream; absent sources are skipped with a warning."""
+    """Fact tables by stream; absent ones are skipped with a warning, damaged or forbidden ones fail."""
     tables = {}
     for s in streams:
-        try:
-            tables[s] = read_facts(spark, data_dir, s)
-        except AnalysisException:
-            if warn:
-                log.warning("fact source %s is absent; skipping it", FACT_TABLES[s])
+        found = read_if_present(read_facts, spark, data_dir, s)
+        if found is not None:
+            tables[s] = found
+        elif warn:
+            log.warning("fact source %s is absent; skipping it", FACT_TABLES[s])
     if not tables and warn:
         log.warning("no fact source could be read")
     return tables

@@ -127,8 +127,7 @@ __all__ = ["trim_sql"]
 
 
 def _comparable(col: str) -> str:
-    inner = trim_sql(f"regexp_replace({trim_sql(col)}, '\\s*-\\s*Total$', '', 'i')")
-    return trim_sql(f"regexp_replace({inner}, '\\s+Total$', '', 'i')")
+    return trim_sql(f"regexp_replace({trim_sql(col)}, '(\\s*-\\s*|\\s+)Total$', '', 'i')")
 
 
 SUBTOTAL_GAPS_SQL = f"""

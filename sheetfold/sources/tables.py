@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,3 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_facts(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
     """Read a stream's fact table."""
     return read_table(spark, data_dir, FACT_TABLES[stream])
+
+
+def read_if_present(read, *args) -> DataFrame | None:
+    """What ``read(*args)`` returns, or None where its path does not exist. Tables that exist but cannot be read still fail."""
+    try:
+        return read(*args)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

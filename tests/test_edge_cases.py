@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.functions.numbers import count_kind
-from sheetfold.operators.hierarchy import backfill_office
+from sheetfold.operators.hierarchy import backfill_office, with_rules
+from sheetfold.operators.rules import rule_table
 from sheetfold.sources.sinks import write_fact_csv
 from sheetfold.streaming.common import stream_table
 
@@ -23,8 +24,8 @@ def test_kinds_of_counts(spark, text, kind):
 
 def test_office_suffix_after_no_break_spaces(spark):
     rows = [("w", "s", 1, "asylum", i, label) for i, label in enumerate([None, "Airport - Total"])]
-    df = spark.createDataFrame(rows, "workbook string, sheet string, sheet_id long, stream string, row_idx int, label_0 string")
-    assert [r.office for r in backfill_office(df).orderBy("row_idx").collect()] == ["Airport", "Airport - Total"]
+    df = spark.createDataFrame(rows, "workbook string, sheet string, sheet_id long, layout string, row_idx int, label_0 string")
+    assert [r.key_label for r in backfill_office(with_rules(df, rule_table(spark))).orderBy("row_idx").collect()] == ["Airport", "Airport - Total"]
 
 
 def test_a_folder_named_by_a_uri_is_read_as_a_stream(spark, tmp_path):
