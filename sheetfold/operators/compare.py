@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfold.functions import blank_to_null, ustrip
+from sheetfold.functions import blank_to_null, count_kind, ustrip
 from sheetfold.functions.text import WS_CLASS
+from sheetfold.operators.body import cell_count
+from sheetfold.operators.hierarchy import recover_hierarchy
+from sheetfold.operators.reshape import expand_periods
 
 LABELS = [f"label_{k}" for k in range(1, 5)]
 # Label columns of the layouts that do not lead with province and categories, outermost first.
@@ -82,3 +85,25 @@ def subtotal_levels(facts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("published"), F.col("value"))).alias("published"))
     return sums.select("workbook", "sheet", "stream", "level", *LABELS[:3], "year", "month", "recomputed", "published",
                        (F.col("published") - F.col("recomputed")).alias("gap"))
+
+
+# Smallest and largest true count behind a suppressed one, the least count that is rounded, and how far rounding goes.
+SUPPRESSED_RANGE = (1, 4)
+LEAST_ROUNDED, ROUNDING = 5, 2
+
+
+def error_bounds(extraction) -> DataFrame:
+    """Detail totals per stream and year with the smallest and largest true total that the printed counts allow.
+
+    Cells that hold neither a count nor the suppression token are ``unreadable`` and add nothing.
+    """
+    kind, value = count_kind(F.col("text")), cell_count(F.col("text"), F.col("padded_token_counts"))
+    body = extraction.slice(F.struct(kind.alias("kind"), value.alias("value")), F.col("cell.kind") != "blank")
+    cells = expand_periods(recover_hierarchy(body), extraction.layouts.where("reason IS NULL")).where("NOT coalesce(total_flag, false)")
+    kind, value = F.col("cell.kind"), F.coalesce("cell.value", F.lit(0))
+    hidden, rounded = F.coalesce(kind == "suppressed", F.lit(False)), value >= LEAST_ROUNDED
+    low = F.when(hidden, SUPPRESSED_RANGE[0]).when(rounded, F.greatest(F.lit(LEAST_ROUNDED), value - ROUNDING)).otherwise(value)
+    high = F.when(hidden, SUPPRESSED_RANGE[1]).when(rounded, value + ROUNDING).otherwise(value)
+    return cells.groupBy("stream", "year").agg(
+        F.sum(value).alias("value"), F.sum(low).alias("lowest"), F.sum(high).alias("highest"),
+        F.count_if(hidden).alias("suppressed"), F.count_if(kind == "junk").alias("unreadable"))

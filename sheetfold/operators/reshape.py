@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 YEAR_COLUMN = re.compile(r"^[0-9]{4}$")
 
 
+def expand_periods(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per report row and period column of its sheet, with what the row's ``cells`` hold there in ``cell``."""
+    per = layouts.select("sheet_id", "workbook", "sheet", "stream", "layout", "periods")
+    out = rows.join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
+    return out.withColumn("cell", F.try_element_at("cells", F.col("col_idx")))
+
+
 def unpivot_periods(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per report row and period column of its sheet, with the count in ``value``.
 
     The counts lie packed in each row's ``cells``; a column that is missing there counts 0, so rows whose
     every cell is blank still give a row per period. This is the last step: nothing has to move afterwards.
     """
-    per = layouts.select("sheet_id", "workbook", "sheet", "stream", "layout", "periods")
-    out = rows.join(per, "sheet_id").select("*", F.inline("periods")).drop("periods")
-    return out.withColumn("value", F.coalesce(F.try_element_at("cells", F.col("col_idx")), F.lit(0).cast("bigint")))
+    return expand_periods(rows, layouts).withColumn("value", F.coalesce("cell", F.lit(0).cast("bigint")))
 
 
 def ensure_long_format(df: DataFrame, id_columns: list | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ ALL = "ALL"
 LABEL_WIDTH = 60
 # Longest breadcrumb path, in labels.
 CRUMB_DEPTH = 4
-# Steps a branch colour travels below a top-level node.
+# Levels that edges place nodes on, and steps a branch colour travels below a top-level node.
+LEVEL_DEPTH = 3
 COLOUR_DEPTH = 3
 # Steps from a top-level node to the source of an edge that takes its colour, and the colour of other edges.
 EDGE_COLOUR_DEPTH = 2
@@ -120,24 +121,29 @@ def node_parents(se: DataFrame, values: DataFrame | None = None) -> DataFrame:
                       F.coalesce(F.col("children"), F.array().cast("array<string>")).alias("children"))
 
 
-def node_levels(se: DataFrame, values: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Display level of each positive slice node.
+def reached_levels(se: DataFrame, roots: DataFrame, depth: int) -> DataFrame:
+    """The least number of edges from the root to each slice node, up to ``depth``: column lv.
 
-    Level 1: targets of root edges; 2: targets of edges from level-1 nodes; 3: targets
-    of edges from level-2 nodes; otherwise a guess from the label's smallest node id.
-    The three levels are three bounded joins, never a recursive walk.
+    Each step follows the edges of the nodes found last and keeps the new ones, so a cycle ends
+    where it meets a node that has its level.
     """
-    e = se.select(*SLICE, "source", "target")
+    e = se.select(*SLICE, "source", F.col("target").alias("node"))
+    found = e.join(roots.select("graph", F.col("root").alias("source")), ["graph", "source"], "left_semi").select(*SLICE, "node", F.lit(1).alias("lv")).distinct()
+    for lv in range(2, depth + 1):
+        last = found.where(F.col("lv") == lv - 1).select(*SLICE, F.col("node").alias("source"))
+        onward = e.join(last, [*SLICE, "source"], "left_semi").select(*SLICE, "node").distinct()
+        found = found.unionByName(onward.join(found, [*SLICE, "node"], "left_anti").withColumn("lv", F.lit(lv)))
+        if lv > 3:  # every step reads the last ones several times
+            found = materialize(found, "reached_levels")
+    return found
+
+
+def node_levels(se: DataFrame, values: DataFrame, nodes: DataFrame, roots: DataFrame, depth: int = LEVEL_DEPTH) -> DataFrame:
+    """Display level of each positive slice node: its distance from the root, where that is at most
+    ``depth``; otherwise a guess from the label's smallest node id.
+    """
+    placed = reached_levels(se, roots, depth)
     r = roots.select("graph", F.col("root").alias("source"))
-    lvl1 = e.join(r, ["graph", "source"], "left_semi").select(*SLICE, F.col("target").alias("node")).distinct()
-    src1 = lvl1.withColumnRenamed("node", "source")
-    t1 = e.join(src1, [*SLICE, "source"], "left_semi").select(*SLICE, F.col("target").alias("node")).distinct()
-    lvl2 = t1.join(lvl1, [*SLICE, "node"], "left_anti")
-    src2 = lvl2.withColumnRenamed("node", "source")
-    t2 = e.join(src2, [*SLICE, "source"], "left_semi").select(*SLICE, F.col("target").alias("node")).distinct()
-    lvl3 = t2.join(lvl1, [*SLICE, "node"], "left_anti").join(lvl2, [*SLICE, "node"], "left_anti")
-    placed = (lvl1.withColumn("lv", F.lit(1)).unionByName(lvl2.withColumn("lv", F.lit(2)))
-              .unionByName(lvl3.withColumn("lv", F.lit(3))))
     first_id = nodes.groupBy("graph", F.col("label").alias("node")).agg(F.min("node_id").alias("p"))
     guess = F.when(F.col("p") <= LEVEL_GUESS[0][0], F.lit(LEVEL_GUESS[0][1])).when(
         F.col("p") <= LEVEL_GUESS[1][0], F.lit(LEVEL_GUESS[1][1])).otherwise(F.lit(3))
@@ -224,10 +230,10 @@ def color_slice_edges(se: DataFrame, values: DataFrame, colours: DataFrame, root
                     F.coalesce(F.greatest("branch", top)["colour"], F.lit(EDGE_DEFAULT_COLOUR)).alias("colour"))
 
 
-def propagate_branch_color(se: DataFrame, values: DataFrame, colours: DataFrame, roots: DataFrame) -> DataFrame:
+def propagate_branch_color(se: DataFrame, values: DataFrame, colours: DataFrame, roots: DataFrame, depth: int = COLOUR_DEPTH) -> DataFrame:
     """Colour of each positive slice node: the colour of the last visited top-level
-    branch (by first order of its root edge) reaching it within three steps."""
-    best = last_branches(se, colours, roots, COLOUR_DEPTH).select(*SLICE, "node", F.col("branch.colour").alias("bcolour"))
+    branch (by first order of its root edge) reaching it within ``depth`` steps."""
+    best = last_branches(se, colours, roots, depth).select(*SLICE, "node", F.col("branch.colour").alias("bcolour"))
     rootn = roots.select("graph", F.col("root").alias("node"), F.lit(True).alias("is_root"))
     out = positive_nodes(values).select(*SLICE, "node").join(best, [*SLICE, "node"], "left").join(
         rootn, ["graph", "node"], "left")

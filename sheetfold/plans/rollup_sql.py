@@ -178,3 +178,32 @@ SELECT s.stream, s.province, s.year, s.value, CASE WHEN total <> 0 THEN s.value
 FROM sums s JOIN whole USING (stream, year)
 LEFT JOIN sums p ON p.stream = s.stream AND p.province = s.province AND p.year = s.year - 1
 """
+
+_BY_MONTH = " UNION ALL ".join(
+    f"""SELECT '{s}' AS stream, {province} AS label, year * 12 + month - 1 AS mon, {value_sql('value')} AS value
+    FROM {s}_facts WHERE {details} AND month BETWEEN 1 AND 12"""
+    for s, province, details in (("hc", "''", "true"), *((s, label_sql("province_territory"), "NOT coalesce(total_flag, false)") for s in ("pr", "asylum", "study"))))
+
+YEAR_TO_DATE_SQL = f"""
+WITH sums AS (
+  SELECT stream, CASE WHEN stream = 'hc' THEN NULL WHEN label IS NULL OR lower(label) LIKE '%not stated%' THEN 'Not stated' ELSE label END AS province,
+         mon, sum(value) AS value
+  FROM ({_BY_MONTH}) GROUP BY ALL),
+months AS (SELECT DISTINCT stream, mon FROM sums),
+grid AS (SELECT * FROM (SELECT DISTINCT stream, province FROM sums) JOIN months USING (stream)),
+spans AS (
+  SELECT g.stream, g.province, g.mon, len, back,
+         (SELECT count(*) FROM months m WHERE m.stream = g.stream AND m.mon BETWEEN g.mon - back - len + 1 AND g.mon - back) AS found,
+         (SELECT coalesce(sum(s.value), 0) FROM sums s WHERE s.stream = g.stream AND s.province IS NOT DISTINCT FROM g.province
+            AND s.mon BETWEEN g.mon - back - len + 1 AND g.mon - back) AS total
+  FROM grid g, LATERAL (VALUES ('value', 1, 0), ('now', g.mon % 12 + 1, 0), ('before', g.mon % 12 + 1, 12), ('year', 12, 0)) AS x(name, len, back)),
+named AS (
+  SELECT stream, province, mon, CASE WHEN back = 12 THEN 'before' ELSE 'now' END AS side, len, CASE WHEN found = len THEN CAST(total AS BIGINT) END AS total FROM spans)
+SELECT stream, province, CAST(mon // 12 AS INTEGER) AS year, CAST(mon % 12 + 1 AS INTEGER) AS month,
+       max(total) FILTER (side = 'now' AND len = 1) AS value,
+       max(total) FILTER (side = 'now' AND len = mon % 12 + 1) AS year_to_date,
+       max(total) FILTER (side = 'before') AS previous_to_date,
+       max(total) FILTER (side = 'now' AND len = mon % 12 + 1) - max(total) FILTER (side = 'before') AS change,
+       max(total) FILTER (side = 'now' AND len = 12) AS last_12_months
+FROM named GROUP BY ALL
+"""

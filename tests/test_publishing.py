@@ -12,7 +12,7 @@ from sheetfold.operators.flows import table_edges
 from sheetfold.plans import flow_jobs, publish_jobs, report_jobs, rollup_jobs
 from sheetfold.plans.extract import FACT_ROW_COLUMNS
 from sheetfold.session import output_root
-from sheetfold.sources.sinks import read_fact_csv, write_fact_csv
+from sheetfold.sources.sinks import damaged_lines, read_fact_csv, write_fact_csv
 from sheetfold.sources.tables import fact_schema
 from sheetfold.streaming import ingest
 from tests.conftest import data_dir
@@ -61,6 +61,46 @@ def test_labels_survive_text_files(spark):
     assert sorted((tuple(r) for r in read_fact_csv(spark, path, "hc").collect()), key=lambda r: r[4]) == [(r[0] or None, *r[1:]) for r in rows]
 
 
+def test_damaged_lines_are_listed(spark, tmp_path):
+    """Text made up for the test: a short line, a word for a year and a line with too much."""
+    lines = ["country_citizenship,year_month,year,month,value", "A,2020-01,2020,1,5", "B,2020-01", 'C,2020-01,soon,1,7', "D,2020-01,2020,1,8,9", "E,2020-02,2020,2,"]
+    (tmp_path / "part.csv").write_text("\n".join(lines) + "\n")
+    assert {r.country_citizenship for r in read_fact_csv(spark, str(tmp_path), "hc").collect()} == {"A", "E"}
+    assert read_fact_csv(spark, str(tmp_path), "hc").count() == 2
+    found = damaged_lines(spark, str(tmp_path), "hc").collect()
+    assert sorted(r.line for r in found) == lines[2:5] and {r.file_path.rsplit("/", 1)[1] for r in found} == {"part.csv"}
+
+
+def test_error_bounds(spark):
+    """One flat sheet with a suppressed, an unreadable, a rounded, a small and a padded count."""
+    sheet = Sheet("in/hc.xlsx", "T")
+    periods = monthly_header(sheet, year_row=2, first_col=1, years=(2020, 2021), months=5, month_row=4)
+    for month, text in enumerate(["--", "x", "1,005", "5", "3"], start=1):
+        sheet.put(5, periods[(2020, month)], text)
+    sheet.put(5, 0, "Narnia").row(6, {0: "Oz", periods[(2020, 1)]: " -- "}).row(7, {0: "Total", periods[(2020, 1)]: "9"})
+    got = publish_jobs.rollup_error_bounds(spark, write_tables([sheet], [("in/hc.xlsx", None, "hc")]))
+    assert got.columns == ["stream", "year", "value", "lowest", "highest", "suppressed", "unreadable"]
+    assert sorted(map(tuple, got.collect())) == [("hc", 2020, 2 + 1005 + 5 + 3 + 2, 1 + 1003 + 5 + 3 + 1, 4 + 1007 + 7 + 3 + 4, 2, 1), ("hc", 2021, 0, 0, 0, 0, 0)]
+
+
+def test_levels_and_colours_of_a_deep_graph(spark):
+    """A made-up graph of six levels with a way back to its second one."""
+    from sheetfold.operators import views as V
+
+    names = "RABCDEF"
+    links = [(names[i], names[i + 1]) for i in range(6)] + [("F", "B")]
+    se = spark.createDataFrame([("g", "ALL", "ALL", a, b, 5, i, i) for i, (a, b) in enumerate(links)],
+                               "graph string, province_slice string, year_slice string, source string, target string, value bigint, first_order bigint, last_order bigint")
+    roots = spark.createDataFrame([("g", "R")], "graph string, root string")
+    nodes = spark.createDataFrame([("g", c, i) for i, c in enumerate(names)], "graph string, label string, node_id int")
+    colours = spark.createDataFrame([("g", "A", "#a")], "graph string, label string, colour string")
+    values = V.node_values(se)
+    assert {r.node: r.level for r in V.node_levels(se, values, nodes, roots, depth=6).collect()} == {c: i for i, c in enumerate(names)}
+    assert {r.node: r.level for r in V.node_levels(se, values, nodes, roots).collect()} == {"R": 0, "A": 1, "B": 2, "C": 3, "D": 2, "E": 2, "F": 3}
+    found = {r.node: r.colour for r in V.propagate_branch_color(se, values, colours, roots, depth=6).collect()}
+    assert {found[c] for c in names[1:]} == {"#a"} and found["R"] != "#a"
+
+
 @pytest.fixture(scope="module")
 def annual_dir():
     sheet = Sheet("in/a.xlsx", "T1")
