@@ -33,18 +33,19 @@ def slice_body(cells: DataFrame, layouts: DataFrame, cell: Column | None = None,
     ``cell``: by default the count, without zeros, which most blank cells stand for. ``cell`` and ``keep``, which
     says which values of it, named ``cell``, the map holds, are expressions over ``text`` and ``padded_token_counts``.
 
-    Cells move once, to the task of their sheet, and every later step on the rows of a sheet finds
+    A layout with an ``end_row`` holds only the rows above it. Cells move once, to the task of their sheet, and every later step on the rows of a sheet finds
     them there. Only small fields of the layouts (one row per sheet) are joined to each cell.
     """
+    end = F.col("end_row") if "end_row" in layouts.columns else F.lit(None).cast("int")
     lay = body_layouts(layouts).select(
-        "workbook", "sheet", "sheet_id", "header_row", "depth", "first_data_col", "rule.padded_token_counts",
+        "workbook", "sheet", "sheet_id", "header_row", end.alias("end_row"), "depth", "first_data_col", "rule.padded_token_counts",
         F.transform("periods", lambda p: p["col_idx"]).alias("period_cols"))
     if cell is None:
         cell = cell_count(F.col("text"), F.col("padded_token_counts"))
         keep = F.col("cell") != 0
     c = F.col("col_idx")
     is_data = (c >= F.col("first_data_col")) if all_columns else F.array_contains("period_cols", c)
-    found = cells.join(lay, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row")).select(
+    found = cells.join(lay, ["workbook", "sheet"]).filter("row_idx > header_row AND (end_row IS NULL OR row_idx < end_row)").select(
         "sheet_id", "depth", "row_idx", "col_idx", is_data.alias("is_data"), "padded_token_counts",
         F.when(is_data | (c < F.col("depth")), F.col("text")).alias("text"))
     found = found.repartition("sheet_id").withColumn("cell", F.when(F.col("is_data"), cell))

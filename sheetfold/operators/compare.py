@@ -107,3 +107,44 @@ def error_bounds(extraction) -> DataFrame:
     return cells.groupBy("stream", "year").agg(
         F.sum(value).alias("value"), F.sum(low).alias("lowest"), F.sum(high).alias("highest"),
         F.count_if(hidden).alias("suppressed"), F.count_if(kind == "junk").alias("unreadable"))
+
+
+RELEASE_KEYS = ["report", "stream", "table_no", *LABELS, "year", "month"]
+
+
+def release_counts(facts: DataFrame, releases: DataFrame) -> DataFrame:
+    """Counts of each release of each report, summed by table, labels and period; ``is_detail`` tells details from totals.
+
+    ``facts`` needs the extracted rows with ``table_no``; a report may print labels differently in each release, so they are
+    cleaned as groups are named.
+    """
+    named = facts.join(releases.select("report", "stream", "release_month", "workbook", "sheet").distinct(), ["workbook", "sheet", "stream"])
+    rows = named.select("report", "stream", "release_month", "table_no", *fact_labels(), F.coalesce("total_flag", F.lit(False)).alias("total_flag"), "year", "month", "value")
+    rows = rows.select("report", "stream", "release_month", "table_no", *[group_label(c).alias(c) for c in LABELS], "total_flag", "year", "month", "value")
+    return rows.groupBy(*RELEASE_KEYS, "release_month").agg(
+        F.sum("value").alias("value"), F.max("total_flag").alias("total_flag"), F.sum(F.when(~F.col("total_flag"), F.col("value"))).alias("detail"))
+
+
+def newest_counts(counts: DataFrame) -> DataFrame:
+    """Every count that any release has, with its value in the newest release that has it."""
+    return counts.groupBy(*RELEASE_KEYS).agg(
+        F.max("total_flag").alias("total_flag"), F.max_by("value", "release_month").alias("value"), F.max("release_month").alias("release_month"),
+        F.count("*").cast("int").alias("releases"))
+
+
+def vintages(counts: DataFrame) -> DataFrame:
+    """Yearly detail totals per stream as they were known after each month in which it had a release.
+
+    At each such month a report stands as in its newest release so far. Sums per release and year are small;
+    only these meet the months in which they were the newest.
+    """
+    releases = counts.select("stream", "report", "release_month").distinct()
+    months = releases.select("stream", F.col("release_month").alias("as_of")).distinct().withColumn(
+        "number", F.row_number().over(Window.partitionBy("stream").orderBy("as_of")))
+    until = F.lead("release_month").over(Window.partitionBy("stream", "report").orderBy("release_month"))
+    known = releases.withColumn("until", until).join(months, "stream").where("as_of >= release_month AND (until IS NULL OR as_of < until)")
+    sums = counts.where("detail IS NOT NULL").groupBy("stream", "report", "release_month", "year").agg(F.sum("detail").alias("value"))
+    totals = sums.join(known, ["stream", "report", "release_month"]).groupBy("stream", "as_of", "number", "year").agg(
+        F.sum("value").alias("value"), F.count("*").alias("reports"))
+    before = F.max("value").over(Window.partitionBy("stream", "year").orderBy("number").rangeBetween(-1, -1))
+    return totals.select("stream", "as_of", "year", "value", "reports", (F.col("value") - before).alias("change"))

@@ -10,7 +10,7 @@ the whole inference costs two exchanges of the band and no joins but that of the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import header_year, is_year, month_number, ustrip, year_month
@@ -180,3 +180,28 @@ def fill_header_years(layouts: DataFrame, widths: DataFrame) -> DataFrame:
 def select_month_columns(layouts: DataFrame) -> DataFrame:
     """Monthly columns of monthly sheets with year, month and YYYY-MM."""
     return layouts.filter("rule.periods = 'month'").select(*SHEET_KEYS, F.inline("periods"))
+
+
+def stacked_layouts(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Layouts of all tables that annual sheets print one under the other: ``infer_layouts`` for tables.
+
+    Any row is a header that has enough adjacent year cells, each one year after the cell before. Adds
+    ``table_no``, which counts a sheet's headers from the top (null for a sheet without any), and
+    ``end_row``, the header of the next table. Each table has a ``sheet_id`` of its own. Repeated cells count once.
+    """
+    years = cells.filter(is_year("text")).groupBy("workbook", "sheet", "row_idx").agg(
+        F.map_from_entries(F.collect_set(F.struct("col_idx", header_year("text").alias("year")))).alias("years"))
+    found = sheets.join(years.filter(F.size("years") > 1), ["workbook", "sheet"])
+    rule, year = F.col("rule"), lambda c: F.try_element_at("years", c)
+    starts = F.filter(F.sequence(rule["min_data_col"], rule["max_data_col"]), lambda s: F.forall(
+        F.sequence(F.lit(0), rule["min_years"] - 1), lambda i: F.coalesce(year(s + i) == year(s) + i, F.lit(False))))
+    found = found.withColumn("first_data_col", F.array_min(starts)).filter("first_data_col IS NOT NULL")
+    first = F.col("first_data_col")
+    end = F.array_min(F.filter(F.sequence(first, first + F.size("years")), lambda c: F.coalesce(year(c) != year(first) + c - first, F.lit(True))))
+    found = found.withColumn("periods", F.transform(F.sequence(first, end - 1), lambda c: _period(c, year(c))).cast(PERIOD_TYPE))
+    order = Window.partitionBy("sheet_id").orderBy("row_idx")
+    tables = found.select("sheet_id", F.row_number().over(order).alias("table_no"), F.col("row_idx").alias("header_row"), F.lead("row_idx").over(order).alias("end_row"),
+                          "first_data_col", "periods")
+    out = sheets.join(tables, "sheet_id", "left").withColumn("depth", F.col("first_data_col"))
+    reason = F.when(F.col("header_row").isNull(), "no_header").when(~F.col("depth").between(1, MAX_DEPTH), "bad_depth")
+    return out.withColumn("reason", reason).withColumn("sheet_id", F.xxhash64("sheet_id", "table_no"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from sheetfold.operators.body import slice_body
 from sheetfold.operators.hierarchy import FACT_LABELS, recover_hierarchy, rule, with_rules
-from sheetfold.operators.layout import header_band, infer_layouts
+from sheetfold.operators.layout import header_band, infer_layouts, stacked_layouts
 from sheetfold.operators.reshape import unpivot_periods
 from sheetfold.operators.rules import rule_table
 from sheetfold.session import materialize
@@ -76,6 +76,19 @@ def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS, shee
     return Extraction(cells, manifest, sheet_names, layouts, body, rows, expanded, expanded.select(*FACT_ROW_COLUMNS))
 
 
+def plan_stacked_extraction(cells: DataFrame, manifest: DataFrame, streams=("imp", "tfw")) -> tuple[DataFrame, DataFrame]:
+    """Plan the extraction of every table of annual sheets that print several, each as a sheet of its own.
+
+    Returns the layouts of all tables (those with a ``reason`` are rejected) and the expanded rows, with ``table_no``.
+    """
+    rules = materialize(rule_table(cells.sparkSession), "rules")
+    sheets = with_rules(sheet_streams(cells, manifest).filter(F.col("stream").isin(*streams)).join(rules.select("stream", "layout"), "stream"), rules)
+    sheets = materialize(sheets.select(*SHEET_KEYS, "layout", F.xxhash64("workbook", "sheet", "layout").alias("sheet_id"), "rule"), "sheets")
+    layouts = materialize(stacked_layouts(cells, sheets), "layouts")
+    rows = named_labels(recover_hierarchy(slice_body(cells, layouts))).join(layouts.select("sheet_id", "table_no"), "sheet_id")
+    return layouts, unpivot_periods(rows, layouts.filter("reason IS NULL"))
+
+
 def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True,
                     keep_footer: bool = False, rules: DataFrame | None = None) -> Extraction:
     """Read report_cells and sheet_manifest from ``data_dir`` and plan the extraction."""
