@@ -148,3 +148,25 @@ def vintages(counts: DataFrame) -> DataFrame:
         F.sum("value").alias("value"), F.count("*").alias("reports"))
     before = F.max("value").over(Window.partitionBy("stream", "year").orderBy("number").rangeBetween(-1, -1))
     return totals.select("stream", "as_of", "year", "value", "reports", (F.col("value") - before).alias("change"))
+
+
+def printed_total_gaps(extraction) -> DataFrame:
+    """Quarter and year totals printed on monthly reports beside the sum of the months they cover, row by row.
+
+    Months and printed totals of a row meet in one aggregate, in the task that holds their sheet.
+    """
+    def parts(columns: str, quarter, printed: bool) -> Column:
+        return F.transform(columns, lambda p: F.struct(p["col_idx"].alias("col_idx"), p["year"].alias("year"), quarter(p).cast("int").alias("quarter"), F.lit(printed).alias("printed")))
+
+    lay = extraction.layouts.where("reason IS NULL AND rule.periods = 'month'").select(
+        "sheet_id", "workbook", "sheet", "stream",
+        F.concat(parts("periods", lambda p: F.ceil(p["month"] / 3), False), parts("periods", lambda p: F.lit(None), False),
+                 parts("total_columns", lambda p: p["quarter"], True)).alias("parts"))
+    rows = recover_hierarchy(extraction.slice(all_columns=True)).select("sheet_id", "row_idx", "cells").join(lay, "sheet_id")
+    placed = rows.select("sheet_id", "workbook", "sheet", "stream", "row_idx", "cells", F.inline("parts")).withColumn(
+        "value", F.coalesce(F.try_element_at("cells", F.col("col_idx")), F.lit(0)))
+    sums = placed.groupBy("sheet_id", "workbook", "sheet", "stream", "row_idx", "year", "quarter").agg(
+        F.coalesce(F.sum(F.when(~F.col("printed"), F.col("value"))), F.lit(0)).alias("recomputed"),
+        F.collect_list(F.when(F.col("printed"), F.struct("col_idx", F.col("value").alias("published")))).alias("totals"))
+    return sums.select("workbook", "sheet", "stream", "row_idx", "year", "quarter", "recomputed", F.inline("totals")).select(
+        "workbook", "sheet", "stream", "row_idx", "col_idx", "year", "quarter", "published", "recomputed", (F.col("published") - F.col("recomputed")).alias("gap"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions import header_year, is_year, month_number, ustrip, year_month
+from sheetfold.functions.text import WS_CLASS
 from sheetfold.operators.rules import MAX_DEPTH
 from sheetfold.sources.cells import SHEET_KEYS
 
@@ -97,7 +98,22 @@ def _year_at(year_cells: Column, col: Column) -> Column:
 
 def quarter_number(text) -> Column:
     """1 to 4 for a trimmed 'Q1 Total' to 'Q4 Total' (any case), else null."""
-    return F.regexp_extract(ustrip(text), r"(?i)^Q([1-4])\s+Total$", 1).try_cast("int")
+    return F.regexp_extract(ustrip(text), rf"(?i)^Q([1-4]){WS_CLASS}+Total$", 1).try_cast("int")
+
+
+def year_total(text) -> Column:
+    """The year of a trimmed '2019 Total' (any case), else null."""
+    return F.regexp_extract(ustrip(text), rf"(?i)^([0-9]{{4}}){WS_CLASS}+Total$", 1).try_cast("int")
+
+
+def _total_columns(rows: Column, year_row: Column, month_row: Column, year_cells: Column, first_col: Column) -> Column:
+    """Columns with printed year and quarter totals; the topmost quarter text of a column counts."""
+    years = F.filter(F.transform(year_cells, lambda c: _period(c["col_idx"], year_total(c["text"]))), lambda p: p["year"].isNotNull())
+    between = F.flatten(F.transform(F.filter(rows, lambda r: (r["row_idx"] > year_row) & (r["row_idx"] < month_row)), lambda r: r["cells"]))
+    quarters = _dated_columns(between, year_cells, first_col, quarter_number, lambda p: _period(p["col_idx"], p["year"], quarter=p["part"]))
+    both = F.concat(years, quarters)
+    places = F.transform(both, lambda p: p["col_idx"])
+    return F.filter(both, lambda p, i: F.array_position(places, p["col_idx"]) == i + 1)
 
 
 def _dated_columns(cells: Column, year_cells: Column, first_col: Column, number, period) -> Column:
@@ -112,7 +128,8 @@ def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
     """One row per row of ``sheets``, which name each sheet and its layout ``rule``.
 
     Columns: those of ``sheets``, year_row, month_row, header_row (last header row), first_data_col,
-    depth, periods (struct col_idx, year, quarter, month, year_month in column order), n_periods,
+    depth, periods (struct col_idx, year, quarter, month, year_month in column order), total_columns (the
+    same for printed quarter and year totals of monthly sheets), n_periods,
     first_year, last_year, year_cells (non-blank year-row cells of sheets without annual columns),
     year_row_seen (the year row even where no month row follows it) and reason ('no_header',
     'bad_depth', 'no_periods' or null when the sheet can be extracted).
@@ -136,10 +153,11 @@ def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
     quarters = _dated_columns(_cells(r, rule["quarter_row"]), F.col("year_cells"), c, quarter_number, lambda p: _period(p["col_idx"], p["year"], quarter=p["part"]))
     periods = (F.when(y.isNull(), F.lit(None).cast(PERIOD_TYPE)).when(annual, F.col("annual.periods"))
                .when(rule["periods"] == "quarter", quarters).otherwise(months))
+    out = out.withColumn("total_columns", F.when(F.col("year_cells").isNotNull(), _total_columns(r, y, m, F.col("year_cells"), c)))
     out = out.withColumn("periods", periods).withColumn("depth", F.when(y.isNotNull(), F.coalesce(rule["depth"], c)))
     years = F.transform("periods", lambda p: p["year"])
     return out.select(
-        *sheets.columns, "year_row", "month_row", F.coalesce(m, y).alias("header_row"), "first_data_col", "depth", "periods",
+        *sheets.columns, "year_row", "month_row", F.coalesce(m, y).alias("header_row"), "first_data_col", "depth", "periods", "total_columns",
         F.when(F.col("periods").isNotNull(), F.size("periods")).alias("n_periods"),
         F.array_min(years).alias("first_year"), F.array_max(years).alias("last_year"), "year_cells", "year_row_seen",
         F.when(y.isNull(), F.lit("no_header"))

@@ -83,6 +83,17 @@ def test_error_bounds(spark):
     assert sorted(map(tuple, got.collect())) == [("hc", 2020, 2 + 1005 + 5 + 3 + 2, 1 + 1003 + 5 + 3 + 1, 4 + 1007 + 7 + 3 + 4, 2, 1), ("hc", 2021, 0, 0, 0, 0, 0)]
 
 
+def test_printed_totals_against_months(spark):
+    """One flat sheet: a right and a wrong quarter total, a year total, and one of a quarter without months."""
+    sheet = Sheet("in/hc.xlsx", "T")
+    sheet.row(2, {1: "2020", 6: " 2020 total", 7: "2021"}).row(3, {1: "Q1", 4: "Q1 Total", 5: "q2 TOTAL", 6: "Q4 Total", 8: "Q1 Total"})
+    sheet.row(4, {1: "Jan", 2: "Feb", 3: "Apr", 7: "Jan"})
+    sheet.row(5, {0: "Narnia", 1: "10", 2: "--", 3: "5", 4: "12", 5: "9", 6: "1,0", 7: "3"}).row(6, {0: "Total", 4: "1"})
+    got = publish_jobs.period_total_gaps(spark, write_tables([sheet], [("in/hc.xlsx", None, "hc")]))
+    assert got.columns == ["workbook", "sheet", "stream", "row_idx", "col_idx", "year", "quarter", "published", "recomputed", "gap"]
+    assert sorted(tuple(r)[3:] for r in got.collect()) == [(5, 4, 2020, 1, 12, 12, 0), (5, 5, 2020, 2, 9, 5, 4), (5, 6, 2020, None, 10, 17, -7), (5, 8, 2021, 1, 0, 3, -3)]
+
+
 def test_levels_and_colours_of_a_deep_graph(spark):
     """A made-up graph of six levels with a way back to its second one."""
     from sheetfold.operators import views as V
