@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,19 +21,27 @@ from sheetfold.session import Scratch
 from sheetfold.sources.tables import read_table
 
 UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
+# The bounds keep tags that are never closed from costing more than their own length.
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>"']++|"[^"]*"|'[^']*'){0,1000}+)>|<[!?][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 CONTAINERS = set("html head body main article section div aside nav header footer form table td th dialog menu details select button fieldset".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote tr caption figure figcaption hr address legend".split()) - {"td", "th"}
-APART = set("head nav footer aside form dialog menu select button".split())
+APART = set("head nav footer aside dialog menu select button".split())
 # Words in a class, id or role that mark what isn't part of the article.
 ASIDE_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
     subscription toolbar widget""".split())
+# Those of them that mark what readers wrote, however much of it there is.
+READER_WORDS = set("comment comments disqus replies reply respond".split())
+# Words that turn a name into a remark on the page, as in "with-sidebar" or "share-enabled".
+REMARKS = set("disabled enabled has have hide no off on show with without".split())
+# Elements that end where the next block begins, even without a closing tag.
+CLOSED_BY_NEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd".split())
+DEEPEST = 64  # containers further down go by the path of this one
 # Tags and class words that speak for a container, and how much.
 WEIGHTS = {"article": 4.0, "main": 3.0}
 CONTENT_WORDS = {"article", "content", "entry", "post", "story", "text"}
@@ -41,20 +49,46 @@ CONTENT_WORDS = {"article", "content", "entry", "post", "story", "text"}
 Block = tuple[str, int, str, bool]  # text, characters in links, path of its container, whether it is apart
 
 
+class Container:
+    """An open element: its path, whether it is surely apart from the article, and the doubtful ones around it."""
+
+    __slots__ = ("apart", "depth", "doubts", "held", "leads", "main", "path", "tag")
+
+    def __init__(self, tag: str, path: str, apart: bool, doubts: tuple[Container, ...], depth: int) -> None:
+        self.tag, self.path, self.apart, self.doubts, self.depth = tag, path, apart, doubts, depth
+        self.held, self.leads, self.main = 0, tag == "form", False
+
+
 def read_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, with the path of the container that each is in."""
+    """The text blocks of a page in order, with the path of the container that each is in.
+
+    Forms and elements with names like "promo" are apart from the article, unless the article lies in them:
+    a ``main`` element does, or more than half of the text with a main heading.
+    """
     page, blocks = UNSEEN.sub(" ", page), []
-    stack = [("", "", False)]  # tag, path, apart
+    stack = [Container("", "", False, (), 0)]
+    opened: Counter = Counter()
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, whole = 0, False, 0, 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, whole
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append((text, min(linked, len(text)), *stack[-1][1:]))
+            top, linked = stack[-1], min(linked, len(text))
+            blocks.append((text, linked, top))
+            if not top.apart:
+                whole += len(text) - linked
+                for x in top.doubts:
+                    x.held += len(text) - linked
         parts.clear()
         linked = 0
 
+    def close(name: str) -> None:
+        if opened[name]:
+            while (last := stack.pop().tag) != name:
+                opened[last] -= 1
+            opened[name] -= 1
+
     for tag in TAG.finditer(page):
         if tag.start() > at:
             parts.append(page[at:tag.start()])
@@ -67,36 +101,58 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif name == "a":
             in_link = not tag[1]
-        if name not in CONTAINERS:
-            continue
         if tag[1]:
-            if any(name == x[0] for x in stack):
-                while stack.pop()[0] != name:
-                    pass
-        else:
-            if name == "body":
-                del stack[1 + (len(stack) > 1 and stack[1][0] == "html"):]
-            stack.append((name, *describe(name, tag[3], stack)))
+            close(name)
+            continue
+        if name in BLOCKS and stack[-1].tag in CLOSED_BY_NEXT and (stack[-1].tag != "li" or name == "li"):
+            close(stack[-1].tag)
+        if name in ("main", "article", "h1"):
+            for x in stack[-1].doubts:
+                x.leads, x.main = True, x.main or name == "main"
+        if name not in CONTAINERS and not (name in BLOCKS and tag[3]):
+            continue
+        if name == "body":
+            while len(stack) > 1 and stack[-1].tag != "html":
+                opened[stack.pop().tag] -= 1
+        new = describe(name, tag[3], stack[-1], bool(opened["article"] or opened["main"]))
+        if name in CONTAINERS or new.apart > stack[-1].apart or len(new.doubts) > len(stack[-1].doubts):
+            stack.append(new)
+            opened[name] += 1
     parts.append(page[at:])
     close_block()
-    return blocks
-
-
-def describe(name: str, attributes: str, stack: list) -> tuple[str, bool]:
-    """Path of a new container, and whether it holds something else than the article."""
-    _, above, apart = stack[-1]
-    classes = CLASS.search(attributes)
-    names = sorted(classes[1].strip("\"'").lower().split()) if classes else []
-    path = f"{above}>{name}" + "".join("." + re.sub(r"[\d.>]+", "", c) for c in names[:3])
-    words = {w for x in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", x.lower())}
-    within = any(x[0] in ("article", "main") for x in stack)
-    if name in ("html", "body", "main"):
-        own = False
-    elif name == "header":
-        own = not within
-    else:
-        own = name in APART or bool(words & ASIDE_WORDS) or "header" in words and not within or bool(HIDDEN.search(attributes))
-    return path, apart or own
+
+    def is_apart(x: Container) -> bool:
+        return x.apart or any(not (d.main or d.leads and 2 * d.held > whole) for d in x.doubts)
+
+    return [(text, n, x.path, is_apart(x)) for text, n, x in blocks]
+
+
+def describe(name: str, attributes: str, above: Container, within: bool) -> Container:
+    """A new element, judged by its tag and names; ``within`` says that it lies in the article's own element."""
+    path = above.path
+    if name in CONTAINERS and above.depth < DEEPEST:
+        classes = CLASS.search(attributes)
+        names = sorted(classes[1].strip("\"'").lower().split()) if classes else []
+        path += f">{name}" + "".join("." + re.sub(r"[\d.>]+", "", c) for c in names[:3])
+    words: set[str] = set()
+    for listed in NAMES.findall(attributes):
+        for one in listed.strip("\"'").lower().split():
+            said = set(re.split(r"[^a-z]+", one))
+            if not said & REMARKS:
+                words |= said
+    apart = doubtful = False
+    if name == "header":
+        apart = not within
+    elif name not in ("html", "body", "main"):
+        apart = name in APART or bool(words & READER_WORDS) or bool(HIDDEN.search(attributes))
+        doubtful = name == "form" or bool(words & ASIDE_WORDS) or "header" in words and not within
+    new = Container(name, path, above.apart or apart, above.doubts, above.depth + 1)
+    if doubtful and not new.apart:
+        if len(above.doubts) < DEEPEST:
+            new.doubts = (*above.doubts, new)
+        else:
+            new.apart = True
+    return new
 
 
 def score_paths(blocks: list[Block]) -> dict[str, float]:

@@ -3,7 +3,11 @@
 import html
 import re
 
-from sheetfold.llm.page_text import extract_texts, page_texts
+import time
+
+import pytest
+
+from sheetfold.llm.page_text import extract_texts, main_text, page_texts
 
 AROUND = """<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar"><header><a href="/">Home of news</a></header>
 <nav><ul><li><a>One</a></li></ul></nav><div id="cookie-notice">We use cookies on this site, do you agree?</div><div class="wrap">
@@ -26,6 +30,27 @@ def test_template_pages(spark):
     assert extract_texts(pages.limit(0)).count() == 0
 
 
+ARTICLE = "<h1>Title</h1><p>First part of the story.</p><p>Second part.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout with-sidebar"><article>{ARTICLE}</article></div>', f'<div class="page no-search">{ARTICLE}</div>',
+    f'<main><div class="post-content share-enabled">{ARTICLE}</div></main>', f'<body><form action="/all"><nav>Menu</nav><div>{ARTICLE}</div></form></body>',
+    f'<div class="widget"><main>{ARTICLE}</main></div>',
+    ARTICLE.replace("<p>Second", '<p class="ad">Buy now!</p><ul class="related"><li>Other<li>More</ul><p class="newsletter-signup">Sign up<p hidden>Secret<p>Second'),
+    f'<div class="header"><h1>Name of the site</h1></div><article>{ARTICLE}</article><form>Search here</form><div class="comments"><h1>Say</h1>{"talk " * 99}</div>'])
+def test_shapes_of_pages(page):
+    """Made-up pages whose article lies in, or around, elements with doubtful names."""
+    assert main_text(page, None) == "Title\n\nFirst part of the story.\n\nSecond part."
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div class='ad'>", "<a ", '<a "', "<p class=x>", "<!--", "<script>", "</div>", "<form><h1>"])
+def test_a_megabyte_of_open_tags_takes_seconds(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)) + "end", None)
+    assert time.process_time() - start < 20
+
+
 def test_articles_of_the_corpus(spark, small_dir):
     """There the article is one element of headings and paragraphs."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
