@@ -124,15 +124,15 @@ def _dated_columns(cells: Column, year_cells: Column, first_col: Column, number,
     return F.transform(F.filter(dated, lambda p: p["year"].isNotNull()), period)
 
 
-def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
+def infer_layouts(band: DataFrame, sheets: DataFrame, printed_totals: bool = False) -> DataFrame:
     """One row per row of ``sheets``, which name each sheet and its layout ``rule``.
 
     Columns: those of ``sheets``, year_row, month_row, header_row (last header row), first_data_col,
-    depth, periods (struct col_idx, year, quarter, month, year_month in column order), total_columns (the
-    same for printed quarter and year totals of monthly sheets), n_periods,
+    depth, periods (struct col_idx, year, quarter, month, year_month in column order), n_periods,
     first_year, last_year, year_cells (non-blank year-row cells of sheets without annual columns),
     year_row_seen (the year row even where no month row follows it) and reason ('no_header',
-    'bad_depth', 'no_periods' or null when the sheet can be extracted).
+    'bad_depth', 'no_periods' or null when the sheet can be extracted). With ``printed_totals`` also total_columns:
+    like periods, for the quarter and year totals printed on monthly sheets.
     """
     hdr = sheets.join(sheet_header_rows(band), ["workbook", "sheet"], "left")
     rule, annual = F.col("rule"), F.col("rule.periods") == "year"
@@ -153,11 +153,12 @@ def infer_layouts(band: DataFrame, sheets: DataFrame) -> DataFrame:
     quarters = _dated_columns(_cells(r, rule["quarter_row"]), F.col("year_cells"), c, quarter_number, lambda p: _period(p["col_idx"], p["year"], quarter=p["part"]))
     periods = (F.when(y.isNull(), F.lit(None).cast(PERIOD_TYPE)).when(annual, F.col("annual.periods"))
                .when(rule["periods"] == "quarter", quarters).otherwise(months))
-    out = out.withColumn("total_columns", F.when(F.col("year_cells").isNotNull(), _total_columns(r, y, m, F.col("year_cells"), c)))
+    if printed_totals:
+        out = out.withColumn("total_columns", F.when(F.col("year_cells").isNotNull(), _total_columns(r, y, m, F.col("year_cells"), c)))
     out = out.withColumn("periods", periods).withColumn("depth", F.when(y.isNotNull(), F.coalesce(rule["depth"], c)))
     years = F.transform("periods", lambda p: p["year"])
     return out.select(
-        *sheets.columns, "year_row", "month_row", F.coalesce(m, y).alias("header_row"), "first_data_col", "depth", "periods", "total_columns",
+        *sheets.columns, "year_row", "month_row", F.coalesce(m, y).alias("header_row"), "first_data_col", "depth", "periods", *["total_columns"] * printed_totals,
         F.when(F.col("periods").isNotNull(), F.size("periods")).alias("n_periods"),
         F.array_min(years).alias("first_year"), F.array_max(years).alias("last_year"), "year_cells", "year_row_seen",
         F.when(y.isNull(), F.lit("no_header"))

@@ -56,11 +56,12 @@ def named_labels(rows: DataFrame) -> DataFrame:
 
 
 def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS, sheet_names: DataFrame | None = None,
-                    keep_footer: bool = False, rules: DataFrame | None = None) -> Extraction:
+                    keep_footer: bool = False, rules: DataFrame | None = None, printed_totals: bool = False) -> Extraction:
     """Plan the extraction of every manifest sheet of ``streams``, once for each of its layouts.
 
     ``keep_footer`` keeps what is printed below each sheet's last 'Total' row. ``rules`` holds the layout
-    rules, by default those of the six program streams. ``sheet_names`` may pass a stored list of the
+    rules, by default those of the six program streams. ``printed_totals`` also finds the columns of printed
+    quarter and year totals. ``sheet_names`` may pass a stored list of the
     (workbook, sheet) pairs with cells.
     """
     rules = materialize(rule_table(cells.sparkSession) if rules is None else rules, "rules")
@@ -69,7 +70,7 @@ def plan_extraction(cells: DataFrame, manifest: DataFrame, streams=STREAMS, shee
         rules.select("stream", "layout"), "stream"), rules)
     sheets = materialize(sheets.select(*SHEET_KEYS, "layout", F.xxhash64("workbook", "sheet", "layout").alias("sheet_id"), "rule"), "sheets")
     band = header_band(cells).join(sheets.select("workbook", "sheet"), ["workbook", "sheet"], "left_semi")
-    layouts = materialize(infer_layouts(band, sheets), "layouts")
+    layouts = materialize(infer_layouts(band, sheets, printed_totals), "layouts")
     body = slice_body(cells, layouts)
     rows = named_labels(recover_hierarchy(body, keep_footer))
     expanded = unpivot_periods(rows, layouts.filter("reason IS NULL"))
@@ -90,14 +91,14 @@ def plan_stacked_extraction(cells: DataFrame, manifest: DataFrame, streams=("imp
 
 
 def load_extraction(spark: SparkSession, data_dir: str, streams=STREAMS, warn: bool = True,
-                    keep_footer: bool = False, rules: DataFrame | None = None) -> Extraction:
+                    keep_footer: bool = False, rules: DataFrame | None = None, printed_totals: bool = False) -> Extraction:
     """Read report_cells and sheet_manifest from ``data_dir`` and plan the extraction."""
     cells = read_table(spark, data_dir, "report_cells")
     manifest = read_table(spark, data_dir, "sheet_manifest")
     names = materialize(sheet_list(cells), "sheet_names")
     if warn:
         warn_missing(cells, manifest, sheets=names)
-    return plan_extraction(cells, manifest, streams, names, keep_footer, rules)
+    return plan_extraction(cells, manifest, streams, names, keep_footer, rules, printed_totals)
 
 
 def stream_facts(facts: DataFrame, stream: str, keep_position: bool = True) -> DataFrame:
