@@ -11,9 +11,13 @@ pair can share no more tokens than that set has left, so its sizes say how many
 A document with too many tokens of its own for any of those that a token brings leaves the token.
 
 Equal sets count as one node. Nodes that share prefix tokens are first compared with one node
-per token only, the one whose tokens are the most common, such as the source of many edited copies; whatever that links needs no more comparisons among itself. Then every pair
-that still lies in different groups and shares enough prefix tokens is compared. So no link
-between groups is missed, and a large group of near copies never yields all its pairs.
+per token only, its hub: the one whose tokens are the most common, such as the source of many
+edited copies. Whatever that links needs no more comparisons among itself. A node that has less
+of its tokens in its hub than a link takes must share a token outside the hub with every node
+like it, so it meets the others around that hub only at such tokens, which few edited copies
+have in common. Every other pair that lies in different groups is compared if it shares enough
+prefix tokens. So no link between groups is missed, and a large group of near copies does not
+yield all its pairs.
 """
 
 from __future__ import annotations
@@ -160,21 +164,44 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return texts.join(wanted.hint("merge"), same, "left_semi").select("text").mapInArrow(run, "node long, tokens binary")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are alike."""
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the tokens of both."""
+    left, right = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens")
+
+
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (a, b, a_n, b_n, shared): the sizes of both sets of each pair, and of what they share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
+            sizes = np.zeros((3, batch.num_rows), np.int64)
+            for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([a, b]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                sizes[:, i] = len(a), len(b), (both[1:] == both[:-1]).sum()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, sizes)], ["a", "b", "a_n", "b_n", "shared"])
 
-    left, right = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(run, "a long, b long")
+    return with_sets(pairs, sets).mapInArrow(run, "a long, b long, a_n long, b_n long, shared long")
+
+
+def tokens_beside(pairs: DataFrame, sets: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
+    """Rows (hub, token, node): the first tokens, rare ones first, that each node a has beside those of its hub b.
+
+    Two similar sets that share any token outside their hub have one of these in common.
+    """
+    weights = (2 * np.log2(counts + 1)).astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, hub, a, b in zip(*(batch.column(i) for i in range(4))):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                own = np.setdiff1d(a, b, assume_unique=True)
+                own = own[np.lexsort((own, weights[own % np.uint64(COUNTERS)]))][:len(a) - (percent * len(a) + 99) // 100 + 1]
+                yield pa.RecordBatch.from_arrays([pa.array([hub.as_py()] * len(own), pa.int64()), pa.array(own.view(np.int64)),
+                                                  pa.array([node.as_py()] * len(own), pa.int64())], ["hub", "token", "node"])
+
+    return with_sets(pairs, sets).mapInArrow(run, "hub long, token long, node long")
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -190,7 +217,8 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     rows = described.where("block IS NULL").select("doc_id", "text_key", "n", "node")
     token, node = Window.partitionBy("token"), Window.partitionBy("node")
     left_out, rest = f"(({percent} * {{0}}n + 99) div 100) div {SHARE}", f"(({percent} * {{0}}n + 99) div 100 - {{0}}matches)"
-    prefixes = (prefix_tokens(documents, size, percent, token_counts(described))
+    counts = token_counts(described)
+    prefixes = (prefix_tokens(documents, size, percent, counts)
                 .withColumns({"met": F.count("*").over(token), "low": F.min("node").over(token), "high": F.max("node").over(token)})
                 .where("low <> high").select("token", "node", "n", "matches", "met").distinct()
                 .withColumns({"place": F.row_number().over(node.orderBy(F.desc("met"), "token")),
@@ -212,32 +240,55 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
               .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.doc_id", "one.text_key"))
     sets = scratch.store(whole_sets(documents, wanted, size), "sets")
 
-    def linked(met: DataFrame, name: str) -> DataFrame:
-        """The similar pairs among those (a, b, a_n, b_n, a_matches, b_matches) that share enough rows."""
-        unseen = " + ".join(f"greatest({x.format('a_')}, {x.format('b_')})" for x in (rest, left_out))
-        pairs = scratch.store(
-            met.where("a <> b").where(f"{percent} * greatest(a_n, b_n) <= 100 * least(a_n, b_n)")
-            .groupBy("a", "b", "a_n", "b_n", "a_matches", "b_matches").count()
-            .where(f"(count + {unseen}) * {100 + percent} >= {percent} * (a_n + b_n)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{name}_pairs")
-        return scratch.store(similar(pairs, sets, percent), f"{name}_links")
-
-    groups = connected_components(linked(shared.select(
-        F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("matches").alias("a_matches"),
-        F.col("hub.node").alias("b"), F.col("hub.n").alias("b_n"), F.col("hub.matches").alias("b_matches")), "near"), scratch, "near_groups")
-
-    # Within a token, all groups but the largest meet every row outside their own.
-    placed = shared.drop("hub").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("token", "root").count().groupBy("token").agg(
-        F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    mixed = scratch.store(placed.join(sizes, "token").withColumn("main", F.expr("root = largest.root"))
-                          .drop("largest", "roots"), "mixed")
-    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "level", "meets", "root", "main")]) for x in "ab")
-    more = linked(a.where("NOT a_main").withColumn("b_level", F.explode("a_meets")).join(b, ["token", "b_level"])
-                  .where("array_contains(b_meets, a_level) AND a_root <> b_root AND (b_main OR a_node < b_node)")
-                  .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
-                          *[F.expr(f"if(a_node < b_node, {x}_{c}, {y}_{c})").alias(f"{x}_{c}")
-                            for c in ("n", "matches") for x, y in ("ab", "ba")]), "far")
+    alike, fits = f"100 * shared >= {percent} * (a_n + b_n - shared)", f"{percent} * greatest(a_n, b_n) <= 100 * least(a_n, b_n)"
+    unseen = " + ".join(f"greatest({x.format('a_')}, {x.format('b_')})" for x in (rest, left_out))
+    enough = f"{fits} AND (count + {unseen}) * {100 + percent} >= {percent} * (a_n + b_n)"  # of the prefix tokens
+    columns = ["a", "b", "a_n", "b_n", "a_matches", "b_matches"]
+
+    # Every node meets the hubs of its tokens. The one it shares most tokens with is its own hub.
+    met = (shared.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("n").alias("a_n"), F.col("hub.n").alias("b_n"),
+                         F.col("matches").alias("a_matches"), F.col("hub.matches").alias("b_matches"), F.col("hub.weight").alias("weight"))
+           .groupBy(*columns, "weight").count()
+           .withColumn("own", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), F.desc("weight"), "b")) == 1))
+    met = scratch.store(met.where(f"own OR a <> b AND {enough}").select("a", "b", "own"), "met")
+    near = scratch.store(overlaps(met.select("a", "b"), sets).join(met, ["a", "b"]), "near")
+    groups = connected_components(near.where(alike).select("a", "b"), scratch, "near_groups")
+    roots = groups.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
+
+    # A set with too few tokens in its hub for any link shares a token outside the hub with all that are like it.
+    # So it meets the others of its hub only there ("apart"), as few edited copies have such tokens in common.
+    nodes = scratch.store(
+        near.where("own").join(groups.withColumnRenamed("node", "a"), "a", "left").join(roots, "b", "left")
+        .select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("a_n").alias("n"), F.coalesce("root", "a").alias("root"),
+                F.expr(f"coalesce(root, a) <> coalesce(b_root, b) AND 100 * shared < {percent} * a_n").alias("apart"),
+                F.expr("coalesce(root, a) = coalesce(b_root, b)").alias("joined"))
+        .withColumn("label", F.expr("if(apart OR joined, struct(true AS by_hub, hub AS id), struct(false AS by_hub, root AS id))")), "nodes")
+    around = nodes.where("label.by_hub").join(nodes.where("apart").select("hub").distinct(), "hub", "left_semi")
+    beside = scratch.store(
+        tokens_beside(around.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent, counts)
+        .withColumn("met", F.count("*").over(Window.partitionBy("hub", "token"))).where("met > 1").drop("met")
+        .join(nodes.select("node", "n", "root", "apart"), "node"), "beside")
+    a, b = (beside.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "root", "apart")]) for x in "ab")
+    outside = (a.where("a_apart").join(b, ["hub", "token"])
+               .where(f"a_root <> b_root AND (NOT b_apart OR a_node < b_node) AND {fits}"))
+
+    # Other pairs meet at their prefix tokens. There, all labels but the most common meet every row outside their own.
+    placed = shared.drop("hub").join(nodes.select("node", "root", "label"), "node")
+    sizes = placed.groupBy("token", "label").count().groupBy("token").agg(
+        F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("labels")).where("labels > 1")
+    mixed = scratch.store(placed.join(sizes, "token").withColumn("main", F.expr("label = largest.label"))
+                          .drop("largest", "labels"), "mixed")
+    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "level", "meets", "root", "label", "main")])
+            for x in "ab")
+    inside = (a.where("NOT a_main").withColumn("b_level", F.explode("a_meets")).join(b, ["token", "b_level"])
+              .where("array_contains(b_meets, a_level) AND a_root <> b_root AND a_label <> b_label AND (b_main OR a_node < b_node)")
+              .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
+                      *[F.expr(f"if(a_node < b_node, {x}_{c}, {y}_{c})").alias(f"{x}_{c}")
+                        for c in ("n", "matches") for x, y in ("ab", "ba")])
+              .groupBy(*columns).count().where(enough))
+    pairs = scratch.store(inside.select("a", "b").unionByName(
+        outside.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))).distinct(), "far_pairs")
+    more = overlaps(pairs, sets).where(alike).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), scratch, "all_groups")
 
     named = (rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left")
