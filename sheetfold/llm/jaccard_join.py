@@ -12,12 +12,11 @@ A document with too many tokens of its own for any of those that a token brings
 
 Equal sets count as one node. Nodes that share prefix tokens are first compared with one node
 per token only, its hub: the one whose tokens are the most common, such as the source of many
-edited copies. Whatever that links needs no more comparisons among itself. A node that has less
-of its tokens in its hub than a link takes must share a token outside the hub with every node
-like it, so it meets the others around that hub only at such tokens, which few edited copies
-have in common. Every other pair that lies in different groups is compared if it shares enough
-prefix tokens. So no link between groups is missed, and a large group of near copies does not
-yield all its pairs.
+edited copies. Whatever that links needs no more comparisons among itself. A node that is too
+unlike its hub differs from it in some of the same tokens as every node like it, so it meets the
+others around that hub only at such tokens, which few edited copies have in common. Every other
+pair that lies in different groups is compared if it shares enough prefix tokens. So no link
+between groups is missed, and a large group of near copies does not yield all its pairs.
 """
 
 from __future__ import annotations
@@ -185,10 +184,16 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_sets(pairs, sets).mapInArrow(run, "a long, b long, a_n long, b_n long, shared long")
 
 
-def tokens_beside(pairs: DataFrame, sets: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
-    """Rows (hub, token, node): the first tokens, rare ones first, that each node a has beside those of its hub b.
+BESIDE, LACKED, SOME_LACKED = range(3)
 
-    Two similar sets that share any token outside their hub have one of these in common.
+
+def differences(pairs: DataFrame, sets: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
+    """Rows (hub, token, node, kind): where each node a differs from its hub b, as far as similar nodes have to meet there.
+
+    ``BESIDE``: the first tokens, rare ones first, that the hub lacks. Two similar sets that share any such token share one
+    of these. Similar sets a and c that share tokens of the hub only are known by what they lack of it: if the hub is not
+    like a, then a has at most t / (1 + t) * (hub size - c size) of the hub's tokens that c lacks. ``LACKED`` are all those
+    of a node that is too unlike its hub (see ``similar_groups``), ``SOME_LACKED`` one more than that number for any other.
     """
     weights = (2 * np.log2(counts + 1)).astype(np.int64)
 
@@ -196,12 +201,21 @@ def tokens_beside(pairs: DataFrame, sets: DataFrame, percent: int, counts: np.nd
         for batch in batches:
             for node, hub, a, b in zip(*(batch.column(i) for i in range(4))):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                own = np.setdiff1d(a, b, assume_unique=True)
+                own, lacked = np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)
+                shared = len(a) - len(own)
                 own = own[np.lexsort((own, weights[own % np.uint64(COUNTERS)]))][:len(a) - (percent * len(a) + 99) // 100 + 1]
-                yield pa.RecordBatch.from_arrays([pa.array([hub.as_py()] * len(own), pa.int64()), pa.array(own.view(np.int64)),
-                                                  pa.array([node.as_py()] * len(own), pa.int64())], ["hub", "token", "node"])
+                kind = LACKED if (100 + percent) * shared < 2 * percent * len(a) else SOME_LACKED
+                if kind == SOME_LACKED:
+                    lacked = lacked[:percent * (len(b) - len(a)) // (100 + percent) + 1 if len(a) < len(b) else 0]
+                elif 100 * shared < percent * len(a):
+                    lacked = lacked[:0]  # no set is like this one by tokens of the hub alone
+                rows = len(own) + len(lacked)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(rows, hub.as_py(), np.int64)), pa.array(np.concatenate([own, lacked]).view(np.int64)),
+                     pa.array(np.full(rows, node.as_py(), np.int64)), pa.array(np.repeat(np.int32([BESIDE, kind]), [len(own), len(lacked)]))],
+                    ["hub", "token", "node", "kind"])
 
-    return with_sets(pairs, sets).mapInArrow(run, "hub long, token long, node long")
+    return with_sets(pairs, sets).mapInArrow(run, "hub long, token long, node long, kind int")
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -255,22 +269,23 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     groups = connected_components(near.where(alike).select("a", "b"), scratch, "near_groups")
     roots = groups.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
 
-    # A set with too few tokens in its hub for any link shares a token outside the hub with all that are like it.
-    # So it meets the others of its hub only there ("apart"), as few edited copies have such tokens in common.
+    # Of two similar sets, the smaller has 2t / (1 + t) of its tokens in the other. A node with less than that in its hub, and
+    # not linked to it, is "apart": it meets the others of its hub only where both differ from the hub, which few have in common.
     nodes = scratch.store(
         near.where("own").join(groups.withColumnRenamed("node", "a"), "a", "left").join(roots, "b", "left")
         .select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("a_n").alias("n"), F.coalesce("root", "a").alias("root"),
-                F.expr(f"coalesce(root, a) <> coalesce(b_root, b) AND 100 * shared < {percent} * a_n").alias("apart"),
-                F.expr("coalesce(root, a) = coalesce(b_root, b)").alias("joined"))
+                F.expr("coalesce(root, a) = coalesce(b_root, b)").alias("joined"),
+                F.expr(f"{100 + percent} * shared < {2 * percent} * a_n").alias("loose"))
+        .withColumn("apart", F.expr("loose AND NOT joined"))
         .withColumn("label", F.expr("if(apart OR joined, struct(true AS by_hub, hub AS id), struct(false AS by_hub, root AS id))")), "nodes")
-    around = nodes.where("label.by_hub").join(nodes.where("apart").select("hub").distinct(), "hub", "left_semi")
-    beside = scratch.store(
-        tokens_beside(around.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent, counts)
+    around = nodes.where("node <> hub").join(nodes.where("apart").select("hub").distinct(), "hub", "left_semi")
+    differing = scratch.store(
+        differences(around.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent, counts)
         .withColumn("met", F.count("*").over(Window.partitionBy("hub", "token"))).where("met > 1").drop("met")
-        .join(nodes.select("node", "n", "root", "apart"), "node"), "beside")
-    a, b = (beside.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "root", "apart")]) for x in "ab")
-    outside = (a.where("a_apart").join(b, ["hub", "token"])
-               .where(f"a_root <> b_root AND (NOT b_apart OR a_node < b_node) AND {fits}"))
+        .join(nodes.select("node", "n", "root", "apart"), "node").where(f"apart OR kind <> {LACKED}"), "differing")
+    a, b = (differing.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "root", "apart", "kind")]) for x in "ab")
+    outside = (a.where(f"a_apart AND a_kind <> {SOME_LACKED}").withColumn("b_kind", F.expr(f"if(a_kind = {BESIDE}, {BESIDE}, {SOME_LACKED})"))
+               .join(b, ["hub", "token", "b_kind"]).where(f"a_root <> b_root AND (NOT b_apart OR a_node < b_node) AND {fits}"))
 
     # Other pairs meet at their prefix tokens. There, all labels but the most common meet every row outside their own.
     placed = shared.drop("hub").join(nodes.select("node", "root", "label"), "node")

@@ -57,17 +57,18 @@ def test_matches_comparison_of_all_pairs(spark, seed):
     assert sorted(map(tuple, similar_groups(documents).collect()), key=str) == plain_groups(docs)
 
 
-def test_heavily_edited_copies_of_one_text(spark):
+@pytest.mark.parametrize("seed", [3, 4])
+def test_heavily_edited_copies_of_one_text(spark, seed):
     """Most copies, made up for the test, are unlike the source, but some of them have close copies of their own."""
-    rnd = random.Random(3)
+    rnd = random.Random(seed)
     source, docs = [f"w{i}" for i in range(240)], []
 
     def edited(text, share):
         return [f"e{rnd.randrange(10 ** 6)}" if rnd.random() < share else w for w in text]
 
-    for _ in range(60):
+    for _ in range(90):
         copy = edited(source, rnd.choice([0.01, 0.03, 0.06, 0.1]))
-        copy = copy[:rnd.choice([240, 240, 160, 120])] + rnd.choice([[], [f"own{rnd.randrange(4)}-{i}" for i in range(90)]])
+        copy = copy[:rnd.choice([240, 240, 225, 200, 160])] + rnd.choice([[], [], [f"own{rnd.randrange(4)}-{i}" for i in range(90)]])
         docs += [(rnd.randrange(10 ** 6), " ".join(edited(copy, 0.01))) for _ in range(rnd.choice([1, 1, 3]))]
     documents = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     groups = plain_groups(docs)
