@@ -6,6 +6,7 @@ of thousands of texts in a few passes, without a Python object for each word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+LONG_BYTES = 256  # from here on, sums of powers may be equal for different words made of certain patterns
 
 # Bytes that belong to words: ASCII letters and digits, and all of a non-ASCII character.
 ALNUM = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -84,7 +86,11 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> t
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each range of bytes, ASCII letters taken as small."""
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
+    hashes = range_hashes(_BYTE_VALUES[data], starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_BYTES):
+        small = data[starts[i]:ends[i]].tobytes().lower()
+        hashes[i] = np.uint64(int.from_bytes(hashlib.blake2b(small, digest_size=8).digest(), "little"))
+    return hashes
 
 
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

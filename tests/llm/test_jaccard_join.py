@@ -76,6 +76,14 @@ def test_heavily_edited_copies_of_one_text(spark, seed):
     assert sorted(map(tuple, similar_groups(documents).collect()), key=str) == groups
 
 
+def test_long_patterned_words_differ(spark):
+    """Words made up for the test: each letter by the parity of its place's binary digits, and the same with letters swapped."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    docs = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, similar_groups(documents).collect())) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
