@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from sheetfold.operators.compare import release_changes, subtotal_levels
-from sheetfold.operators.flows import table_edges
+from sheetfold.operators.flows import document_parts, table_edges
 from sheetfold.plans import flow_jobs, publish_jobs, report_jobs, rollup_jobs
 from sheetfold.plans.extract import FACT_ROW_COLUMNS
 from sheetfold.session import output_root
-from sheetfold.sources.sinks import damaged_lines, read_fact_csv, write_fact_csv
+from sheetfold.sources.sinks import damaged_lines, read_fact_csv, write_fact_csv, write_long_documents
 from sheetfold.sources.tables import fact_schema
 from sheetfold.streaming import ingest
 from tests.conftest import data_dir
@@ -188,3 +190,16 @@ def test_sheet_named_in_two_ways_is_ingested_once(spark):
     n = ingest.ingested_facts(spark, folder).count()
     assert n > 0 and n == report_jobs.extract_flat_monthly(spark, later).count()
     assert {r.fact_rows for r in spark.read.parquet(f"{folder}/audit").collect()} == {n}
+
+
+def test_long_documents_are_written_in_order_by_many_tasks(spark, tmp_path):
+    nodes = spark.createDataFrame([("g", 0, 0, "G")] + [("g", 1, i, f"n{i}") for i in range(1, 3000)], "graph string, level int, node_id int, label string")
+    links = spark.range(1, 3000).selectExpr("'g' graph", "id edge_order", "'G' source", "concat('n', id) target", "id value", "'N' province_territory", "2020 year")
+    colours = spark.createDataFrame([("g", "n1", 1, "#e74c3c")], "graph string, label string, rank int, colour string")
+    parts = document_parts(nodes.select("graph").distinct(), nodes, links, colours, part_rows=10)
+    assert parts.where("length(text) > 2000").isEmpty()
+    write_long_documents(parts, str(tmp_path / "graphs"))
+    text = "".join(p.read_text() for p in sorted((tmp_path / "graphs" / "graph=g").glob("*.txt")))
+    document = json.loads(text)
+    assert document["nodes"] == ["G"] + [f"n{i}" for i in range(1, 3000)] and document["colors"] == {"n1": "#e74c3c"}
+    assert [(x["target"], x["value"]) for x in document["links"]] == [(f"n{i}", i) for i in range(1, 3000)]
