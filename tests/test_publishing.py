@@ -203,3 +203,9 @@ def test_long_documents_are_written_in_order_by_many_tasks(spark, tmp_path):
     document = json.loads(text)
     assert document["nodes"] == ["G"] + [f"n{i}" for i in range(1, 3000)] and document["colors"] == {"n1": "#e74c3c"}
     assert [(x["target"], x["value"]) for x in document["links"]] == [(f"n{i}", i) for i in range(1, 3000)]
+
+
+def test_groups_are_named_before_rows_spread_over_periods(spark, annual_dir):
+    plan = publish_jobs.subtotal_hierarchy_rollup(spark, annual_dir)._jdf.queryExecution().optimizedPlan().toString()
+    above, *below = plan.split("Generate inline(periods")
+    assert below and "subcategory" not in above
