@@ -209,3 +209,10 @@ def test_groups_are_named_before_rows_spread_over_periods(spark, annual_dir):
     plan = publish_jobs.subtotal_hierarchy_rollup(spark, annual_dir)._jdf.queryExecution().optimizedPlan().toString()
     above, *below = plan.split("Generate inline(periods")
     assert below and "subcategory" not in above
+
+
+def test_facts_of_one_stream_are_not_sorted_to_be_written(spark, annual_dir):
+    _, facts = report_jobs.run_extraction(spark, annual_dir, ("imp",))
+    assert {r.stream for r in facts.select("stream").distinct().collect()} == {"imp"}
+    written = os.listdir(report_jobs.facts_path(spark, "imp") + "/stream=imp")
+    assert "_SUCCESS" in written  # the folder was written as a whole
