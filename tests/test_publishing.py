@@ -96,6 +96,13 @@ def test_printed_totals_against_months(spark):
     assert sorted(tuple(r)[3:] for r in got.collect()) == [(5, 4, 2020, 1, 12, 12, 0), (5, 5, 2020, 2, 9, 5, 4), (5, 6, 2020, None, 10, 17, -7), (5, 8, 2021, 1, 0, 3, -3)]
 
 
+def test_printed_totals_add_up_within_their_row(spark):
+    """Rows are put together from their cells once, and then spread only over their printed totals."""
+    sheet = Sheet("in/hc.xlsx", "T").row(2, {1: "2020"}).row(3, {2: "Q1 Total"}).row(4, {1: "Jan"}).row(5, {0: "Narnia", 1: "10", 2: "12"})
+    plan = publish_jobs.period_total_gaps(spark, write_tables([sheet], [("in/hc.xlsx", None, "hc")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Aggregate ["), plan.count("Generate ")) == (1, 1)
+
+
 def test_levels_and_colours_of_a_deep_graph(spark):
     """A made-up graph of six levels with a way back to its second one."""
     from sheetfold.operators import views as V
