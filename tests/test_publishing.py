@@ -12,9 +12,9 @@ import pytest
 from sheetfold.operators.compare import release_changes, subtotal_levels
 from sheetfold.operators.flows import document_parts, table_edges
 from sheetfold.plans import flow_jobs, publish_jobs, report_jobs, rollup_jobs
-from sheetfold.plans.extract import FACT_ROW_COLUMNS
+from sheetfold.plans.extract import FACT_ROW_COLUMNS, load_extraction
 from sheetfold.session import output_root
-from sheetfold.sources.sinks import damaged_lines, read_fact_csv, write_fact_csv, write_long_documents
+from sheetfold.sources.sinks import damaged_lines, read_fact_csv, write_by_stream, write_fact_csv, write_long_documents
 from sheetfold.sources.tables import fact_schema
 from sheetfold.streaming import ingest
 from tests.conftest import data_dir
@@ -103,6 +103,23 @@ def test_printed_totals_add_up_within_their_row(spark):
     assert (plan.count("Aggregate ["), plan.count("Generate ")) == (1, 1)
 
 
+def test_rows_are_passed_over_few_times(spark):
+    """Report rows carry all their counts, so windows over the same order share a pass."""
+    sheet = Sheet("in/hc.xlsx", "T").row(2, {1: "2020"}).row(4, {1: "Jan"}).row(5, {0: "Narnia", 1: "10"})
+    rows = load_extraction(spark, write_tables([sheet], [("in/hc.xlsx", None, "hc")])).rows
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 7
+
+
+def test_facts_of_mixed_streams_are_written_unsorted(spark):
+    """Each stream gets its folder with its rows in the order they came; the session's settings stay."""
+    name, path = "spark.sql.maxConcurrentOutputFileWriters", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
+    before = spark.conf.get(name)
+    write_by_stream(spark.range(1000).coalesce(1).selectExpr("id", "if(id % 3 = 0, 'hc', 'pr') AS stream"), path)
+    assert spark.conf.get(name) == before
+    assert [r.id for r in spark.read.parquet(f"{path}/stream=hc").collect()] == list(range(0, 1000, 3))
+    assert spark.read.parquet(path).count() == 1000
+
+
 def test_levels_and_colours_of_a_deep_graph(spark):
     """A made-up graph of six levels with a way back to its second one."""
     from sheetfold.operators import views as V
