@@ -12,11 +12,12 @@ A document with too many tokens of its own for any of those that a token brings
 
 Equal sets count as one node. Nodes that share prefix tokens are first compared with one node
 per token only, its hub: the one whose tokens are the most common, such as the source of many
-edited copies. Whatever that links needs no more comparisons among itself. A node that is too
-unlike its hub differs from it in some of the same tokens as every node like it, so it meets the
-others around that hub only at such tokens, which few edited copies have in common. Every other
-pair that lies in different groups is compared if it shares enough prefix tokens. So no link
-between groups is missed, and a large group of near copies does not yield all its pairs.
+edited copies. Whatever that links needs no more comparisons among itself. A node that is not
+linked to its hub differs from it in some of the same tokens as every node like it, so it meets the
+others around that hub only at such tokens, which few edited copies have in common, and only if a
+short sketch of both sets leaves them a chance to be alike. Every other pair that lies in different
+groups is compared if it shares enough prefix tokens. So no link between groups is missed, and a
+large group of near copies does not yield all its pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ COUNTERS = 1 << 18  # of the sketch of token counts
 BLOCK = 1 << 12
 SHARE = 16  # the least m is one token more than this part of a set
 LONGEST = 4  # and the largest so many times that
+PARITIES = [f"parities_{i}" for i in range(8)]  # columns of 64 bits each
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +166,9 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the tokens of both."""
+    """The pairs (a, b) with the tokens of both, before any other columns."""
     left, right = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens", *pairs.drop("a", "b").columns)
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -184,38 +186,48 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_sets(pairs, sets).mapInArrow(run, "a long, b long, a_n long, b_n long, shared long")
 
 
-BESIDE, LACKED, SOME_LACKED = range(3)
+def least_common(n: int, hub_n: int, differing: int, apart: bool, percent: int) -> int:
+    """How many of the ``differing`` tokens, in which a set of n tokens differs from its hub, any similar set has in common with it.
+
+    Similar sets differ in at most (1 - t) / (1 + t) of their sizes' sum, and a set not linked to the hub differs from that in more.
+    At least one of both is such a set: this one if it is ``apart``, else the other. So the result is never below 1.
+    """
+    whole, part = 100 + percent, 100 - percent
+    sizes = np.arange(-(-percent * n // 100), 100 * n // percent + 1)
+    others = np.maximum(np.abs(sizes - hub_n), differing - part * (n + sizes) // whole)
+    if not apart:
+        others = np.maximum(others, part * (sizes + hub_n) // whole + 1)
+    return int((-((part * (n + sizes) - whole * (differing + others)) // (2 * whole))).min())
+
+
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """Whether each of 512 parts of all tokens holds an odd number of these. Two sets differ in at least as many tokens as bits."""
+    odd = np.bincount((tokens % np.uint64(64 * len(PARITIES))).astype(np.int64), minlength=64 * len(PARITIES)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def differences(pairs: DataFrame, sets: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
-    """Rows (hub, token, node, kind): where each node a differs from its hub b, as far as similar nodes have to meet there.
+    """Rows (hub, token, node, n, root, apart, parities): where each node a differs from its hub b, as far as similar nodes have to meet there.
 
-    ``BESIDE``: the first tokens, rare ones first, that the hub lacks. Two similar sets that share any such token share one
-    of these. Similar sets a and c that share tokens of the hub only are known by what they lack of it: if the hub is not
-    like a, then a has at most t / (1 + t) * (hub size - c size) of the hub's tokens that c lacks. ``LACKED`` are all those
-    of a node that is too unlike its hub (see ``similar_groups``), ``SOME_LACKED`` one more than that number for any other.
+    The order of these tokens is the same for all nodes around a hub: first those that the hub lacks, rare ones first, then
+    those of the hub that the node lacks, common ones first, as few others lack them.
     """
-    weights = (2 * np.log2(counts + 1)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, hub, a, b in zip(*(batch.column(i) for i in range(4))):
+            for node, hub, a, b, root, apart in zip(*batch.columns):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 own, lacked = np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)
-                shared = len(a) - len(own)
-                own = own[np.lexsort((own, weights[own % np.uint64(COUNTERS)]))][:len(a) - (percent * len(a) + 99) // 100 + 1]
-                kind = LACKED if (100 + percent) * shared < 2 * percent * len(a) else SOME_LACKED
-                if kind == SOME_LACKED:
-                    lacked = lacked[:percent * (len(b) - len(a)) // (100 + percent) + 1 if len(a) < len(b) else 0]
-                elif 100 * shared < percent * len(a):
-                    lacked = lacked[:0]  # no set is like this one by tokens of the hub alone
-                rows = len(own) + len(lacked)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows, hub.as_py(), np.int64)), pa.array(np.concatenate([own, lacked]).view(np.int64)),
-                     pa.array(np.full(rows, node.as_py(), np.int64)), pa.array(np.repeat(np.int32([BESIDE, kind]), [len(own), len(lacked)]))],
-                    ["hub", "token", "node", "kind"])
+                own, lacked = (x[np.lexsort((x, sign * counts[x % np.uint64(COUNTERS)]))] for x, sign in ((own, 1), (lacked, -1)))
+                tokens = np.concatenate([own, lacked])
+                tokens = tokens[:max(0, len(tokens) - least_common(len(a), len(b), len(tokens), apart.as_py(), percent) + 1)]
+                same = [pa.array([x]).take(pa.array(np.zeros(len(tokens), np.int32)))
+                        for x in (hub.as_py(), node.as_py(), len(a), root.as_py(), apart.as_py(), *parities(a).tolist())]
+                yield pa.RecordBatch.from_arrays([same[0], pa.array(tokens.view(np.int64)), *same[1:]],
+                                                 ["hub", "token", "node", "n", "root", "apart", *PARITIES])
 
-    return with_sets(pairs, sets).mapInArrow(run, "hub long, token long, node long, kind int")
+    return with_sets(pairs, sets).mapInArrow(
+        run, "hub long, token long, node long, n long, root long, apart boolean, " + ", ".join(f"{x} long" for x in PARITIES))
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -269,34 +281,33 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     groups = connected_components(near.where(alike).select("a", "b"), scratch, "near_groups")
     roots = groups.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
 
-    # Of two similar sets, the smaller has 2t / (1 + t) of its tokens in the other. A node with less than that in its hub, and
-    # not linked to it, is "apart": it meets the others of its hub only where both differ from the hub, which few have in common.
+    # A node that is not linked to its hub is "apart": it meets the others of its hub only where both differ from the hub.
     nodes = scratch.store(
         near.where("own").join(groups.withColumnRenamed("node", "a"), "a", "left").join(roots, "b", "left")
-        .select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("a_n").alias("n"), F.coalesce("root", "a").alias("root"),
-                F.expr("coalesce(root, a) = coalesce(b_root, b)").alias("joined"),
-                F.expr(f"{100 + percent} * shared < {2 * percent} * a_n").alias("loose"))
-        .withColumn("apart", F.expr("loose AND NOT joined"))
-        .withColumn("label", F.expr("if(apart OR joined, struct(true AS by_hub, hub AS id), struct(false AS by_hub, root AS id))")), "nodes")
+        .select(F.col("a").alias("node"), F.col("b").alias("hub"), F.coalesce("root", "a").alias("root"),
+                F.expr("coalesce(root, a) <> coalesce(b_root, b)").alias("apart")), "nodes")
     around = nodes.where("node <> hub").join(nodes.where("apart").select("hub").distinct(), "hub", "left_semi")
+    here = Window.partitionBy("hub", "token")
     differing = scratch.store(
-        differences(around.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent, counts)
-        .withColumn("met", F.count("*").over(Window.partitionBy("hub", "token"))).where("met > 1").drop("met")
-        .join(nodes.select("node", "n", "root", "apart"), "node").where(f"apart OR kind <> {LACKED}"), "differing")
-    a, b = (differing.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "root", "apart", "kind")]) for x in "ab")
-    outside = (a.where(f"a_apart AND a_kind <> {SOME_LACKED}").withColumn("b_kind", F.expr(f"if(a_kind = {BESIDE}, {BESIDE}, {SOME_LACKED})"))
-               .join(b, ["hub", "token", "b_kind"]).where(f"a_root <> b_root AND (NOT b_apart OR a_node < b_node) AND {fits}"))
-
-    # Other pairs meet at their prefix tokens. There, all labels but the most common meet every row outside their own.
-    placed = shared.drop("hub").join(nodes.select("node", "root", "label"), "node")
-    sizes = placed.groupBy("token", "label").count().groupBy("token").agg(
-        F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("labels")).where("labels > 1")
-    mixed = scratch.store(placed.join(sizes, "token").withColumn("main", F.expr("label = largest.label"))
-                          .drop("largest", "labels"), "mixed")
-    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "level", "meets", "root", "label", "main")])
+        differences(around.select(F.col("node").alias("a"), F.col("hub").alias("b"), "root", "apart"), sets, percent, counts)
+        .withColumns({"met": F.count("*").over(here), "any_apart": F.max("apart").over(here)})
+        .where("met > 1 AND any_apart").drop("met", "any_apart"), "differing")
+    a, b = (differing.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "root", "apart", *PARITIES)]) for x in "ab")
+    unlike = " + ".join(f"bit_count(a_{x} ^ b_{x})" for x in PARITIES)
+    outside = (a.where("a_apart").join(b, ["hub", "token"])
+               .where(f"a_root <> b_root AND (NOT b_apart OR a_node < b_node) AND {fits}"
+                      f" AND ({unlike}) * {100 + percent} <= {100 - percent} * (a_n + b_n)"))
+
+    # Nodes with different hubs meet at their prefix tokens. There, all hubs' nodes but those of the most common hub meet every other.
+    placed = shared.drop("hub").join(nodes.select("node", "root", "hub"), "node")
+    sizes = placed.groupBy("token", "hub").count().groupBy("token").agg(
+        F.max(F.struct("count", "hub")).alias("largest"), F.count("*").alias("hubs")).where("hubs > 1")
+    mixed = scratch.store(placed.join(sizes, "token").withColumn("main", F.expr("hub = largest.hub"))
+                          .drop("largest", "hubs"), "mixed")
+    a, b = (mixed.select("token", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "matches", "level", "meets", "root", "hub", "main")])
             for x in "ab")
     inside = (a.where("NOT a_main").withColumn("b_level", F.explode("a_meets")).join(b, ["token", "b_level"])
-              .where("array_contains(b_meets, a_level) AND a_root <> b_root AND a_label <> b_label AND (b_main OR a_node < b_node)")
+              .where("array_contains(b_meets, a_level) AND a_root <> b_root AND a_hub <> b_hub AND (b_main OR a_node < b_node)")
               .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
                       *[F.expr(f"if(a_node < b_node, {x}_{c}, {y}_{c})").alias(f"{x}_{c}")
                         for c in ("n", "matches") for x, y in ("ab", "ba")])

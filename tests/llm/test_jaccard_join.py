@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from sheetfold.llm import jaccard_join
 from sheetfold.llm.jaccard_join import near_duplicate_groups, similar_groups
 
 
@@ -76,6 +77,24 @@ def test_heavily_edited_copies_of_one_text(spark, seed):
     assert sorted(map(tuple, similar_groups(documents).collect()), key=str) == groups
 
 
+def test_unlike_parts_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Texts made up for the test: the whole source, and random halves of its lines, of which only a few have a close copy."""
+    rnd, compared, overlaps = random.Random(5), [], jaccard_join.overlaps
+    lines = [[f"w{i}-{k}" for k in range(12)] for i in range(30)]
+    texts = [lines] + [[line for line in lines if rnd.random() < 0.5] for _ in range(80)]
+    texts += [[*text[:-1], text[-1][:-2]] for text in texts[1:9]]
+    docs = [(i, " ".join(w for line in text for w in line)) for i, text in enumerate(texts)]
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return overlaps(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "overlaps", counted)
+    documents = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, similar_groups(documents).collect()), key=str) == plain_groups(docs)
+    assert sum(compared) < 4 * len(docs)
+
+
 def test_long_patterned_words_differ(spark):
     """Words made up for the test: each letter by the parity of its place's binary digits, and the same with letters swapped."""
     word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
