@@ -78,3 +78,9 @@ def test_cells_move_once_and_expand_last(spark, tiny_dir):
     assert not any("Exchange" in line for line in lines[:expand])
     assert sum("report_cells" in line for line in lines) == 1
     assert sum("Exchange hashpartitioning(sheet_id" in line for line in lines) == 1
+
+
+def test_cells_are_packed_before_they_move(spark, tiny_dir):
+    plan = load_extraction(spark, tiny_dir).facts._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("report_cells")]
+    assert "ObjectHashAggregate" in above[above.rindex("Exchange hashpartitioning"):]
